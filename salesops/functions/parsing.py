@@ -1,7 +1,9 @@
 """Validating and converting the text fields of the tables.
 
 Every conversion first checks the text with a pattern and only then casts, so a malformed value
-gives NULL (and can be counted and set aside) whatever the session's ANSI setting.
+gives NULL (and can be counted and set aside) whatever the session's ANSI setting. Patterns end
+with the end-of-input anchor rather than $, which in Java regular expressions also matches
+before a final newline.
 """
 
 from __future__ import annotations
@@ -10,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # HH:MM:SS with hours 00-23, minutes and seconds 00-59: exactly eight characters.
-WRAP_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+WRAP_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # A whole decimal number, optionally signed, once surrounding spaces are removed.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]{1,18}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]{1,18}\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # YYYY-MM-DD HH:MM:SS, or the ISO form with T and an optional trailing Z (UTC).
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}Z?\z"
 
 
 def valid_wrap_time(text: Column) -> Column:

@@ -43,10 +43,11 @@ def lead_attributes(leads: DataFrame, columns=None) -> DataFrame:
     return leads.select(*[F.col(c).alias(LEAD_ON_TASK[c]) for c in wanted])
 
 
-def with_lead(tasks: DataFrame, leads: DataFrame, columns=None) -> DataFrame:
-    """Each task with its lead's attributes (`lead_*`), null when no lead has its who_id."""
+def with_lead(tasks: DataFrame, leads: DataFrame, columns=None, spread_by: str = "task_id") -> DataFrame:
+    """Each task with its lead's attributes (`lead_*`) and `lead_id`, null when no lead has its
+    who_id. Tasks without a who_id are spread over the join by `spread_by`."""
     return left_lookup(tasks, lead_attributes(leads, columns), "who_id", "lead_id", small=False,
-                       keep_key=True)
+                       keep_key=True, spread_by=spread_by)
 
 
 # ----------------------------------------------------------------------------- task flags

@@ -36,29 +36,37 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs) -> Column:
 
 def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 limit: int = BROADCAST_ROW_LIMIT, small: bool | None = None,
-                keep_key: bool = False) -> DataFrame:
+                keep_key: bool = False, spread_by: str | None = None) -> DataFrame:
     """Left join `fact` to `dim` on fact_key = dim_key, keeping every fact row once.
 
     `dim` must be unique on `dim_key` and must not share column names with `fact` other than
     the key. The key column of `dim` is dropped from the result unless `keep_key`, in which case
-    it is null on unmatched rows. A dimension of checked size is broadcast; otherwise null fact
-    keys skip the shuffle and the rest is sort-merge joined.
+    it is null on unmatched rows.
+
+    A dimension of checked size is broadcast. Otherwise the join is a shuffle join on the pair
+    (key is null, key or else `spread_by`): a null key becomes (true, a fact column), which no
+    dimension key (false, key) can equal, so fact rows without a key are spread over the
+    reducers by `spread_by` instead of all landing in the one partition null hashes to.
     """
     if small is None:
         small = row_count_at_most(dim, limit)
     renamed = dim.withColumnRenamed(dim_key, "_dim_key")
-
-    def finish(joined: DataFrame) -> DataFrame:
-        if keep_key:
-            return joined.withColumnRenamed("_dim_key", dim_key)
-        return joined.drop("_dim_key")
-
     if small:
-        return finish(fact.join(F.broadcast(renamed), fact[fact_key] == renamed["_dim_key"], "left"))
-    with_key = fact.where(F.col(fact_key).isNotNull())
-    without_key = fact.where(F.col(fact_key).isNull())
-    joined = finish(with_key.join(renamed, with_key[fact_key] == renamed["_dim_key"], "left"))
-    return joined.unionByName(without_key, allowMissingColumns=True)
+        joined = fact.join(F.broadcast(renamed), fact[fact_key] == renamed["_dim_key"], "left")
+    elif spread_by is None:
+        with_key = fact.where(F.col(fact_key).isNotNull())
+        without_key = fact.where(F.col(fact_key).isNull())
+        joined = with_key.join(renamed, with_key[fact_key] == renamed["_dim_key"], "left")
+        joined = joined.unionByName(without_key, allowMissingColumns=True)
+    else:
+        key = F.col(fact_key)
+        fact_pair = F.struct(key.isNull().alias("n"), F.coalesce(key, F.col(spread_by).cast("string")).alias("k"))
+        keyed = fact.withColumn("_join_pair", fact_pair)
+        dim_pair = renamed.withColumn("_join_pair", F.struct(F.lit(False).alias("n"), F.col("_dim_key").alias("k")))
+        joined = keyed.join(dim_pair, "_join_pair", "left").drop("_join_pair")
+    if keep_key:
+        return joined.withColumnRenamed("_dim_key", dim_key)
+    return joined.drop("_dim_key")
 
 
 def inner_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

@@ -17,5 +17,10 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Queries whose result a SQL file states exactly (the file is named after the query).
+
+    Files named `exact_*` hold exact values that an approximate query is checked against within
+    its tolerance; they are not results of a query and are not listed here.
+    """
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql"))
+                  if p.name.endswith(".sql") and not p.name.startswith("exact_"))

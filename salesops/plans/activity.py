@@ -11,24 +11,24 @@ from salesops.operators import quota
 from salesops.operators import reports
 from salesops.plans import common
 
+QUOTA_COLUMNS = ["owner_id", "activity_timestamp", "contact_flag"]
+
 
 def _tasks_with_lead(spark, data_dir, columns=None, task_columns=None) -> DataFrame:
-    tasks = common.tasks(spark, data_dir)
-    if task_columns:
-        tasks = tasks.select(*task_columns)
+    tasks = common.tasks(spark, data_dir, task_columns)
     return act.with_lead(tasks, common.leads(spark, data_dir), columns)
 
 
 def recency_bucket(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return act.recency_bucket(common.tasks(spark, data_dir), as_of).select("task_id", "task_age")
+    return act.recency_bucket(common.tasks(spark, data_dir, ["activity_timestamp"]), as_of).select("task_id", "task_age")
 
 
 def disposition_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return act.disposition_class(common.tasks(spark, data_dir)).select("task_id", "dispo_contact")
+    return act.disposition_class(common.tasks(spark, data_dir, ["call_disposition"])).select("task_id", "dispo_contact")
 
 
 def rollout_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return act.rollout_flag(common.tasks(spark, data_dir)).select("task_id", "pool_rolled_out")
+    return act.rollout_flag(common.tasks(spark, data_dir, ["activity_timestamp"])).select("task_id", "pool_rolled_out")
 
 
 def pool_membership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def early_assignment_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owner_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    return act.owner_workload(common.tasks(spark, data_dir))
+    return act.owner_workload(common.tasks(spark, data_dir, ["owner_id"]))
 
 
 def _per_rep(df: DataFrame, measures: dict) -> DataFrame:
@@ -51,15 +51,16 @@ def _per_rep(df: DataFrame, measures: dict) -> DataFrame:
 
 
 def talk_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_rep(common.tasks(spark, data_dir), act.talk_time_measures())
+    return _per_rep(common.tasks(spark, data_dir, ["owner_id", "call_minutes"]), act.talk_time_measures())
 
 
 def wrap_time_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_rep(common.tasks(spark, data_dir), act.wrap_time_measures())
+    return _per_rep(common.tasks(spark, data_dir, ["owner_id", "five_9_wrap_time_c"]), act.wrap_time_measures())
 
 
 def contact_attempt_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_rep(common.tasks(spark, data_dir), act.contact_attempt_measures())
+    return _per_rep(common.tasks(spark, data_dir, ["owner_id", "contact_flag", "call_attempt_flag"]),
+                    act.contact_attempt_measures())
 
 
 def last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,8 @@ def lead_reach_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct (owner, lead) pairs before the lead join.
     """
     pairs = common.raw_tasks(spark, data_dir).select("owner_id", "who_id").distinct()
-    rows = act.with_lead(pairs, common.leads(spark, data_dir), ["first_delivery_date_c"])
+    rows = act.with_lead(pairs, common.leads(spark, data_dir), ["first_delivery_date_c"],
+                         spread_by="owner_id")
     return act.rep_aggregate(rows, ["owner_id"], {}, reach=True).select(
         "owner_id", "lead_count", "distinct_fd")
 
@@ -97,18 +99,17 @@ def pooled_task_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quota_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quota.quota_sequence(common.tasks(spark, data_dir))
+    return quota.quota_sequence(common.tasks(spark, data_dir, QUOTA_COLUMNS))
 
 
 def quota_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
-    tasks = common.tasks(spark, data_dir).select("task_id", "owner_id", "activity_timestamp",
-                                                 "contact_flag")
+    tasks = common.tasks(spark, data_dir, QUOTA_COLUMNS)
     labelled = quota.quota_attainment(tasks, quota.quota_sequence(tasks))
     return labelled.select("task_id", "Quota_Leads")
 
 
 def rep_monthly_quota_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quota.monthly_quota_summary(common.tasks(spark, data_dir))
+    return quota.monthly_quota_summary(common.tasks(spark, data_dir, QUOTA_COLUMNS))
 
 
 def rep_activity_report(spark: SparkSession, data_dir: str, as_of=None,
@@ -116,7 +117,7 @@ def rep_activity_report(spark: SparkSession, data_dir: str, as_of=None,
     """The rep activity report; stops first if lead or personnel keys are not unique."""
     leads = common.leads(spark, data_dir, checked=True)
     personnel = common.personnel(spark, data_dir, checked=True)
-    return reports.rep_activity_report(common.tasks(spark, data_dir), leads, personnel, as_of, config)
+    return reports.rep_activity_report(common.tasks(spark, data_dir, reports.TASK_COLUMNS), leads, personnel, as_of, config)
 
 
 def rejected_report_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ from salesops.operators import funnel as fun
 from salesops.operators import reports
 from salesops.plans import common
 
+# Task columns the contact operators read.
+CONTACT_COLUMNS = ["who_id", "activity_date", "contact_flag"]
+
 
 def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment leads in the pre-launch markets: id, submarket_c."""
@@ -75,28 +78,28 @@ def funnel_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return con.contact_stage(common.tasks(spark, data_dir), common.leads(spark, data_dir))
+    return con.contact_stage(common.tasks(spark, data_dir, CONTACT_COLUMNS), common.leads(spark, data_dir))
 
 
 def contact_before_milestone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return con.contact_before_milestone(common.tasks(spark, data_dir), common.leads(spark, data_dir))
+    return con.contact_before_milestone(common.tasks(spark, data_dir, CONTACT_COLUMNS), common.leads(spark, data_dir))
 
 
 def contact_during_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return con.contact_during_stage(common.tasks(spark, data_dir), common.leads(spark, data_dir))
+    return con.contact_during_stage(common.tasks(spark, data_dir, CONTACT_COLUMNS), common.leads(spark, data_dir))
 
 
 def last_contact_in_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return con.last_contact_in_interval(common.tasks(spark, data_dir), common.leads(spark, data_dir))
+    return con.last_contact_in_interval(common.tasks(spark, data_dir, CONTACT_COLUMNS), common.leads(spark, data_dir))
 
 
 def contact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return con.contact_rollup(common.tasks(spark, data_dir), common.leads(spark, data_dir))
+    return con.contact_rollup(common.tasks(spark, data_dir, CONTACT_COLUMNS), common.leads(spark, data_dir))
 
 
 def launch_funnel_report(spark: SparkSession, data_dir: str, as_of=None,
                          config: FunnelConfig | None = None) -> DataFrame:
     """The launch funnel report; stops first if lead ids are not unique and non-null."""
     leads = common.leads(spark, data_dir, checked=True)
-    return reports.launch_funnel_report(leads, common.tasks(spark, data_dir),
+    return reports.launch_funnel_report(leads, common.tasks(spark, data_dir, CONTACT_COLUMNS),
                                         common.markets(spark, data_dir), as_of, config)

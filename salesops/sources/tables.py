@@ -45,23 +45,28 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), name)
 
 
-def distinct_rows(df: DataFrame, key: str) -> DataFrame:
+def distinct_rows(df: DataFrame, key: str, columns=None) -> DataFrame:
     """One row per key for a table whose repeated keys are exact copies (replays).
 
-    Deduplicating on the key alone hashes one column instead of the whole row, and lets column
-    pruning reach the scan: only the columns used downstream are read and shuffled.
+    Pass the columns needed downstream: they are selected before the rows are made distinct,
+    so only they are read from Parquet and shuffled, and the distinct runs as a hash aggregate
+    on those columns. Because repeated keys are exact copies, distinct rows over any column set
+    that includes the key are one row per key.
     """
-    return df.dropDuplicates([key])
+    if columns is not None:
+        cols = [key] + [c for c in columns if c != key]
+        df = df.select(*cols)
+    return df.distinct()
 
 
-def distinct_tasks(tasks: DataFrame) -> DataFrame:
-    """Tasks with replayed rows removed."""
-    return distinct_rows(tasks, KEYS["tasks"])
+def distinct_tasks(tasks: DataFrame, columns=None) -> DataFrame:
+    """Tasks with replayed rows removed, optionally narrowed to `columns` first."""
+    return distinct_rows(tasks, KEYS["tasks"], columns)
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Lead changes with replayed rows removed."""
-    return distinct_rows(changes, KEYS["lead_changes"])
+def distinct_changes(changes: DataFrame, columns=None) -> DataFrame:
+    """Lead changes with replayed rows removed, optionally narrowed to `columns` first."""
+    return distinct_rows(changes, KEYS["lead_changes"], columns)
 
 
 def key_violations(df: DataFrame, key: str) -> DataFrame:
