@@ -1,4 +1,4 @@
-"""Input tables: declared schemas, readers, replay removal, key checks and output writers."""
+"""Input tables: declared schemas, readers, replay removal and key checks; `sinks` writes results."""
 
 from salesops.sources.schemas import KEYS, SCHEMAS
 from salesops.sources.tables import (KeyViolation, SchemaError, distinct_changes, distinct_rows,
