@@ -11,9 +11,23 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Packages whose queries ship a `<query>.sql` file beside their code.
+SQL_PACKAGES = ("salesops.plans", "salesops.streaming")
+
+
+def _sql_files():
+    for package in SQL_PACKAGES:
+        for p in resources.files(package).iterdir():
+            if p.name.endswith(".sql"):
+                yield p
+
+
 def reference_sql(name: str) -> str:
-    """The SQL statement of query `name` shipped beside the plans."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL statement of query `name` shipped beside its code."""
+    for p in _sql_files():
+        if p.name == f"{name}.sql":
+            return p.read_text()
+    raise LookupError(name)
 
 
 def reference_sql_names() -> list[str]:
@@ -22,5 +36,4 @@ def reference_sql_names() -> list[str]:
     Files named `exact_*` hold exact values that an approximate query is checked against within
     its tolerance; they are not results of a query and are not listed here.
     """
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql") and not p.name.startswith("exact_"))
+    return sorted(p.name[:-4] for p in _sql_files() if not p.name.startswith("exact_"))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from salesops.functions.dates import month_start
 
 # Rows per output file: bounds file size however many rows one task holds for a partition.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -11,7 +12,7 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 def activity_month(ts: Column) -> Column:
     """First day of the month of a timestamp, the partition value of the task tables."""
-    return F.trunc(ts.cast("date"), "month")
+    return month_start(ts)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] | None = None,

@@ -50,3 +50,13 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False):
     assert len(got) == len(want), f"row counts differ: spark {len(got)}, duckdb {len(want)}"
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, f"{len(diffs)} rows differ, first: spark {diffs[0][0]} duckdb {diffs[0][1]}"
+
+
+def assert_same_frames(got, want, key):
+    """Two Spark results hold the same rows (floats compared to six places)."""
+    assert got.columns == want.columns, (got.columns, want.columns)
+    g, w = normalized(map(tuple, got.collect())), normalized(map(tuple, want.collect()))
+    assert len(g) == len(w), f"row counts differ: {len(g)} vs {len(w)}"
+    assert got.select(*key).distinct().count() == len(g), f"{key} is not a key of the result"
+    diffs = [(a, b) for a, b in zip(g, w) if a != b]
+    assert not diffs, f"{len(diffs)} rows differ, first: {diffs[0][0]} vs {diffs[0][1]}"

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
 from salesops.session import build_session
 
@@ -14,13 +15,12 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     # A non-UTC session zone: results must not depend on it.
-    session = build_session(
-        app_name="salesops-tests", master="local[4]", shuffle_partitions=8,
-        extra={"spark.sql.session.timeZone": "America/Toronto",
-               "spark.driver.memory": "4g"},
-    )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="salesops-ckpt-"))
+    extra = {"spark.sql.session.timeZone": "America/Toronto", "spark.driver.memory": "4g"}
+    active = SparkSession.getActiveSession()
+    if active is None or not active.conf.get("spark.checkpoint.dir", None):
+        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="salesops-ckpt-")
+    session = build_session(app_name="salesops-tests", master="local[4]", shuffle_partitions=8,
+                            extra=extra)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

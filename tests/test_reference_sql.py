@@ -6,16 +6,18 @@ import pkgutil
 import pytest
 
 import salesops.plans
+import salesops.streaming
 from salesops.plans import reference_sql, reference_sql_names
 from tests.compare import assert_same_rows
 
 
 def plan_function(name):
-    for info in pkgutil.iter_modules(salesops.plans.__path__):
-        module = importlib.import_module(f"salesops.plans.{info.name}")
-        fn = getattr(module, name, None)
-        if callable(fn) and getattr(fn, "__module__", None) == module.__name__:
-            return fn
+    for package in (salesops.plans, salesops.streaming):
+        for info in pkgutil.iter_modules(package.__path__):
+            module = importlib.import_module(f"{package.__name__}.{info.name}")
+            fn = getattr(module, name, None)
+            if callable(fn) and getattr(fn, "__module__", None) == module.__name__:
+                return fn
     raise LookupError(name)
 
 
