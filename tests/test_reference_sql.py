@@ -29,3 +29,8 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     assert_same_rows(plan_function(name)(spark, odd), reference_sql(name), odd)
+
+
+def test_sort_order_matches(spark, sf001):
+    assert_same_rows(plan_function("sort_multi_key")(spark, sf001), reference_sql("sort_multi_key"), sf001,
+                     ordered=True)
