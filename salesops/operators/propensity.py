@@ -7,10 +7,10 @@ whose outcome window of `horizon_days` has fully passed are the training set, la
 whether the first delivery came within the horizon; a logistic regression fitted on them with
 Spark ML scores the leads that have not delivered yet and whose horizon is still open.
 
-Features come from one aggregation of tasks by lead (combined map-side, so a lead holding a
-large share of the tasks is reduced before the shuffle) and one join to the leads. The model
-is fitted by distributed gradient aggregation over the training rows; only its coefficients
-reach the driver.
+Features come from one join of tasks to their leads' observation windows, one aggregation by
+lead and one join back to the leads; they are checkpointed once, so the many passes of the fit
+and the scoring pass do not rescan the tasks. The model is fitted by distributed gradient
+aggregation over the training rows; only its coefficients reach the driver.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import resolve_as_of, ts_literal, utc_date
+from salesops.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -103,6 +104,13 @@ def lead_features(leads: DataFrame, tasks: DataFrame, as_of=None,
     )
 
 
+def _materialized(features: DataFrame) -> DataFrame:
+    """`features` written once to the shared checkpoint folder: fitting makes many passes over
+    them and scoring one more, and none of them should rescan and reshuffle the task table."""
+    checkpoint_root(features.sparkSession)
+    return features.checkpoint(eager=True)
+
+
 def propensity_pipeline(config: PropensityConfig | None = None) -> Pipeline:
     """Index and one-hot the categorical features, assemble, fit a logistic regression."""
     config = config or PropensityConfig()
@@ -129,7 +137,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 def open_lead_scores(leads: DataFrame, tasks: DataFrame, as_of=None,
                      config: PropensityConfig | None = None) -> DataFrame:
     """Open leads with their first-delivery probability (not sorted; rank downstream)."""
-    features = lead_features(leads, tasks, as_of, config)
+    features = _materialized(lead_features(leads, tasks, as_of, config))
     model = fit_propensity(features, config)
     scored = score(model, features.where(F.col("open")))
     return scored.select("id", "submarket_c", "owner_id", "created_date",
@@ -142,7 +150,7 @@ def holdout_auc(leads: DataFrame, tasks: DataFrame, as_of=None, config: Propensi
     """Area under the ROC curve on a held-out share of the labelled leads."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    labelled = lead_features(leads, tasks, as_of, config).where(F.col("label").isNotNull())
+    labelled = _materialized(lead_features(leads, tasks, as_of, config).where(F.col("label").isNotNull()))
     held = (F.abs(F.xxhash64("id", F.lit(seed))) % 1000) < int(holdout_share * 1000)
     model = fit_propensity(labelled.where(~held), config)
     scored = model.transform(labelled.where(held))
