@@ -8,9 +8,10 @@ one for the same field loses to it, a replayed change changes nothing, and the o
 not depend on arrival order or batch sizes, so the final table equals the batch merge with
 every change counted.
 
-In update mode a micro-batch hands over the current winner of every (lead, field) it touched.
-Those are applied to the latest version of each touched lead (its previous upsert, else its
-snapshot row) and the new versions are written to the lead log (`salesops.streaming.common`).
+The state is one row per lead with a winner column per field, so in update mode a micro-batch
+hands over every winning change so far of each lead it touched. Those are applied to the
+lead's snapshot row and the new version is written to the lead log
+(`salesops.streaming.common`); the log is only read by readers, never by the stream.
 Unknown-lead and unparseable changes go to a side table by a second query over the same feed.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesops.operators.changes import classify, merge_winners
+from salesops.operators.changes import EDITABLE, classify, merge_winners
 from salesops.plans import common
 from salesops.session import join_path, job_folder
 from salesops.sources.schemas import LEADS
@@ -32,32 +33,33 @@ LEAD_COLUMNS = LEADS.fieldNames()
 REJECTED = ("void", "unknown_lead")
 
 
-def field_winners(classified: DataFrame) -> DataFrame:
-    """Per lead and field, the usable change with the latest changed_at, ties to the larger
-    change_id, as a struct `w` (changed_at, change_id, value)."""
+def lead_winners(classified: DataFrame) -> DataFrame:
+    """Per lead, one column per editable field holding the usable change with the latest
+    changed_at, ties to the larger change_id, as a struct (changed_at, change_id, value); NULL
+    where no usable change touched the field."""
     usable = classified.where(F.col("status") == F.lit("usable"))
-    return usable.groupBy("lead_id", "field").agg(
-        F.max(F.struct("changed_at", "change_id", "value")).alias("w"))
+    change = F.struct("changed_at", "change_id", "value")
+    return usable.groupBy("lead_id").agg(
+        *[F.max(F.when(F.col("field") == F.lit(f), change)).alias(f) for f in EDITABLE])
 
 
-def lead_versions(spark: SparkSession, snapshot: DataFrame, log: str, before_batch: int | None = None) -> DataFrame:
-    """The snapshot rows (as batch -1) and every logged version, optionally only those written
-    before `before_batch`."""
-    logged = read_log(spark, log, LEADS)
-    if before_batch is not None:
-        logged = logged.where(F.col(BATCH) < before_batch)
-    return snapshot.select(*LEAD_COLUMNS, F.lit(-1).cast("long").alias(BATCH)).unionByName(logged)
+def _as_rows(winners: DataFrame) -> DataFrame:
+    """The per-lead winner columns as (lead_id, field, changed_at, value) rows."""
+    cells = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("w")) for f in EDITABLE])
+    rows = winners.select("lead_id", F.explode(cells).alias("c")).where(F.col("c.w").isNotNull())
+    return rows.select("lead_id", F.col("c.field").alias("field"), F.col("c.w.changed_at").alias("changed_at"),
+                       F.col("c.w.value").alias("value"))
 
 
-def upsert_batch(spark: SparkSession, snapshot: DataFrame, log: str, winners: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch's field winners to the latest versions of their leads and log the
-    new versions. A replay of the batch reads the same earlier versions and writes the same rows."""
-    flat = winners.select("lead_id", "field", F.col("w.changed_at").alias("changed_at"),
-                          F.col("w.value").alias("value"))
-    touched = flat.select(F.col("lead_id").alias("id")).distinct()
-    versions = lead_versions(spark, snapshot, log, batch_id).join(touched, "id", "left_semi")
-    current = latest_per_key(versions, ["id"]).select(*LEAD_COLUMNS)
-    write_batch(merge_winners(current, flat), log, batch_id)
+def upsert_batch(snapshot: DataFrame, log: str, winners: DataFrame, batch_id: int) -> None:
+    """Rebuild the leads touched by one micro-batch from their snapshot rows and every winning
+    change so far (the state hands over all of a touched lead's fields), and log them. The
+    lead log is never read back here, so a batch costs the same however long the stream ran;
+    a replay of the batch writes the same rows."""
+    rows = _as_rows(winners)
+    touched = winners.select(F.col("lead_id").alias("id"))
+    current = snapshot.join(touched, "id", "left_semi").select(*LEAD_COLUMNS)
+    write_batch(merge_winners(current, rows), log, batch_id)
 
 
 def start_lead_change_merge(spark: SparkSession, snapshot: DataFrame, folder: str, log: str,
@@ -69,9 +71,9 @@ def start_lead_change_merge(spark: SparkSession, snapshot: DataFrame, folder: st
     use_rocksdb_state(spark)
     changes = stream_table(spark, folder, "lead_changes", glob, max_files_per_trigger)
     classified = classify(changes, snapshot)
-    merge = (field_winners(classified).writeStream.queryName("lead_change_merge").outputMode("update")
+    merge = (lead_winners(classified).writeStream.queryName("lead_change_merge").outputMode("update")
              .option("checkpointLocation", join_path(checkpoint, "merge"))
-             .foreachBatch(lambda batch, batch_id: upsert_batch(spark, snapshot, log, batch, batch_id)))
+             .foreachBatch(lambda batch, batch_id: upsert_batch(snapshot, log, batch, batch_id)))
     side = (classified.where(F.col("status").isin(*REJECTED)).writeStream.queryName("rejected_changes")
             .format("parquet").option("path", rejected)
             .option("checkpointLocation", join_path(checkpoint, "rejected")))
@@ -82,6 +84,12 @@ def start_lead_change_merge(spark: SparkSession, snapshot: DataFrame, folder: st
     return merge.start(), side.start()
 
 
+def lead_versions(spark: SparkSession, snapshot: DataFrame, log: str) -> DataFrame:
+    """The snapshot rows (as batch -1) and every logged version."""
+    logged = read_log(spark, log, LEADS)
+    return snapshot.select(*LEAD_COLUMNS, F.lit(-1).cast("long").alias(BATCH)).unionByName(logged)
+
+
 def read_leads(spark: SparkSession, snapshot: DataFrame, log: str) -> DataFrame:
     """The current lead table: the latest version of every lead, one row per lead."""
     return latest_per_key(lead_versions(spark, snapshot, log), ["id"]).select(*LEAD_COLUMNS)
