@@ -70,3 +70,15 @@ def test_missing_column_fails(spark, raw):
 def test_enrichment_keeps_every_task(spark, odd):
     df = task_enrichment(spark, odd)
     assert df.count() == df.select("task_id").distinct().count()
+
+
+def test_hot_replayed_task(spark):
+    """One task replayed thousands of times among many single tasks collapses to one row."""
+    ts = dt.datetime(2021, 1, 5, 9, 30)
+    hot = [_task("hot", owner_id="u9", activity_timestamp=ts)] * 3000
+    rest = [_task(f"t{i}", owner_id=f"u{i % 7}", activity_timestamp=ts) for i in range(1500)]
+    raw = spark.createDataFrame(hot + rest, TASKS).repartition(8)
+    versions = ingest.task_versions(raw)
+    assert ingest.clean_tasks(versions, TASK_COLUMNS).count() == 1501
+    counts = ingest.load_counts(versions).first().asDict()
+    assert counts["rows_read"] == 4500 and counts["rows_replayed"] == 2999
