@@ -5,7 +5,8 @@ Results are kept as an upsert log: each micro-batch writes the rows it changed,
 `batch_id=<n>` under the result folder, and the current table is the latest row per key over
 the log. A micro-batch that is replayed after a failure rewrites its own folder with the same
 rows, and Structured Streaming's checkpoint (offsets plus state) makes every other batch run
-exactly once, so a restart neither loses nor double-counts input.
+exactly once, so a restart neither loses nor double-counts input. `compact_log` folds the log
+into a base version that readers start from, so a reader scans only the batches after it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from salesops.sources.schemas import SCHEMAS
 # (and in the checkpoint) instead of the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH = "batch_id"
+# Hidden folder of a log holding its compacted versions; Spark's readers skip names starting "_".
+BASE = "_base"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -80,6 +83,56 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 
+def latest_base(spark: SparkSession, folder: str) -> int | None:
+    """The batch number of the newest complete compacted base of a log, if any."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(join_path(folder, BASE))
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(base)
+            if st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max(done) if done else None
+
+
+def _versions(spark: SparkSession, folder: str, schema, seed: DataFrame | None,
+              upto_batch: int | None = None) -> DataFrame:
+    """Seed rows (batch -1), the newest compacted base and the log batches after it, up to
+    `upto_batch` when given; only the folders of those batches are read."""
+    log = read_log(spark, folder, schema)
+    if upto_batch is not None:
+        log = log.where(F.col(BATCH) <= upto_batch)
+    upto = latest_base(spark, folder)
+    if upto is not None:
+        base = spark.read.schema(schema).parquet(join_path(folder, BASE, f"upto={upto}"))
+        log = base.withColumn(BATCH, F.lit(upto).cast("long")).unionByName(log.where(F.col(BATCH) > upto))
+    if seed is not None:
+        log = seed.select(*schema.fieldNames(), F.lit(-1).cast("long").alias(BATCH)).unionByName(log)
+    return log
+
+
+def read_current(spark: SparkSession, folder: str, schema, keys: list[str],
+                 seed: DataFrame | None = None) -> DataFrame:
+    """The current table of an upsert log: the latest row per key over `seed` (a starting
+    table, ranked below every batch), the newest compacted base and the batches after it."""
+    return latest_per_key(_versions(spark, folder, schema, seed), keys).select(*schema.fieldNames())
+
+
+def compact_log(spark: SparkSession, folder: str, schema, keys: list[str], upto_batch: int,
+                seed: DataFrame | None = None) -> None:
+    """Fold the log up to `upto_batch` into one base version, so that readers scan it instead
+    of every earlier batch. The base goes to a hidden folder of the log (`_base/upto=<n>`);
+    readers take only bases whose write completed, and nothing written earlier is removed.
+    Run it from a separate job while the stream keeps writing later batches."""
+    upto = latest_base(spark, folder)
+    if upto is not None and upto >= upto_batch:
+        return
+    folded = latest_per_key(_versions(spark, folder, schema, seed, upto_batch), keys)
+    folded.select(*schema.fieldNames()).write.mode("overwrite").parquet(
+        join_path(folder, BASE, f"upto={upto_batch}"))
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for a query started with an available-now trigger; re-raise its failure."""
     finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()

@@ -25,7 +25,7 @@ from salesops.operators.changes import EDITABLE, classify, merge_winners
 from salesops.plans import common
 from salesops.session import join_path, job_folder
 from salesops.sources.schemas import LEADS
-from salesops.streaming.common import (BATCH, latest_per_key, read_log, run_to_end, stream_table,
+from salesops.streaming.common import (compact_log, read_current, run_to_end, stream_table,
                                        use_rocksdb_state, write_batch)
 from salesops.streaming.tasks import table_source
 
@@ -84,15 +84,14 @@ def start_lead_change_merge(spark: SparkSession, snapshot: DataFrame, folder: st
     return merge.start(), side.start()
 
 
-def lead_versions(spark: SparkSession, snapshot: DataFrame, log: str) -> DataFrame:
-    """The snapshot rows (as batch -1) and every logged version."""
-    logged = read_log(spark, log, LEADS)
-    return snapshot.select(*LEAD_COLUMNS, F.lit(-1).cast("long").alias(BATCH)).unionByName(logged)
-
-
 def read_leads(spark: SparkSession, snapshot: DataFrame, log: str) -> DataFrame:
     """The current lead table: the latest version of every lead, one row per lead."""
-    return latest_per_key(lead_versions(spark, snapshot, log), ["id"]).select(*LEAD_COLUMNS)
+    return read_current(spark, log, LEADS, ["id"], seed=snapshot)
+
+
+def compact_leads(spark: SparkSession, snapshot: DataFrame, log: str, upto_batch: int) -> None:
+    """Fold the lead log up to `upto_batch` into a full lead table that readers start from."""
+    compact_log(spark, log, LEADS, ["id"], upto_batch, seed=snapshot)
 
 
 def lead_changes_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:

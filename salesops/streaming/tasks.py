@@ -24,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesops.functions.dates import hour_start, ts_literal, utc_date
 from salesops.session import join_path, job_folder
-from salesops.streaming.common import (latest_per_key, read_log, run_to_end, stream_table,
-                                       use_rocksdb_state, write_batch)
+from salesops.streaming.common import (read_current, run_to_end, stream_table, use_rocksdb_state,
+                                       write_batch)
 
 DAILY_KEYS = ["owner_id", "activity_day"]
 DAILY_SCHEMA = T.StructType([
@@ -107,7 +107,7 @@ def start_daily_activity(spark: SparkSession, folder: str, result: str, checkpoi
 
 def read_daily_activity(spark: SparkSession, result: str) -> DataFrame:
     """The current per-rep, per-day table from the job's result log."""
-    return latest_per_key(read_log(spark, result, DAILY_SCHEMA), DAILY_KEYS).select(*DAILY_SCHEMA.fieldNames())
+    return read_current(spark, result, DAILY_SCHEMA, DAILY_KEYS)
 
 
 def start_hourly_contacts(spark: SparkSession, folder: str, result: str, late: str, checkpoint: str,
@@ -133,7 +133,7 @@ def read_hourly_contacts(spark: SparkSession, result: str, final_before: dt.date
                          allowance: dt.timedelta = LATENESS_ALLOWANCE) -> DataFrame:
     """The current hourly table; with `final_before`, only hours that can no longer change by
     then (the hour and the lateness allowance have both passed)."""
-    df = latest_per_key(read_log(spark, result, HOURLY_SCHEMA), HOURLY_KEYS).select(*HOURLY_SCHEMA.fieldNames())
+    df = read_current(spark, result, HOURLY_SCHEMA, HOURLY_KEYS)
     if final_before is not None:
         closes = F.col("window_start") + F.expr(
             f"INTERVAL {int((allowance + dt.timedelta(hours=1)).total_seconds())} SECONDS")

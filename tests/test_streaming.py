@@ -11,6 +11,7 @@ from salesops.plans import common, quality
 from salesops.sources import SchemaError
 from salesops.streaming import leads as lead_stream
 from salesops.streaming import tasks as task_stream
+from salesops.streaming.common import BATCH, compact_log, latest_base, read_log
 from tests.compare import assert_same_frames
 
 
@@ -19,6 +20,10 @@ def _chunks(df, key, parts=3):
     return [df.where(bucket == i) for i in range(parts)]
 
 
+def _last_batch(spark, folder, schema):
+    return read_log(spark, folder, schema).agg(F.max(BATCH)).first()[0]
+
+
 def _drop(df, folder, name):
     df.coalesce(1).write.parquet(os.path.join(folder, name))
 
@@ -50,6 +55,11 @@ def test_daily_activity_restart(spark, workdir, task_arrivals):
     result, ck = os.path.join(workdir, "result"), os.path.join(workdir, "ck")
     first()
     task_stream.run_to_end(task_stream.start_daily_activity(spark, landing, result, ck, max_files_per_trigger=1))
+    upto = _last_batch(spark, result, task_stream.DAILY_SCHEMA)
+    before = task_stream.read_daily_activity(spark, result)
+    compact_log(spark, result, task_stream.DAILY_SCHEMA, task_stream.DAILY_KEYS, upto)
+    assert latest_base(spark, result) == upto
+    assert_same_frames(task_stream.read_daily_activity(spark, result), before, ["owner_id", "activity_day"])
     second()
     task_stream.run_to_end(task_stream.start_daily_activity(spark, landing, result, ck, max_files_per_trigger=1))
     got = task_stream.read_daily_activity(spark, result)
@@ -85,6 +95,7 @@ def test_lead_merge_restart(spark, sf001, workdir):
     _drop(c, landing, "c")
     _drop(b, landing, "b")
     run()
+    lead_stream.compact_leads(spark, snapshot, log, _last_batch(spark, log, lead_stream.LEADS))
     _drop(a.unionByName(c.limit(40)), landing, "a")
     run()
     got = lead_stream.read_leads(spark, snapshot, log)
