@@ -35,10 +35,9 @@ def named_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A named intermediate used twice: each rep's contacts and their share of all contacts."""
     contacts = _tasks(spark, data_dir, ["owner_id", "contact_flag"]).where(F.col("contact_flag")).alias("contacts")
     per_rep = contacts.groupBy("owner_id").agg(F.count(F.lit(1)).alias("contacts"))
-    # The one-row total meets every rep row through a constant key, a broadcast hash join.
-    total = contacts.agg(F.count(F.lit(1)).alias("all_contacts")).withColumn("_one", F.lit(1))
-    joined = per_rep.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return joined.select("owner_id", "contacts", (F.col("contacts") / F.col("all_contacts")).alias("share"))
+    # The total is a scalar subquery: computed once and used as a value, with no join.
+    total = contacts.agg(F.count(F.lit(1))).scalar()
+    return per_rep.select("owner_id", "contacts", (F.col("contacts") / total).alias("share"))
 
 
 # ----------------------------------------------------------------------------- projections and predicates
