@@ -104,7 +104,7 @@ def _versions(spark: SparkSession, folder: str, schema, seed: DataFrame | None,
     if upto_batch is not None:
         log = log.where(F.col(BATCH) <= upto_batch)
     upto = latest_base(spark, folder)
-    if upto is not None:
+    if upto is not None and (upto_batch is None or upto <= upto_batch):
         base = spark.read.schema(schema).parquet(join_path(folder, BASE, f"upto={upto}"))
         log = base.withColumn(BATCH, F.lit(upto).cast("long")).unionByName(log.where(F.col(BATCH) > upto))
     if seed is not None:
@@ -113,10 +113,12 @@ def _versions(spark: SparkSession, folder: str, schema, seed: DataFrame | None,
 
 
 def read_current(spark: SparkSession, folder: str, schema, keys: list[str],
-                 seed: DataFrame | None = None) -> DataFrame:
+                 seed: DataFrame | None = None, upto_batch: int | None = None) -> DataFrame:
     """The current table of an upsert log: the latest row per key over `seed` (a starting
-    table, ranked below every batch), the newest compacted base and the batches after it."""
-    return latest_per_key(_versions(spark, folder, schema, seed), keys).select(*schema.fieldNames())
+    table, ranked below every batch), the newest compacted base and the batches after it, up to
+    `upto_batch` when given."""
+    versions = _versions(spark, folder, schema, seed, upto_batch)
+    return latest_per_key(versions, keys).select(*schema.fieldNames())
 
 
 def compact_log(spark: SparkSession, folder: str, schema, keys: list[str], upto_batch: int,

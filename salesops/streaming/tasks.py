@@ -8,9 +8,10 @@ hour it belongs to however late it arrives.
 
 The hourly job decides lateness per task, from its own `loaded_at` against its
 `activity_timestamp`, rather than with a stream watermark: a watermark drops rows by the order
-in which they reach the stream, so the result would depend on arrival order. An hour is final
-once the feed's load time has passed the end of the hour plus the allowance; readers can ask
-for final hours only.
+in which they reach the stream, so the result would depend on arrival order. An hour closes
+once the latest load time the job has counted passes the end of the hour plus the allowance;
+each closed hour is then emitted once to a closed-hours table, while the hourly table itself
+stays exact whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesops.functions.dates import hour_start, ts_literal, utc_date
 from salesops.session import join_path, job_folder
-from salesops.streaming.common import (read_current, run_to_end, stream_table, use_rocksdb_state,
-                                       write_batch)
+from salesops.streaming.common import (BATCH, read_current, read_log, run_to_end, stream_table,
+                                       use_rocksdb_state, write_batch)
 
 DAILY_KEYS = ["owner_id", "activity_day"]
 DAILY_SCHEMA = T.StructType([
@@ -68,15 +69,55 @@ def on_time(allowance: dt.timedelta = LATENESS_ALLOWANCE) -> Column:
     return F.coalesce(F.col("loaded_at") <= limit, F.lit(False))
 
 
-def hourly_contacts(tasks: DataFrame, allowance: dt.timedelta = LATENESS_ALLOWANCE) -> DataFrame:
-    """Per rep and clock hour: on-time tasks and contacts, each task counted once."""
+def hourly_contacts(tasks: DataFrame, allowance: dt.timedelta = LATENESS_ALLOWANCE,
+                    with_clock: bool = False) -> DataFrame:
+    """Per rep and clock hour: on-time tasks and contacts, each task counted once.
+
+    With `with_clock`, each row also carries `seen_through`, the latest load time among its
+    tasks; over the rows a micro-batch updates, its maximum is the latest load time the job has
+    counted, which is the clock that closes hours.
+    """
     timely = (tasks.where(on_time(allowance))
-                   .select("task_id", "owner_id", "activity_timestamp", "contact_flag")
+                   .select("task_id", "owner_id", "activity_timestamp", "contact_flag", "loaded_at")
                    .dropDuplicates(["task_id"]))
-    return timely.groupBy("owner_id", hour_start("activity_timestamp").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("tasks"),
-        F.count(F.when(F.col("contact_flag"), True)).alias("contacts"),
-    )
+    measures = [F.count(F.lit(1)).alias("tasks"), F.count(F.when(F.col("contact_flag"), True)).alias("contacts")]
+    if with_clock:
+        measures.append(F.max("loaded_at").alias("seen_through"))
+    return timely.groupBy("owner_id", hour_start("activity_timestamp").alias("window_start")).agg(*measures)
+
+
+CLOCK = "_clock"
+CLOCK_SCHEMA = T.StructType([T.StructField("loaded_through", T.TimestampNTZType())])
+
+
+def _closes(allowance: dt.timedelta):
+    return F.col("window_start") + F.expr(
+        f"INTERVAL {int((allowance + dt.timedelta(hours=1)).total_seconds())} SECONDS")
+
+
+def upsert_hours(spark: SparkSession, batch: DataFrame, batch_id: int, result: str, closed: str,
+                 allowance: dt.timedelta = LATENESS_ALLOWANCE) -> None:
+    """Upsert one micro-batch of hourly counts, advance the job's clock, and emit the hours the
+    clock has now closed that were not emitted before, each once, to `closed/batch_id=<n>`.
+
+    When tasks reach the feed in load-time order, every on-time task of an hour is loaded by
+    the hour's end plus the allowance, so an hour is complete once the clock passes that point.
+    A replayed batch reads only earlier batches and rewrites the same rows.
+    """
+    write_batch(batch.select(*HOURLY_SCHEMA.fieldNames()), result, batch_id)
+    seen = batch.agg(F.max("seen_through")).first()[0]
+    write_batch(spark.createDataFrame([(seen,)], CLOCK_SCHEMA), join_path(result, CLOCK), batch_id)
+    clock = (read_log(spark, join_path(result, CLOCK), CLOCK_SCHEMA).where(F.col(BATCH) <= batch_id)
+             .agg(F.max("loaded_through")).first()[0])
+    if clock is None:
+        return
+    due = (read_current(spark, result, HOURLY_SCHEMA, HOURLY_KEYS, upto_batch=batch_id)
+           .where(_closes(allowance) <= ts_literal(clock)))
+    emitted = read_log(spark, closed, HOURLY_SCHEMA).where(F.col(BATCH) < batch_id).select(
+        F.col("owner_id").alias("_o"), F.col("window_start").alias("_w"))
+    fresh = due.join(emitted, F.col("owner_id").eqNullSafe(F.col("_o")) & (F.col("window_start") == F.col("_w")),
+                     "left_anti")
+    write_batch(fresh, closed, batch_id)
 
 
 def late_tasks(tasks: DataFrame, allowance: dt.timedelta = LATENESS_ALLOWANCE) -> DataFrame:
@@ -112,17 +153,21 @@ def read_daily_activity(spark: SparkSession, result: str) -> DataFrame:
 
 def start_hourly_contacts(spark: SparkSession, folder: str, result: str, late: str, checkpoint: str,
                           glob: str | None = None, max_files_per_trigger: int | None = None,
-                          once: bool = True, allowance: dt.timedelta = LATENESS_ALLOWANCE
-                          ) -> tuple[StreamingQuery, StreamingQuery]:
+                          once: bool = True, allowance: dt.timedelta = LATENESS_ALLOWANCE,
+                          closed: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the hourly contact job and its late-task side table over task files in `folder`.
 
     Two queries share the source, each with its own progress under `checkpoint`: the counts
-    upsert their log at `result`, and late tasks are appended once each to Parquet at `late`.
+    upsert their log at `result` and emit closed hours to `closed` (by default a hidden folder
+    of the result), and late tasks are appended once each to Parquet at `late`.
     """
     use_rocksdb_state(spark)
     tasks = stream_table(spark, folder, "tasks", glob, max_files_per_trigger)
-    counts = _upsert_query(hourly_contacts(tasks, allowance), result, join_path(checkpoint, "counts"),
-                           "rep_hourly_contacts", once)
+    closed = closed or join_path(result, "_closed")
+    counts = (hourly_contacts(tasks, allowance, with_clock=True).writeStream.queryName("rep_hourly_contacts")
+              .outputMode("update").option("checkpointLocation", join_path(checkpoint, "counts"))
+              .foreachBatch(lambda batch, batch_id: upsert_hours(spark, batch, batch_id, result, closed, allowance)))
+    counts = (counts.trigger(availableNow=True) if once else counts.trigger(processingTime="1 minute")).start()
     late_writer = (late_tasks(tasks, allowance).writeStream.queryName("late_tasks").format("parquet")
                    .option("path", late).option("checkpointLocation", join_path(checkpoint, "late")))
     late_writer = late_writer.trigger(availableNow=True) if once else late_writer.trigger(processingTime="1 minute")
@@ -135,12 +180,15 @@ def read_hourly_contacts(spark: SparkSession, result: str, final_before: dt.date
     then (the hour and the lateness allowance have both passed)."""
     df = read_current(spark, result, HOURLY_SCHEMA, HOURLY_KEYS)
     if final_before is not None:
-        closes = F.col("window_start") + F.expr(
-            f"INTERVAL {int((allowance + dt.timedelta(hours=1)).total_seconds())} SECONDS")
-        df = df.where(closes <= ts_literal(final_before))
+        df = df.where(_closes(allowance) <= ts_literal(final_before))
     return df
 
 
+def read_closed_hours(spark: SparkSession, result: str, closed: str | None = None) -> DataFrame:
+    """Every hour the job has emitted as closed, once each, with `batch_id` of its emission."""
+    return read_log(spark, closed or join_path(result, "_closed"), HOURLY_SCHEMA)
+
+
 def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
     """(folder, file glob) to stream table `name` of a folder of tables from: the table's own
     folder when it is one, else the shared folder limited to its single file."""

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from salesops.functions.dates import ts_literal
 from salesops.plans import common, quality
 from salesops.sources import SchemaError
 from salesops.streaming import leads as lead_stream
@@ -110,3 +111,34 @@ def test_stream_rejects_missing_column(spark, sf001, workdir):
     common.raw_tasks(spark, sf001).drop("loaded_at").write.parquet(landing)
     with pytest.raises(SchemaError):
         task_stream.start_daily_activity(spark, landing, os.path.join(workdir, "r"), os.path.join(workdir, "ck"))
+
+
+def test_closed_hours_emitted_once_with_final_counts(spark, sf001, workdir):
+    """Tasks arrive in load-time order in four files; each hour is emitted once it is closed."""
+    raw = common.raw_tasks(spark, sf001)
+    secs = F.unix_timestamp(F.col("loaded_at").cast("timestamp"))
+    cuts = raw.select(F.percentile_approx(secs, [0.25, 0.5, 0.75])).first()[0]
+    landing = os.path.join(workdir, "landing")
+    bounds = [None, *cuts, None]
+    for i in range(4):
+        part = raw
+        if bounds[i] is not None:
+            part = part.where(secs > bounds[i])
+        if bounds[i + 1] is not None:
+            upper = secs <= bounds[i + 1]
+            part = part.where(F.col("loaded_at").isNull() | upper if i == 0 else upper)
+        _drop(part, landing, f"part{i}")
+    result, late, ck = (os.path.join(workdir, n) for n in ("result", "late", "ck"))
+    for q in task_stream.start_hourly_contacts(spark, landing, result, late, ck, max_files_per_trigger=1):
+        task_stream.run_to_end(q)
+    closed = task_stream.read_closed_hours(spark, result)
+    keys = ["owner_id", "window_start"]
+    assert closed.count() == closed.select(*keys).distinct().count() > 0
+    final = task_stream.read_hourly_contacts(spark, result)
+    emitted = closed.drop(BATCH)
+    marks = emitted.select(F.col("owner_id").alias("_o"), F.col("window_start").alias("_w"))
+    same_key = F.col("owner_id").eqNullSafe(F.col("_o")) & (F.col("window_start") == F.col("_w"))
+    assert_same_frames(emitted, final.join(marks, same_key, "left_semi"), keys)
+    clock = raw.where(task_stream.on_time()).agg(F.max("loaded_at")).first()[0]
+    due = final.where(F.col("window_start") + F.expr("INTERVAL 49 HOURS") <= ts_literal(clock))
+    assert due.count() == closed.count()
