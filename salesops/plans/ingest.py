@@ -7,6 +7,8 @@ run's output so that a rerun on the same input gives the same table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from salesops.sources.sinks import activity_month, write_partitioned
 
 TASK_COLUMNS = [f.name for f in TASKS.fields]
 
+log = logging.getLogger(__name__)
+
 ENRICHED_COLUMNS = [
     "task_id", "owner_id", "who_id", "activity_timestamp", "contact_flag", "call_disposition",
     "sales_rep", "manager", "lead_experiment_tag_c", "submarket_c", "holdout_group",
@@ -57,7 +61,9 @@ def ingest_tasks(spark: SparkSession, source: str, clean_path: str, conflict_pat
         counts = ingest.load_counts(versions).first().asDict()
     finally:
         versions.unpersist()
-    return {k: int(v or 0) for k, v in counts.items()}
+    counts = {k: int(v or 0) for k, v in counts.items()}
+    log.info("task ingest from %s: %s", source, ", ".join(f"{k}={v}" for k, v in counts.items()))
+    return counts
 
 
 def enrich_tasks(tasks: DataFrame, leads: DataFrame, personnel: DataFrame) -> DataFrame:
