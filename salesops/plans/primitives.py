@@ -272,21 +272,25 @@ def date_literal_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trunc_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's UTC activity day."""
     t = _tasks(spark, data_dir, ["activity_timestamp"])
     return t.select("task_id", dates.utc_date("activity_timestamp").alias("activity_day"))
 
 
 def trunc_week_monday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Monday on or before each task's activity day."""
     t = _tasks(spark, data_dir, ["activity_timestamp"])
     return t.select("task_id", dates.monday_week("activity_timestamp").alias("activity_week"))
 
 
 def trunc_week_sunday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Sunday on or before each lead's creation day."""
     leads = common.leads(spark, data_dir)
     return leads.select("id", dates.sunday_week("created_date").alias("created_sunday_week"))
 
 
 def trunc_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first day of each task's activity month."""
     t = _tasks(spark, data_dir, ["activity_timestamp"])
     return t.select("task_id", dates.month_start("activity_timestamp").alias("activity_month"))
 
