@@ -57,6 +57,8 @@ def test_write_and_rerun(spark, raw):
     clean = spark.read.parquet(os.path.join(out, "clean"))
     assert clean.count() == 3
     assert "activity_month" in clean.columns
+    months = sorted(p for p in os.listdir(os.path.join(out, "clean")) if p.startswith("activity_month="))
+    assert months == ["activity_month=2021-02-01", "activity_month=2031-01-01", "activity_month=__HIVE_DEFAULT_PARTITION__"]
     assert spark.read.parquet(os.path.join(out, "conflicts")).count() == 2
 
 

@@ -114,12 +114,14 @@ def test_stream_rejects_missing_column(spark, sf001, workdir):
 
 
 def test_closed_hours_emitted_once_with_final_counts(spark, sf001, workdir):
-    """Tasks arrive in load-time order in four files; each hour is emitted once it is closed."""
+    """Tasks arrive in load-time order in four files over two runs, with the hourly log
+    compacted between them; each hour is emitted once it is closed, with its final counts."""
     raw = common.raw_tasks(spark, sf001)
     secs = F.unix_timestamp(F.col("loaded_at").cast("timestamp"))
     cuts = raw.select(F.percentile_approx(secs, [0.25, 0.5, 0.75])).first()[0]
     landing = os.path.join(workdir, "landing")
     bounds = [None, *cuts, None]
+    result, late, ck = (os.path.join(workdir, n) for n in ("result", "late", "ck"))
     for i in range(4):
         part = raw
         if bounds[i] is not None:
@@ -128,9 +130,13 @@ def test_closed_hours_emitted_once_with_final_counts(spark, sf001, workdir):
             upper = secs <= bounds[i + 1]
             part = part.where(F.col("loaded_at").isNull() | upper if i == 0 else upper)
         _drop(part, landing, f"part{i}")
-    result, late, ck = (os.path.join(workdir, n) for n in ("result", "late", "ck"))
-    for q in task_stream.start_hourly_contacts(spark, landing, result, late, ck, max_files_per_trigger=1):
-        task_stream.run_to_end(q)
+        if i in (1, 3):
+            for q in task_stream.start_hourly_contacts(spark, landing, result, late, ck, max_files_per_trigger=1):
+                task_stream.run_to_end(q)
+        if i == 1:
+            # Halfway, fold the hourly log so the closing step reads a compacted base.
+            compact_log(spark, result, task_stream.HOURLY_SCHEMA, task_stream.HOURLY_KEYS,
+                        _last_batch(spark, result, task_stream.HOURLY_SCHEMA))
     closed = task_stream.read_closed_hours(spark, result)
     keys = ["owner_id", "window_start"]
     assert closed.count() == closed.select(*keys).distinct().count() > 0
