@@ -21,7 +21,7 @@ from salesops.llm.storage import corpus_table, stored
 WINDOW = 1024
 END_ID = 0
 #: Tokens that one task packs, about.
-PART_TOKENS = 4_000_000
+PART_TOKENS = 1_000_000
 
 # The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -97,7 +97,9 @@ def _pack(key: tuple, tokens: pa.Table, owed: pa.Table, schema: pa.Schema) -> pa
     """The pieces of one part; its last, partly filled window is cut into sequences that are powers of two."""
     part = key[0].as_py()
     tokens = tokens.sort_by([("place", "ascending"), ("doc_id", "ascending"), ("n", "ascending")])
-    sources, sizes, ids = (tokens.column(c).to_pylist() for c in ("source", "n", "ids"))
+    sources, sizes = (tokens.column(c).to_pylist() for c in ("source", "n"))
+    ids = np.frombuffer(b"".join(x.as_py() for x in tokens.column("ids")), "<u2").astype("<u4")
+    begins = np.cumsum([0, *sizes]).tolist()
     queues: dict = {}
     for row, source in enumerate(sources):
         queues.setdefault(source, []).append((row, sizes[row]))
@@ -115,7 +117,7 @@ def _pack(key: tuple, tokens: pa.Table, owed: pa.Table, schema: pa.Schema) -> pa
             if a < b:
                 out.append((row, start + a - offset, b - a, sequence, a - low))
     rows = [x[0] for x in out]
-    pieces = [np.frombuffer(ids[r], "<u2")[s:s + n].astype("<u4").tobytes() for r, s, n, _, _ in out]
+    pieces = [ids[begins[r] + s:begins[r] + s + n].tobytes() for r, s, n, _, _ in out]
     doc_ids = tokens.column("doc_id").take(pa.array(rows, pa.int64())).combine_chunks()
     return pa.Table.from_arrays([
         doc_ids, *(pa.array([x[k] for x in out], pa.int64()) for k in (1, 2)), pa.array(map(zlib.crc32, pieces), pa.int64()),
