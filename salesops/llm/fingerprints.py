@@ -18,8 +18,8 @@ from salesops.llm.storage import corpus_table
 CHAIN = 2
 #: Words after a common one from which on every content word begins a spot, until the next common word.
 FAR = 8
-#: Documents that are put in order by one task, about.
-RANGE = 10_000
+#: Documents that are put in order together, about, and the most such ranges; beyond, ranges grow.
+RANGE, RANGES = 2_000, 10_000
 
 # The most common words of English, German, French and Spanish prose.
 COMMON = ("the of and to in a is that for it was on are as with his they at be this from have or by one had not but what all "
@@ -130,7 +130,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     order = F.coalesce("doc_id", F.lit(-(1 << 63)))
     ids = docs.select(order.alias("id"))
-    ranges = max(1, ids.count() // RANGE)
+    ranges = min(RANGES, max(1, ids.count() // RANGE))
     cuts = ids.agg(F.percentile_approx("id", [k / ranges for k in range(1, ranges)] or [0.5], 10 * ranges)).first()[0] or []
     bounds = np.unique(np.array(cuts if ranges > 1 else [], np.int64))
 
@@ -138,7 +138,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     def part(id_: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, id_.to_numpy(), "right"))
 
-    # The first document of each range also follows the last one of the range before.
+    # The first document of each range also follows the last one of the range before. There are
+    # RANGES of them at most, so that every executor can hold their ids.
     firsts = {r[0]: r[1] for r in ids.withColumn("part", part("id")).groupBy("part").agg(F.min("id")).collect()}
     before = dict(zip(sorted(firsts), [max(firsts, default=0), *sorted(firsts)], strict=False))
     first = docs.sparkSession.createDataFrame([(firsts[p], before[p]) for p in firsts], "id long, follows_part int")
