@@ -20,7 +20,7 @@ END, BEFORE = CLASSES, CLASSES + 1
 REACH = 4
 FEATURES = 1 << 12
 END_WORD = np.uint64(0x5D1E9B7F3A2C4E61)
-#: The most frequent words, whose counts every task knows; those of all others are joined.
+#: The most frequent words, so many at most, whose counts every task knows; those of all others are joined.
 FREQUENT = 1 << 18
 #: Tokens between two updates of the weights, and the size of a step.
 STEP_TOKENS, RATE = 8192, 0.5
@@ -220,6 +220,18 @@ def _scorer(classes: np.ndarray, weights: np.ndarray, within: np.ndarray, freque
     return run
 
 
+def _least_count(words: DataFrame) -> float:
+    """The smallest count, of a few steps to each doubling, that at most FREQUENT words reach."""
+    steps = words.groupBy(F.floor(8 * F.log2("n")).alias("step")).count().orderBy(F.desc("step")).collect()
+    total, least = 0, float("inf")
+    for step, count in steps:
+        total += count
+        if total > FREQUENT:
+            break
+        least = 2 ** (step / 8)
+    return least
+
+
 def score(docs: DataFrame, lessons: list[DataFrame]) -> DataFrame:
     """Score whole texts with a model that learns from all of `lessons`, one after another.
 
@@ -250,7 +262,7 @@ def score(docs: DataFrame, lessons: list[DataFrame]) -> DataFrame:
     weights = np.zeros(_SHAPE, np.float32)
     for lesson in lessons:
         weights = train(lesson, classes, weights)
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toPandas()
+    top = words.where(F.col("n") >= _least_count(words)).select("word", "n").toPandas()
     top_words = top.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(top_words)
     scorer = _scorer(classes, weights, np.log10(size), top_words[order], top.n.to_numpy(np.int64)[order])
