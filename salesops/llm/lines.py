@@ -12,7 +12,7 @@ WINDOW = 3
 
 def _windows(docs: DataFrame) -> DataFrame:
     """One row for each run of three lines that aren't all blank: where it begins, and a 128-bit hash of it."""
-    lines = F.transform(F.split("text", "\n", -1), F.trim)
+    lines = F.transform(F.split("text", "\n", -1), lambda line: F.trim(line))
     starts = F.when(F.size("lines") >= WINDOW, F.sequence(F.lit(0), F.size("lines") - WINDOW))
 
     def window(i):
@@ -25,17 +25,17 @@ def _windows(docs: DataFrame) -> DataFrame:
             .where("w.filled").select("doc_id", "version", "w.line", "w.h1", "w.h2"))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def cut_repeated_lines(docs: DataFrame) -> DataFrame:
     """Cut every later occurrence of a run of three lines out of the texts; the first one stays.
 
-    Occurrences are ordered by doc_id and line. Lines are compared without the white space at
+    Occurrences are ordered by doc_id and line. Lines are compared without the spaces at
     their ends. Overlapping occurrences are merged, so a longer passage goes as a whole; of a
     run that overlaps its own first occurrence, only the lines beyond that go. Rows that are
     equal in doc_id and text are one document and all keep what it keeps.
 
-    Returns all rows and columns of `docs`, text without the removed lines, and n_lines and
-    n_removed (long), which replace columns of those names. A null text stays null, with no
-    lines; texts of fewer than three lines stay as they are.
+    Returns for every row of `docs`: row (a struct of all its columns), text without the removed
+    lines, n_lines and n_removed (long). A null text stays null, with no lines; texts of fewer
+    than three lines stay as they are.
     """
     windows = _windows(docs)
     repeated = (windows.groupBy("h1", "h2")
@@ -50,20 +50,18 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     covered = (later.groupBy("doc_id", "version").agg(F.collect_set("line").alias("covered"))
                .select(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_version"), "covered"))
 
-    kept_columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    joined = docs.select(F.struct(*kept_columns).alias("row"), F.xxhash64("text").alias("version")).join(
+    joined = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("version")).join(
         covered, F.col("row.doc_id").eqNullSafe(F.col("of_doc")) & (F.col("version") == F.col("of_version")), "left")
     lines = F.split("row.text", "\n", -1)
     left = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered"))
     text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(
         F.concat_ws("\n", F.transform(left, lambda i: F.get("lines", i))))
     return joined.withColumn("lines", lines).select(
-        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept_columns],
-        F.greatest(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("covered"), F.lit(0)).cast("long").alias("n_removed"))
+        "row", text.alias("text"), F.greatest(F.coalesce(F.size("lines"), F.lit(0)), F.lit(0)).cast("long").alias("n_lines"),
+        F.greatest(F.coalesce(F.size("covered"), F.lit(0)), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All `documents`, each passage of three or more lines kept where it occurs first."""
-    return drop_repeated_lines(corpus_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_lines", "n_removed", "text")
+    return cut_repeated_lines(corpus_table(spark, data_dir, "documents")).select(
+        "row.doc_id", "n_lines", "n_removed", "text")

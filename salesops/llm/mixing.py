@@ -13,7 +13,7 @@ SLOTS = 1 << 20
 #: Places of the schedule that are ranked together.
 STRETCH = 4096
 #: Documents of a source that are put in order together, about.
-BATCH = 20_000
+BATCH = 2_000
 WEIGHTS = (5, 2, 1)
 GOLDEN = 0.6180339887498949
 
@@ -30,8 +30,8 @@ def _targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
             .withColumn("limit", most * F.col("source_size")))
     full = W.orderBy(F.col("limit") / F.col("weight"), "source_no").rowsBetween(W.unboundedPreceding, -1)
     total, weights = rows.agg(share * F.sum("source_size"), F.sum("weight")).first()
-    level = (F.lit(total) - F.coalesce(F.sum("limit").over(full), F.lit(0.0))) / (
-        F.lit(weights) - F.coalesce(F.sum("weight").over(full), F.lit(0)))
+    level = (F.lit(total or 0.0) - F.coalesce(F.sum("limit").over(full), F.lit(0.0))) / (
+        F.lit(weights or 0) - F.coalesce(F.sum("weight").over(full), F.lit(0)))
     rows = rows.withColumn("level", level).withColumn(
         "level", F.max(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level"))).over(W.partitionBy()))
     return rows.withColumn("target", F.coalesce(F.least("limit", F.col("level") * F.col("weight")), "limit")).drop("level")

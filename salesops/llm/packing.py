@@ -62,30 +62,26 @@ def rounds(queues: dict, deficits: dict, window: int = WINDOW):
     waits here. The source that is owed most gives its next document, cut where the window
     ends; what a source got too much or too little carries over to the next window.
     """
-    waiting = {s: deque(q) for s, q in queues.items()}
-    left = {s: sum(n for _, n in q) for s, q in queues.items()}
-    total = sum(left.values())
-    shares = {s: n / total for s, n in left.items() if n}
-    owed = {s: deficits.get(s, 0.0) for s in shares}
-    number, room, current = 0, window, None
-    for s in owed:
-        owed[s] += shares[s] * window
-    while shares:
-        if current is None:
-            source = max(shares, key=owed.__getitem__)
-            current = (*waiting[source].popleft(), 0)
-        doc, size, start = current
+    waiting = {s: deque((doc, size, 0) for doc, size in q) for s, q in queues.items() if q}
+    total = sum(size for q in waiting.values() for _, size, _ in q)
+    shares = {s: window * sum(size for _, size, _ in q) / total for s, q in waiting.items()}
+    owed = {s: deficits.get(s, 0.0) + share for s, share in shares.items()}
+    number, room = 0, window
+    while owed:
+        source = max(owed, key=owed.__getitem__)
+        doc, size, start = waiting[source].popleft()
         length = min(size - start, room)
         yield doc, start, length, number, window - room
         owed[source] -= length
         room -= length
-        current = (doc, size, start + length) if start + length < size else None
-        if current is None and not waiting[source]:
-            del shares[source]
+        if start + length < size:
+            waiting[source].appendleft((doc, size, start + length))
+        elif not waiting[source]:
+            del owed[source]
         if not room:
             number, room = number + 1, window
-            for s in shares:
-                owed[s] += shares[s] * window
+            for s in owed:
+                owed[s] += shares[s]
 
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
