@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # HH:MM:SS with hours 00-23, minutes and seconds 00-59: exactly eight characters.
 WRAP_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # A whole decimal number, optionally signed, once surrounding spaces are removed.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]{1,18}\z"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # YYYY-MM-DD HH:MM:SS, or the ISO form with T and an optional trailing Z (UTC).
@@ -45,14 +45,14 @@ def rejected_wrap_time(text: Column) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """A whole decimal number, surrounding spaces ignored, as a long; NULL otherwise."""
+    """A whole decimal number, surrounding spaces ignored, as a long; NULL otherwise and beyond a long's range."""
     t = F.trim(text)
     return F.when(t.rlike(WHOLE_NUMBER_PATTERN), t.try_cast("long"))
 
 
 def rejected_whole_number(text: Column) -> Column:
     """Text that is present but not a whole number (empty text included)."""
-    return text.isNotNull() & whole_number(text).isNull()
+    return text.isNotNull() & ~F.trim(text).rlike(WHOLE_NUMBER_PATTERN)
 
 
 def parse_date(text: Column) -> Column:

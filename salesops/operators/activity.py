@@ -46,7 +46,7 @@ def lead_attributes(leads: DataFrame, columns=None) -> DataFrame:
 def with_lead(tasks: DataFrame, leads: DataFrame, columns=None, spread_by: str = "task_id") -> DataFrame:
     """Each task with its lead's attributes (`lead_*`) and `lead_id`, null when no lead has its
     who_id. Tasks without a who_id are spread over the join by `spread_by`."""
-    return left_lookup(tasks, lead_attributes(leads, columns), "who_id", "lead_id", small=False,
+    return left_lookup(tasks, lead_attributes(leads, columns), "who_id", "lead_id",
                        keep_key=True, spread_by=spread_by)
 
 

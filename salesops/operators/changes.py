@@ -7,8 +7,9 @@ that does not parse for the column's type voids its change, so the next one in o
 null value clears the column.
 
 Winners are picked with a max over (changed_at, change_id, value) per lead and column, which
-Spark aggregates map-side, and pivoted to one row per lead over the known column list, so the
-merge is two aggregations and one join to the snapshot whatever the number of changes per lead.
+Spark aggregates map-side, before the snapshot is joined: if a column's latest valid change is
+stale, so are all earlier ones. The merge is two aggregations and two joins of at most one row
+per lead and column, whatever the number of changes.
 """
 
 from __future__ import annotations
@@ -51,14 +52,16 @@ def classify(changes: DataFrame, leads: DataFrame) -> DataFrame:
     return joined.withColumn("value", value).withColumn("status", status).drop("_lead", "_lm")
 
 
-def winning_changes(classified: DataFrame) -> DataFrame:
-    """Per lead and column: the usable change with the latest changed_at, ties to the larger
-    change_id: lead_id, field, changed_at, value."""
-    usable = classified.where(F.col("status") == F.lit("usable"))
-    best = usable.groupBy("lead_id", "field").agg(
-        F.max(F.struct("changed_at", "change_id", "value")).alias("_w"))
-    return best.select("lead_id", "field", F.col("_w.changed_at").alias("changed_at"),
-                       F.col("_w.value").alias("value"))
+def winning_changes(changes: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per lead and column: the valid change with the latest changed_at, ties to the larger
+    change_id, if it is later than the snapshot: lead_id, field, changed_at, value."""
+    value = parsed_value(F.col("field"), F.col("new_value"))
+    valid = (changes.where(F.col("field").isin(list(EDITABLE))).withColumn("value", value)
+             .where(F.col("new_value").isNull() | F.col("value").isNotNull()))
+    best = valid.groupBy("lead_id", "field").agg(F.max(F.struct("changed_at", "change_id", "value")).alias("_w"))
+    snapshot = leads.select(F.col("id").alias("lead_id"), F.col("last_modified_date").alias("_lm"))
+    return (best.join(snapshot, "lead_id").where(F.col("_w.changed_at") > F.col("_lm"))
+                .select("lead_id", "field", F.col("_w.changed_at").alias("changed_at"), F.col("_w.value").alias("value")))
 
 
 def merge_winners(leads: DataFrame, winners: DataFrame) -> DataFrame:
@@ -66,33 +69,39 @@ def merge_winners(leads: DataFrame, winners: DataFrame) -> DataFrame:
 
     `winners` holds at most one row per lead and field (see `winning_changes`).
     """
-    fields = list(EDITABLE)
-    change = F.struct(F.lit(True).alias("set"), F.col("value").alias("v"), F.col("changed_at").alias("at"))
-    per_lead = winners.groupBy("lead_id").pivot("field", fields).agg(F.first(change))
-    joined = leads.join(per_lead, leads["id"] == per_lead["lead_id"], "left")
+    per_lead = winners.groupBy("lead_id").pivot("field", list(EDITABLE)).agg(F.first(F.struct("changed_at", "value")))
+    return merge_per_lead(leads, per_lead, "left")
+
+
+def merge_per_lead(leads: DataFrame, per_lead: DataFrame, how: str) -> DataFrame:
+    """`leads` with the changes of `per_lead`: lead_id, and for each editable column a struct with
+    changed_at and value, or null where the column keeps its value. `how` is the kind of join."""
+    joined = leads.join(per_lead, leads["id"] == per_lead["lead_id"], how)
     out = []
     for f in LEADS.fields:
-        name, kind = f.name, f.dataType
+        name = f.name
         if name in EDITABLE:
             won = per_lead[name]
-            out.append(F.when(won["set"].isNotNull(), won["v"].cast(kind)).otherwise(leads[name]).alias(name))
+            out.append(F.when(won.isNotNull(), won["value"].cast(f.dataType)).otherwise(leads[name]).alias(name))
         elif name == "last_modified_date":
-            latest = [per_lead[n]["at"] for n in fields]
-            out.append(F.greatest(leads[name], *latest).alias(name))
+            out.append(F.greatest(leads[name], *[per_lead[n]["changed_at"] for n in EDITABLE]).alias(name))
         else:
             out.append(leads[name])
     return joined.select(*out)
 
 
+def loaded_by(changes: DataFrame, cutoff: dt.datetime | None) -> DataFrame:
+    """The changes that had arrived at `cutoff`; all of them without one."""
+    return changes if cutoff is None else changes.where(F.col("loaded_at") <= ts_literal(cutoff))
+
+
 def apply_changes(leads: DataFrame, changes: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
     """The current lead table: the snapshot with the change feed merged in.
 
-    With a `cutoff`, only changes loaded at or before it count. `changes` must hold one row per
-    change (replays removed).
+    With a `cutoff`, only changes loaded at or before it count. Replayed changes make no difference.
     """
-    if cutoff is not None:
-        changes = changes.where(F.col("loaded_at") <= ts_literal(cutoff))
-    return merge_winners(leads, winning_changes(classify(changes, leads)))
+    changes = loaded_by(changes, cutoff)
+    return merge_winners(leads, winning_changes(changes, leads))
 
 
 def change_audit(changes: DataFrame, leads: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from salesops.config import FunnelConfig
 from salesops.functions.dates import (add_days, days_between, monday_week, resolve_as_of,
                                       trailing_weeks_cutoff, utc_date)
-from salesops.operators.joins import semi_join_small
 
 APP = "application_date_c"
 BGC_START = "criminal_bgc_start_date_time_c"
@@ -193,7 +192,7 @@ def cohort_filter(leads: DataFrame, markets: DataFrame | list | tuple,
     kept = leads.where(F.col("holdout_group") == F.lit(arm))
     if isinstance(markets, (list, tuple)):
         return kept.where(F.col("submarket_c").isin(list(markets)))
-    return semi_join_small(kept, markets.select("submarket_c").distinct(), "submarket_c")
+    return kept.join(markets.select("submarket_c"), "submarket_c", "left_semi")
 
 
 def cohort_leads(leads: DataFrame, markets: DataFrame, config: FunnelConfig | None = None) -> DataFrame:

@@ -30,8 +30,10 @@ def clean_tasks(versions: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def conflicting_tasks(versions: DataFrame, columns: list[str]) -> DataFrame:
-    """Every version of each conflicting task with its number of copies."""
-    return versions.where(F.col("versions") > 1).select(*columns, "copies", "versions")
+    """Every row of each conflicting task, with the number of rows equal to it and of versions."""
+    rows = versions.where(F.col("versions") > 1)
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
+        *columns, "copies", "versions")
 
 
 def load_counts(versions: DataFrame) -> DataFrame:

@@ -1,11 +1,8 @@
-"""Join helpers that keep the big side of a join from being shuffled or skewed needlessly.
+"""Join helpers that keep rows without a key from meeting in one task.
 
-* Dimensions (personnel, markets) are broadcast only after their row count has been checked
-  against a bound; above it the join falls back to a shuffle join.
-* Rows whose join key is null can never match, so they bypass the join instead of all being
-  hashed to one reducer.
-* Skew on real keys is left to adaptive execution, which splits oversized partitions of the
-  probe side of a sort-merge join (`spark.sql.adaptive.skewJoin.enabled`).
+Whether a side is broadcast is left to the optimizer and to adaptive execution, which know the
+bytes of each side; adaptive execution also splits partitions with many rows of one key
+(`spark.sql.adaptive.skewJoin.enabled`).
 """
 
 from __future__ import annotations
@@ -15,72 +12,37 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True if `df` has at most `limit` rows; stops counting once it knows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`df` marked for broadcast if its row count is within `limit`, else unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
-
 
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs) -> Column:
     """AND of null-safe equalities over (left column, right column) name pairs."""
     return reduce(lambda a, b: a & b, [left[lc].eqNullSafe(right[rc]) for lc, rc in pairs])
 
 
-def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                limit: int = BROADCAST_ROW_LIMIT, small: bool | None = None,
-                keep_key: bool = False, spread_by: str | None = None) -> DataFrame:
+def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, spread_by: str,
+                keep_key: bool = False) -> DataFrame:
     """Left join `fact` to `dim` on fact_key = dim_key, keeping every fact row once.
 
     `dim` must be unique on `dim_key` and must not share column names with `fact` other than
     the key. The key column of `dim` is dropped from the result unless `keep_key`, in which case
     it is null on unmatched rows.
 
-    A dimension of checked size is broadcast. Otherwise the join is a shuffle join on the pair
-    (key is null, key or else `spread_by`): a null key becomes (true, a fact column), which no
-    dimension key (false, key) can equal, so fact rows without a key are spread over the
-    reducers by `spread_by` instead of all landing in the one partition null hashes to.
+    The join is on the pair (key is null, key or else `spread_by`): a null key becomes (true, a
+    fact column), which no dimension key (false, key) can equal, so fact rows without a key are
+    spread over the reducers by `spread_by` instead of all landing in the one partition null
+    hashes to.
     """
-    if small is None:
-        small = row_count_at_most(dim, limit)
     renamed = dim.withColumnRenamed(dim_key, "_dim_key")
-    if small:
-        joined = fact.join(F.broadcast(renamed), fact[fact_key] == renamed["_dim_key"], "left")
-    elif spread_by is None:
-        with_key = fact.where(F.col(fact_key).isNotNull())
-        without_key = fact.where(F.col(fact_key).isNull())
-        joined = with_key.join(renamed, with_key[fact_key] == renamed["_dim_key"], "left")
-        joined = joined.unionByName(without_key, allowMissingColumns=True)
-    else:
-        key = F.col(fact_key)
-        fact_pair = F.struct(key.isNull().alias("n"), F.coalesce(key, F.col(spread_by).cast("string")).alias("k"))
-        keyed = fact.withColumn("_join_pair", fact_pair)
-        dim_pair = renamed.withColumn("_join_pair", F.struct(F.lit(False).alias("n"), F.col("_dim_key").alias("k")))
-        joined = keyed.join(dim_pair, "_join_pair", "left").drop("_join_pair")
+    key = F.col(fact_key)
+    fact_pair = F.struct(key.isNull().alias("n"), F.coalesce(key, F.col(spread_by).cast("string")).alias("k"))
+    dim_pair = F.struct(F.lit(False).alias("n"), F.col("_dim_key").alias("k"))
+    joined = fact.withColumn("_join_pair", fact_pair).join(
+        renamed.withColumn("_join_pair", dim_pair), "_join_pair", "left").drop("_join_pair")
     if keep_key:
         return joined.withColumnRenamed("_dim_key", dim_key)
     return joined.drop("_dim_key")
 
 
-def inner_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                 limit: int = BROADCAST_ROW_LIMIT, small: bool | None = None) -> DataFrame:
+def inner_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Inner join of `fact` to a dimension unique on `dim_key`; the dim key is dropped."""
-    if small is None:
-        small = row_count_at_most(dim, limit)
     renamed = dim.withColumnRenamed(dim_key, "_dim_key")
-    side = F.broadcast(renamed) if small else renamed
-    return fact.join(side, fact[fact_key] == side["_dim_key"], "inner").drop("_dim_key")
-
-
-def semi_join_small(df: DataFrame, keys: DataFrame, column: str,
-                    limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Rows of `df` whose `column` value is among the rows of `keys` (a one-column frame)."""
-    side = bounded_broadcast(keys, limit)
-    return df.join(side, on=column, how="left_semi")
+    return fact.join(renamed, fact[fact_key] == renamed["_dim_key"], "inner").drop("_dim_key")

@@ -1,27 +1,25 @@
 """First-delivery propensity: which open leads are likely to make a first delivery.
 
-Every lead is described by what was known in its first `observe_days` after creation (and no
-later than the run time): its tier, source and experiment arm, whether it applied and started
-or passed its background check in that window, and the call work on it in that window. Leads
-whose outcome window of `horizon_days` has fully passed are the training set, labelled by
-whether the first delivery came within the horizon; a logistic regression fitted on them with
-Spark ML scores the leads that have not delivered yet and whose horizon is still open.
-
-Features come from one join of tasks to their leads' observation windows, one aggregation by
-lead and one join back to the leads; they are checkpointed once, so the many passes of the fit
-and the scoring pass do not rescan the tasks. The model is fitted by distributed gradient
-aggregation over the training rows; only its coefficients reach the driver.
+A lead is described by what is known of it on a given day: its age, tier, source and experiment
+arm, the milestones it has reached and the call work on it so far. The model learns from leads
+that were open `horizon_days` ago, described as of that day and labelled by whether they
+delivered since; it then scores every lead that is open now, described the same way.
+
+The tasks are reduced to one row per lead before they meet the leads, so a lead with very many
+tasks is added up map-side. The labelled rows are checkpointed once, so the many passes of the
+fit do not rescan the tasks; only the model's coefficients reach the driver.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import resolve_as_of, ts_literal, utc_date
@@ -30,85 +28,61 @@ from salesops.session import checkpoint_root
 
 @dataclass(frozen=True)
 class PropensityConfig:
-    """Windows and fitting settings of the propensity model."""
+    """Outcome window and fitting settings of the propensity model."""
 
-    observe_days: int = 14
     horizon_days: int = 45
     max_iter: int = 100
     reg_param: float = 0.01
 
 
-NUMERIC = ["tier", "tier_missing", "applied", "bgc_started", "bgc_passed", "tasks", "attempts",
-           "contacts", "talk_minutes", "days_to_first_attempt", "attempted"]
+MILESTONES = {"applied": "application_date_c", "bgc_started": "criminal_bgc_start_date_time_c",
+              "bgc_passed": "criminal_bgc_passed_date_time_c", "oriented": "orientation_date_c",
+              "activated": "activation_date_c"}
+NUMERIC = ["age_days", "tier", "tier_missing", *MILESTONES, "tasks", "attempts", "contacts", "talk_minutes",
+           "attempted", "days_since_task"]
 CATEGORICAL = ["source", "arm"]
 
 
-def _days(n: int):
-    return F.expr(f"INTERVAL {n} DAYS")
+def _days_between(start: Column, end: Column) -> Column:
+    return F.timestamp_diff("SECOND", start, end) / F.lit(86400.0)
 
 
-def lead_features(leads: DataFrame, tasks: DataFrame, as_of=None,
-                  config: PropensityConfig | None = None) -> DataFrame:
-    """One row per lead: id, submarket_c, owner_id, created_date, the features, `label` (null
-    while the horizon is open) and `open` (no delivery yet and horizon still open)."""
-    config = config or PropensityConfig()
-    now = ts_literal(resolve_as_of(as_of))
-    created = F.col("created_date")
-    seen_until = F.least(created + _days(config.observe_days), now)
-    windows = leads.select(F.col("id").alias("who_id"), created.alias("_created"), seen_until.alias("_seen"))
-    work = (tasks.where(F.col("who_id").isNotNull())
-                 .join(windows, "who_id")
-                 .where((F.col("activity_timestamp") >= F.col("_created")) &
-                        (F.col("activity_timestamp") < F.col("_seen")))
-                 .groupBy("who_id").agg(
+def open_leads(leads: DataFrame, tasks: DataFrame, on: dt.datetime) -> DataFrame:
+    """Every lead created by `on` and not delivered by that day, with its features as known then."""
+    now = ts_literal(on)
+    work = (tasks.where(F.col("who_id").isNotNull() & (F.col("activity_timestamp") <= now))
+                 .groupBy(F.col("who_id").alias("id")).agg(
                      F.count(F.lit(1)).alias("tasks"),
                      F.count(F.when(F.col("call_attempt_flag"), True)).alias("attempts"),
                      F.count(F.when(F.col("contact_flag"), True)).alias("contacts"),
-                     F.coalesce(F.sum("call_minutes"), F.lit(0.0)).alias("talk_minutes"),
-                     F.min(F.when(F.col("call_attempt_flag"), F.col("activity_timestamp"))).alias("_first_attempt"),
-                 ))
+                     F.sum("call_minutes").alias("talk_minutes"),
+                     F.max("activity_timestamp").alias("_last_task")))
     tier_digits = F.regexp_extract(F.coalesce(F.col("lead_tier_c"), F.lit("")), r"(\d+)", 1)
-    tier = F.when(tier_digits != "", tier_digits.cast("double"))
-
-    def within(c):
-        return F.coalesce((F.col(c) >= created) & (F.col(c) < seen_until), F.lit(False)).cast("double")
-
-    application = F.col("application_date_c")
-    applied_in_window = F.coalesce((application >= utc_date(created)) & (application <= utc_date(seen_until)),
-                                   F.lit(False)).cast("double")
-    delivered = utc_date("first_delivery_date_c")
-    horizon_end = created + _days(config.horizon_days)
-    closed = horizon_end <= now
-    label = F.when(closed, F.coalesce(delivered < utc_date(horizon_end), F.lit(False)).cast("double"))
-    base = leads.select(
-        "id", "submarket_c", "owner_id", "created_date",
-        F.coalesce(tier, F.lit(0.0)).alias("tier"),
-        tier.isNull().cast("double").alias("tier_missing"),
-        applied_in_window.alias("applied"),
-        within("criminal_bgc_start_date_time_c").alias("bgc_started"),
-        within("criminal_bgc_passed_date_time_c").alias("bgc_passed"),
-        F.lower(F.trim(F.coalesce(F.col("lead_source"), F.lit("unknown")))).alias("source"),
-        F.lower(F.trim(F.coalesce(F.col("holdout_group"), F.lit("unknown")))).alias("arm"),
-        label.alias("label"),
-        ((~closed) & (F.col("first_delivery_date_c").isNull() | (delivered > utc_date(now)))).alias("open"),
-    )
-    joined = base.join(work.withColumnRenamed("who_id", "id"), "id", "left")
-    first_attempt_days = (F.unix_timestamp("_first_attempt") - F.unix_timestamp("created_date")) / 86400.0
+    tier = tier_digits.try_cast("double")
+    delivered = F.col("first_delivery_date_c")
+    rows = leads.where((F.col("created_date") <= now) & (delivered.isNull() | (delivered > utc_date(now))))
+    joined = rows.join(work, "id", "left")
+    counted = [F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in ("tasks", "attempts", "contacts", "talk_minutes")]
+    age = _days_between(F.col("created_date"), now)
     return joined.select(
-        *base.columns[:4],
-        *[F.col(c) for c in ["tier", "tier_missing", "applied", "bgc_started", "bgc_passed"]],
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in ["tasks", "attempts", "contacts", "talk_minutes"]],
-        F.coalesce(first_attempt_days, F.lit(float(config.observe_days))).alias("days_to_first_attempt"),
-        F.col("_first_attempt").isNotNull().cast("double").alias("attempted"),
-        "source", "arm", "label", "open",
-    )
+        "id", "submarket_c", "owner_id", "created_date", "first_delivery_date_c", age.alias("age_days"),
+        F.coalesce(tier, F.lit(0.0)).alias("tier"), tier.isNull().cast("double").alias("tier_missing"),
+        *[F.coalesce(F.col(c) <= now, F.lit(False)).cast("double").alias(n) for n, c in MILESTONES.items()],
+        *counted, (F.coalesce(F.col("attempts"), F.lit(0)) > 0).cast("double").alias("attempted"),
+        F.coalesce(_days_between(F.col("_last_task"), now), age).alias("days_since_task"),
+        F.lower(F.trim(F.coalesce(F.col("lead_source"), F.lit("unknown")))).alias("source"),
+        F.lower(F.trim(F.coalesce(F.col("holdout_group"), F.lit("unknown")))).alias("arm"))
 
 
-def _materialized(features: DataFrame) -> DataFrame:
-    """`features` written once to the shared checkpoint folder: fitting makes many passes over
-    them and scoring one more, and none of them should rescan and reshuffle the task table."""
-    checkpoint_root(features.sparkSession)
-    return features.checkpoint(eager=True)
+def past_outcomes(leads: DataFrame, tasks: DataFrame, as_of: dt.datetime, config: PropensityConfig) -> DataFrame:
+    """Leads that were open `horizon_days` before `as_of`, with `label` 1 if they have delivered since.
+
+    Written once to the shared checkpoint folder, for the fit's many passes.
+    """
+    rows = open_leads(leads, tasks, as_of - dt.timedelta(days=config.horizon_days))
+    label = F.coalesce(F.col("first_delivery_date_c") <= utc_date(ts_literal(as_of)), F.lit(False))
+    checkpoint_root(leads.sparkSession)
+    return rows.withColumn("label", label.cast("double")).checkpoint(eager=True)
 
 
 def propensity_pipeline(config: PropensityConfig | None = None) -> Pipeline:
@@ -123,39 +97,42 @@ def propensity_pipeline(config: PropensityConfig | None = None) -> Pipeline:
     return Pipeline(stages=[*indexers, onehot, assemble, model])
 
 
-def fit_propensity(features: DataFrame, config: PropensityConfig | None = None) -> PipelineModel:
-    """The model fitted on the leads whose outcome is known."""
-    return propensity_pipeline(config).fit(features.where(F.col("label").isNotNull()))
-
-
-def score(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """`features` with `fd_probability`, the model's chance of a first delivery."""
-    scored = model.transform(features)
-    return scored.withColumn("fd_probability", vector_to_array("probability")[1])
+def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """`rows` with `fd_probability`, the model's chance of a first delivery within the horizon."""
+    return model.transform(rows).withColumn("fd_probability", vector_to_array("probability")[1])
 
 
 def open_lead_scores(leads: DataFrame, tasks: DataFrame, as_of=None,
                      config: PropensityConfig | None = None) -> DataFrame:
-    """Open leads with their first-delivery probability (not sorted; rank downstream)."""
-    features = _materialized(lead_features(leads, tasks, as_of, config))
-    model = fit_propensity(features, config)
-    scored = score(model, features.where(F.col("open")))
-    return scored.select("id", "submarket_c", "owner_id", "created_date",
-                         F.col("tasks").cast("long").alias("tasks"),
-                         F.col("contacts").cast("long").alias("contacts"), "fd_probability")
+    """Every lead open at `as_of` with its first-delivery probability (not sorted; rank downstream)."""
+    config, now = config or PropensityConfig(), resolve_as_of(as_of)
+    model = propensity_pipeline(config).fit(past_outcomes(leads, tasks, now, config))
+    return score(model, open_leads(leads, tasks, now)).select(
+        "id", "submarket_c", "owner_id", "created_date", F.col("tasks").cast("long").alias("tasks"),
+        F.col("contacts").cast("long").alias("contacts"), "fd_probability")
+
+
+def market_calibration(leads: DataFrame, tasks: DataFrame, as_of=None, config: PropensityConfig | None = None) -> DataFrame:
+    """Per market: deliveries predicted for the leads open `horizon_days` before `as_of`, and those that came.
+
+    The model is the one of that earlier day: it learns from outcomes known by its end.
+    """
+    config, today = config or PropensityConfig(), resolve_as_of(as_of).date()
+    then = dt.datetime.combine(today - dt.timedelta(days=config.horizon_days), dt.time.max)
+    model = propensity_pipeline(config).fit(past_outcomes(leads, tasks, then, config))
+    came = F.coalesce(F.col("first_delivery_date_c") <= F.lit(today), F.lit(False))
+    return score(model, open_leads(leads, tasks, then)).groupBy("submarket_c").agg(
+        F.count(F.lit(1)).alias("leads"), F.sum("fd_probability").alias("predicted"), F.count_if(came).alias("delivered"))
 
 
 def holdout_auc(leads: DataFrame, tasks: DataFrame, as_of=None, config: PropensityConfig | None = None,
                 holdout_share: float = 0.2, seed: int = 7) -> float:
-    """Area under the ROC curve on a held-out share of the labelled leads."""
+    """Area under the ROC curve on a held-out share of the leads whose outcome is known."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    labelled = _materialized(lead_features(leads, tasks, as_of, config).where(F.col("label").isNotNull()))
-    held = (F.abs(F.xxhash64("id", F.lit(seed))) % 1000) < int(holdout_share * 1000)
-    model = fit_propensity(labelled.where(~held), config)
+    config = config or PropensityConfig()
+    labelled = past_outcomes(leads, tasks, resolve_as_of(as_of), config)
+    held = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1000)) < int(holdout_share * 1000)
+    model = propensity_pipeline(config).fit(labelled.where(~held))
     scored = model.transform(labelled.where(held))
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-
-
-__all__ = ["PropensityConfig", "lead_features", "propensity_pipeline", "fit_propensity", "score",
-           "open_lead_scores", "holdout_auc"]

@@ -10,7 +10,6 @@ from salesops.functions.dates import resolve_as_of, ts_literal, utc_date
 from salesops.functions.flags import count_where
 from salesops.functions.parsing import rejected_whole_number, rejected_wrap_time
 from salesops.operators import funnel as fun
-from salesops.operators.joins import BROADCAST_ROW_LIMIT, row_count_at_most
 
 
 def late_arrivals(tasks: DataFrame, allowance_hours: int = 48) -> DataFrame:
@@ -29,16 +28,13 @@ def replayed_tasks(raw_tasks: DataFrame) -> DataFrame:
     """Task ids occurring in more than one row, with their number of rows and whether the rows
     are identical in every column (nulls equal).
 
-    Only the repeated ids are compared column by column: a first pass counts rows per id on
-    the id column alone, and the full rows of repeated ids are then semi-joined and compared.
+    Equal rows are counted before the shuffle, so a task sent many times is a few rows by then;
+    the table is read once.
     """
-    repeated = (raw_tasks.groupBy("task_id").agg(F.count(F.lit(1)).alias("copies"))
-                         .where(F.col("copies") > 1))
-    others = [c for c in raw_tasks.columns if c != "task_id"]
-    rows = raw_tasks.join(repeated.select("task_id"), "task_id", "left_semi")
-    variants = rows.groupBy("task_id").agg(F.count_distinct(F.struct(*others)).alias("_variants"))
-    return (repeated.join(variants, "task_id")
-                    .select("task_id", "copies", (F.col("_variants") == 1).alias("identical")))
+    versions = raw_tasks.groupBy(*raw_tasks.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (versions.groupBy("task_id").agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("_versions"))
+                    .where(F.col("copies") > 1)
+                    .select("task_id", "copies", (F.col("_versions") == 1).alias("identical")))
 
 
 QUALITY_RULES = ["null_owner", "unknown_owner", "null_who", "unknown_lead", "null_timestamp",
@@ -66,7 +62,6 @@ def task_quality_counts(tasks: DataFrame, leads: DataFrame, personnel: DataFrame
     per_owner = (tasks.where(F.col("owner_id").isNotNull())
                       .groupBy("owner_id").agg(F.count(F.lit(1)).alias("_n")))
     users = personnel.select(F.col("user_id").alias("owner_id"))
-    users = F.broadcast(users) if row_count_at_most(users, BROADCAST_ROW_LIMIT) else users
     unknown_owner = (per_owner.join(users, "owner_id", "left_anti")
                               .agg(F.sum("_n").alias("unknown_owner")))
     per_lead = (tasks.where(F.col("who_id").isNotNull())
@@ -82,7 +77,7 @@ def task_quality_counts(tasks: DataFrame, leads: DataFrame, personnel: DataFrame
 
 def name_collisions(personnel: DataFrame) -> DataFrame:
     """Rep display names held by several users once case and outer white space are ignored."""
-    key = F.lower(F.regexp_replace(F.col("sales_rep"), r"^\s+|\s+$", ""))
+    key = F.lower(F.regexp_replace(F.col("sales_rep"), r"(?U)^\s+|\s+$", ""))
     per = personnel.groupBy(key.alias("name_key")).agg(
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("sales_rep").alias("exact_variants"))

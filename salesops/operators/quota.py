@@ -10,6 +10,9 @@ from salesops.functions.dates import date_literal, ts_literal
 from salesops.operators.activity import task_month
 from salesops.operators.ordered import number_within
 
+# What the numbering reads of a task.
+QUOTA_COLUMNS = ["owner_id", "activity_timestamp", "contact_flag"]
+
 
 def eligible_contacts(tasks: DataFrame, config: ActivityConfig | None = None) -> DataFrame:
     """Tasks that count toward a quota: a successful contact at or after the rollout."""
@@ -76,3 +79,26 @@ def monthly_quota_summary(tasks: DataFrame, config: ActivityConfig | None = None
                   .withColumn("attained", F.col("contacts") >= F.col("quota"))
                   .select("owner_id", "task_month", "contacts", "quota", "under_quota", "passed",
                           "attained"))
+
+
+def quota_restatement(tasks: DataFrame, config: ActivityConfig | None = None) -> DataFrame:
+    """Months, closed when the next one begins, to which contacts were added that arrived later.
+
+    Per rep and month: contacts known at close and now, whether each number attains the quota,
+    and how many of those known at close moved from inside to beyond it.
+    """
+    eligible = eligible_contacts(tasks, config).withColumn("task_month", task_month())
+    close = F.add_months("task_month", 1).cast("timestamp_ntz")
+    known = F.coalesce(F.col("loaded_at") < close, F.lit(False))
+    group, order = ["owner_id", "task_month"], ["activity_timestamp", "task_id"]
+    rows = eligible.select("task_id", *group, "activity_timestamp", known.alias("known"))
+    late = rows.groupBy(*group).agg(F.count_if("known").alias("contacts_at_close"), F.count(F.lit(1)).alias("contacts_now"))
+    now = number_within(rows, group, order, "now")
+    then = number_within(rows.where("known"), group, order, "then").select(F.col("task_id").alias("_id"), "then")
+    quota = quota_for_month(F.col("task_month"), config)
+    moved = (now.join(then, F.col("task_id") == F.col("_id")).where((F.col("then") < quota) & (F.col("now") >= quota))
+             .groupBy(F.col("owner_id").alias("_owner"), F.col("task_month").alias("_month")).agg(F.count(F.lit(1)).alias("moved")))
+    joined = late.where("contacts_now > contacts_at_close").join(
+        moved, F.col("owner_id").eqNullSafe(F.col("_owner")) & (F.col("task_month") == F.col("_month")), "left")
+    return joined.select(*group, "contacts_at_close", "contacts_now", (F.col("contacts_at_close") >= quota).alias("attained_at_close"),
+                         (F.col("contacts_now") >= quota).alias("attained_now"), F.coalesce("moved", F.lit(0)).alias("relabelled"))

@@ -10,8 +10,9 @@ from salesops.functions.dates import resolve_as_of
 from salesops.operators import activity as act
 from salesops.operators import contacts as con
 from salesops.operators import funnel as fun
-from salesops.operators.joins import BROADCAST_ROW_LIMIT, inner_lookup, row_count_at_most
-from salesops.operators.quota import quota_attainment, quota_sequence
+from salesops.operators.joins import inner_lookup
+from salesops.operators.quota import QUOTA_COLUMNS, quota_attainment, quota_sequence
+from salesops.sources import distinct_tasks
 
 REP_KEYS = ["manager", "sales_rep", "task_age", "task_experiment_tag_c", "task_lead_cohort_c",
             "call_disposition", "dispo_contact", "Quota_Leads", "pool_rolled_out", "pooled_task",
@@ -33,21 +34,19 @@ def rep_activity_rows(tasks: DataFrame, leads: DataFrame, personnel: DataFrame,
     """Reported tasks with their eleven keys and the columns the measures read.
 
     Quota numbers and owner totals are taken over all tasks, before the report keeps only tasks
-    of reps with a manager and with a disposition.
+    of reps with a manager and with a disposition. Each of the three removes replayed tasks from
+    the columns that it reads itself.
     """
     config = config or ActivityConfig()
     as_of = resolve_as_of(as_of)
-    base = tasks.select(*TASK_COLUMNS)
-    labelled = quota_attainment(base, quota_sequence(base, config), config)
+    numbered = quota_sequence(distinct_tasks(tasks, QUOTA_COLUMNS), config)
+    labelled = quota_attainment(distinct_tasks(tasks, TASK_COLUMNS), numbered, config)
     reps = personnel.where(F.col("manager").isNotNull()).select("user_id", "manager", "sales_rep")
-    reps_small = row_count_at_most(reps, BROADCAST_ROW_LIMIT)
-    # Owner totals matter only for reps with a manager, so they are attached to the rep
-    # dimension: the result has at most one row per rep and keeps its checked size bound.
-    totals = act.owner_workload(base)
-    reps = inner_lookup(totals, reps, "owner_id", "user_id", small=reps_small)
+    # Owner totals matter only for reps with a manager, so they are attached to the reps.
+    totals = act.owner_workload(distinct_tasks(tasks, ["owner_id"]))
+    reps = inner_lookup(totals, reps, "owner_id", "user_id")
     rows = inner_lookup(labelled.where(F.col("call_disposition").isNotNull()),
-                        reps.withColumnRenamed("owner_id", "_rep"), "owner_id", "_rep",
-                        small=reps_small)
+                        reps.withColumnRenamed("owner_id", "_rep"), "owner_id", "_rep")
     rows = act.with_lead(rows, leads)
     return rows.withColumns({
         "task_age": act.recency_bucket_col(as_of, config),
@@ -64,7 +63,7 @@ def rep_activity_report(tasks: DataFrame, leads: DataFrame, personnel: DataFrame
                         config: ActivityConfig | None = None) -> DataFrame:
     """Per manager, rep and task profile: volume, recency, outcome, quota and pooled work.
 
-    `tasks` must hold one row per task (see `salesops.sources.distinct_tasks`).
+    Rows of `tasks` with the same task_id must be exact copies.
     """
     config = config or ActivityConfig()
     rows = rep_activity_rows(tasks, leads, personnel, as_of, config)
@@ -120,10 +119,7 @@ def launch_funnel_report(leads: DataFrame, tasks: DataFrame, markets: DataFrame,
     kept = fun.trailing_weeks(fun.cohort_leads(leads, markets, config), as_of, config.weeks)
     profile = funnel_profile(kept)
     task_rows = tasks.select("who_id", "activity_date", "contact_flag")
-    if row_count_at_most(kept, BROADCAST_ROW_LIMIT):
-        # A cohort of checked size filters the tasks before they are shuffled.
-        ids = F.broadcast(kept.select(F.col("id").alias("who_id")))
-        task_rows = task_rows.join(ids, "who_id", "left_semi")
+    task_rows = task_rows.join(kept.select(F.col("id").alias("who_id")), "who_id", "left_semi")
     rows = con.leads_with_days(profile, con.contact_days(task_rows))
     m = con.lead_contact_measures()
     measures = [m[n].alias(n) for n in [*con.LAST_IN, "lead_count", *con.DURING, *con.BEFORE]]

@@ -19,8 +19,8 @@ from salesops.operators.joins import inner_lookup
 
 # Rank error allowed for the approximate percentiles is 1 / PERCENTILE_ACCURACY of the rows.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the approximate distinct counts.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the registers of a distinct-count sketch.
+DISTINCT_LG_K = 14
 
 
 def _is_true(name: str):
@@ -120,11 +120,15 @@ def call_sessions(tasks: DataFrame, gap_minutes: int = 30, slices: int | None =
                            F.count(F.lit(1)).alias("tasks")))
 
 
-def distinct_leads_touched(tasks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per owner and month: approximate number of distinct leads worked (HyperLogLog++)."""
+def distinct_leads_touched(tasks: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Per owner and month: approximate number of distinct leads worked.
+
+    A sketch counts exactly until it holds more leads than it has room for, so small groups
+    have no error and large ones well under 5%.
+    """
     return (tasks.where(F.col("activity_timestamp").isNotNull())
                  .groupBy("owner_id", month_start("activity_timestamp").alias("month"))
-                 .agg(F.approx_count_distinct("who_id", rsd).alias("approx_leads")))
+                 .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("who_id", lg_k)), F.lit(0)).alias("approx_leads")))
 
 
 def talk_time_quantiles(tasks: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

@@ -11,7 +11,6 @@ from salesops.operators import quota
 from salesops.operators import reports
 from salesops.plans import common
 
-QUOTA_COLUMNS = ["owner_id", "activity_timestamp", "contact_flag"]
 
 
 def _tasks_with_lead(spark, data_dir, columns=None, task_columns=None) -> DataFrame:
@@ -99,17 +98,22 @@ def pooled_task_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quota_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quota.quota_sequence(common.tasks(spark, data_dir, QUOTA_COLUMNS))
+    return quota.quota_sequence(common.tasks(spark, data_dir, quota.QUOTA_COLUMNS))
 
 
 def quota_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
-    tasks = common.tasks(spark, data_dir, QUOTA_COLUMNS)
+    tasks = common.tasks(spark, data_dir, quota.QUOTA_COLUMNS)
     labelled = quota.quota_attainment(tasks, quota.quota_sequence(tasks))
     return labelled.select("task_id", "Quota_Leads")
 
 
 def rep_monthly_quota_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quota.monthly_quota_summary(common.tasks(spark, data_dir, QUOTA_COLUMNS))
+    return quota.monthly_quota_summary(common.tasks(spark, data_dir, quota.QUOTA_COLUMNS))
+
+
+def quota_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed months in which late contacts changed a rep's position against the quota."""
+    return quota.quota_restatement(common.tasks(spark, data_dir, [*quota.QUOTA_COLUMNS, "loaded_at"]))
 
 
 def rep_activity_report(spark: SparkSession, data_dir: str, as_of=None,
@@ -117,7 +121,7 @@ def rep_activity_report(spark: SparkSession, data_dir: str, as_of=None,
     """The rep activity report; stops first if lead or personnel keys are not unique."""
     leads = common.leads(spark, data_dir, checked=True)
     personnel = common.personnel(spark, data_dir, checked=True)
-    return reports.rep_activity_report(common.tasks(spark, data_dir, reports.TASK_COLUMNS), leads, personnel, as_of, config)
+    return reports.rep_activity_report(common.raw_tasks(spark, data_dir), leads, personnel, as_of, config)
 
 
 def rejected_report_values(spark: SparkSession, data_dir: str) -> DataFrame:

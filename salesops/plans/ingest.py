@@ -38,7 +38,7 @@ def tasks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of the tasks withheld from the clean table."""
+    """Every row of the tasks withheld from the clean table."""
     versions = ingest.task_versions(common.raw_tasks(spark, data_dir))
     return ingest.conflicting_tasks(versions, TASK_COLUMNS)
 
@@ -75,11 +75,11 @@ def enrich_tasks(tasks: DataFrame, leads: DataFrame, personnel: DataFrame) -> Da
     that holds a large share of the tasks.
     """
     reps = personnel.select("user_id", "sales_rep", "manager")
-    with_rep = left_lookup(tasks, reps, "owner_id", "user_id")
+    with_rep = left_lookup(tasks, reps, "owner_id", "user_id", spread_by="task_id")
     lead_cols = leads.select(
         F.col("id").alias("lead_id"), F.col("experiment_tag_c").alias("lead_experiment_tag_c"),
         "submarket_c", "holdout_group", "orientation_date_c", "first_delivery_date_c")
-    enriched = left_lookup(with_rep, lead_cols, "who_id", "lead_id", small=False, spread_by="task_id")
+    enriched = left_lookup(with_rep, lead_cols, "who_id", "lead_id", spread_by="task_id")
     return enriched.select(*ENRICHED_COLUMNS)
 
 

@@ -10,4 +10,4 @@ SELECT id, 'delivery_before_activation' AS rule FROM leads WHERE first_delivery_
 UNION ALL
 SELECT id, 'milestone_gap' AS rule FROM leads WHERE (application_date_c IS NULL AND (criminal_bgc_start_date_time_c IS NOT NULL OR criminal_bgc_passed_date_time_c IS NOT NULL OR orientation_date_c IS NOT NULL OR activation_date_c IS NOT NULL OR first_delivery_date_c IS NOT NULL)) OR (criminal_bgc_start_date_time_c IS NULL AND (criminal_bgc_passed_date_time_c IS NOT NULL OR orientation_date_c IS NOT NULL OR activation_date_c IS NOT NULL OR first_delivery_date_c IS NOT NULL)) OR (criminal_bgc_passed_date_time_c IS NULL AND (orientation_date_c IS NOT NULL OR activation_date_c IS NOT NULL OR first_delivery_date_c IS NOT NULL)) OR (orientation_date_c IS NULL AND (activation_date_c IS NOT NULL OR first_delivery_date_c IS NOT NULL)) OR (activation_date_c IS NULL AND (first_delivery_date_c IS NOT NULL))
 UNION ALL
-SELECT id, 'tier_not_integer' AS rule FROM leads WHERE lead_tier_c IS NOT NULL AND NOT regexp_full_match(trim(lead_tier_c), '[+-]?[0-9]{1,18}')
+SELECT id, 'tier_not_integer' AS rule FROM leads WHERE lead_tier_c IS NOT NULL AND NOT regexp_full_match(trim(lead_tier_c), '[+-]?[0-9]+')

@@ -91,7 +91,7 @@ def predicate_between(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tasks(spark, data_dir, ["who_id", "activity_date"])
     lead = common.leads(spark, data_dir).select(F.col("id").alias("lead_id"), "application_date_c",
                                                 "orientation_date_c")
-    joined = left_lookup(t, lead, "who_id", "lead_id", small=False, spread_by="task_id")
+    joined = left_lookup(t, lead, "who_id", "lead_id", spread_by="task_id")
     return joined.select("task_id", F.col("activity_date").between(
         F.col("application_date_c"), F.col("orientation_date_c")).alias("between_application_and_orientation"))
 
@@ -122,16 +122,16 @@ def _reps(spark, data_dir):
 def join_left_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task with its rep's name and its lead's market; unmatched and NULL keys survive."""
     t = _tasks(spark, data_dir, ["owner_id", "who_id"])
-    with_rep = left_lookup(t, _reps(spark, data_dir).drop("manager"), "owner_id", "user_id")
+    with_rep = left_lookup(t, _reps(spark, data_dir).drop("manager"), "owner_id", "user_id", spread_by="task_id")
     lead = common.leads(spark, data_dir).select(F.col("id").alias("lead_id"), "submarket_c")
-    return left_lookup(with_rep, lead, "who_id", "lead_id", small=False, spread_by="task_id").select(
+    return left_lookup(with_rep, lead, "who_id", "lead_id", spread_by="task_id").select(
         "task_id", "sales_rep", "submarket_c")
 
 
 def join_left_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks of reps that have a manager: the not-null test on the right drops unmatched tasks."""
     t = _tasks(spark, data_dir, ["owner_id"])
-    joined = left_lookup(t, _reps(spark, data_dir), "owner_id", "user_id")
+    joined = left_lookup(t, _reps(spark, data_dir), "owner_id", "user_id", spread_by="task_id")
     return joined.where(F.col("manager").isNotNull()).select("task_id", "owner_id", "manager")
 
 
@@ -163,15 +163,17 @@ def join_left_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per lead and task; a lead without tasks keeps one row with a NULL task."""
     leads = common.leads(spark, data_dir).select("id")
     t = _tasks(spark, data_dir, ["who_id"])
-    return leads.join(t, leads["id"] == t["who_id"], "left").select("id", "task_id")
+    # With the tasks on the left, adaptive execution can split a lead that has very many.
+    worked = t.join(leads, t["who_id"] == leads["id"]).select("id", "task_id")
+    idle = leads.join(t, leads["id"] == t["who_id"], "left_anti").select("id", F.lit(None).cast("string").alias("task_id"))
+    return worked.union(idle)
 
 
 def join_left_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads joined back to a per-lead contact count derived from leads and tasks."""
     leads = common.leads(spark, data_dir).select("id", "submarket_c")
     t = _tasks(spark, data_dir, ["who_id", "contact_flag"])
-    fanout = leads.join(t, leads["id"] == t["who_id"], "left")
-    per_lead = fanout.groupBy(leads["id"]).agg(flags.count_or_null(F.col("contact_flag")).alias("contacts"))
+    per_lead = t.groupBy(F.col("who_id").alias("id")).agg(flags.count_or_null(F.col("contact_flag")).alias("contacts"))
     return leads.join(per_lead, "id", "left").select("id", "submarket_c", "contacts")
 
 

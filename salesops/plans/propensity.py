@@ -17,6 +17,11 @@ def lead_fd_propensity(spark: SparkSession, data_dir: str, as_of=None,
                                        common.tasks(spark, data_dir, TASK_COLUMNS), as_of, config)
 
 
+def lead_fd_propensity_by_market(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per market: first deliveries predicted for leads open 45 days ago against those that came."""
+    return propensity.market_calibration(common.leads(spark, data_dir), common.tasks(spark, data_dir, TASK_COLUMNS), as_of)
+
+
 def lead_fd_propensity_auc(spark: SparkSession, data_dir: str, as_of=None) -> float:
     """Held-out area under the ROC curve of the propensity model on these tables."""
     return propensity.holdout_auc(common.leads(spark, data_dir),

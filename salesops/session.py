@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,13 +39,16 @@ def build_session(app_name: str = "salesops", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    On a cluster this is set to storage every executor can reach. Only when it is unset, as in
-    a local run, a fresh folder under the system temporary directory is made and registered.
+    On a cluster this is set to storage every executor can reach, and a missing setting is an
+    error. A local run without it uses a fresh folder under the system temporary directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"spark.checkpoint.dir must name a shared folder when running on {master}")
         root = tempfile.mkdtemp(prefix="salesops-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

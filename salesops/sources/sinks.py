@@ -21,11 +21,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] |
 
     With the default mode a rerun replaces the table. Only partitions present in `df` are
     rewritten when the session sets `spark.sql.sources.partitionOverwriteMode` to dynamic;
-    otherwise the whole table is replaced. No repartition is added: each task writes its own
-    rows, one file per partition value it holds, so a month holding a large share of the rows
-    is still written by many tasks in parallel.
+    otherwise the whole table is replaced. Rows are rebalanced by partition value first: small
+    values go to few files, and a value holding a large share of the rows is still written by
+    many tasks in parallel.
     """
-    writer = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.parquet(path)
+    columns = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    if columns:
+        df = df.hint("rebalance", *columns)
+    df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*columns).parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesops.operators.changes import EDITABLE, classify, merge_winners
+from salesops.operators.changes import EDITABLE, classify, merge_per_lead
 from salesops.plans import common
 from salesops.session import join_path, job_folder
 from salesops.sources.schemas import LEADS
@@ -29,7 +29,6 @@ from salesops.streaming.common import (compact_log, read_current, run_to_end, st
                                        use_rocksdb_state, write_batch)
 from salesops.streaming.tasks import table_source
 
-LEAD_COLUMNS = LEADS.fieldNames()
 REJECTED = ("void", "unknown_lead")
 
 
@@ -43,23 +42,13 @@ def lead_winners(classified: DataFrame) -> DataFrame:
         *[F.max(F.when(F.col("field") == F.lit(f), change)).alias(f) for f in EDITABLE])
 
 
-def _as_rows(winners: DataFrame) -> DataFrame:
-    """The per-lead winner columns as (lead_id, field, changed_at, value) rows."""
-    cells = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("w")) for f in EDITABLE])
-    rows = winners.select("lead_id", F.explode(cells).alias("c")).where(F.col("c.w").isNotNull())
-    return rows.select("lead_id", F.col("c.field").alias("field"), F.col("c.w.changed_at").alias("changed_at"),
-                       F.col("c.w.value").alias("value"))
-
-
 def upsert_batch(snapshot: DataFrame, log: str, winners: DataFrame, batch_id: int) -> None:
     """Rebuild the leads touched by one micro-batch from their snapshot rows and every winning
     change so far (the state hands over all of a touched lead's fields), and log them. The
     lead log is never read back here, so a batch costs the same however long the stream ran;
-    a replay of the batch writes the same rows."""
-    rows = _as_rows(winners)
-    touched = winners.select(F.col("lead_id").alias("id"))
-    current = snapshot.join(touched, "id", "left_semi").select(*LEAD_COLUMNS)
-    write_batch(merge_winners(current, rows), log, batch_id)
+    a replay of the batch writes the same rows. The batch is used once, since using it again
+    would compute it, and the state updates behind it, again."""
+    write_batch(merge_per_lead(snapshot, winners, "inner"), log, batch_id)
 
 
 def start_lead_change_merge(spark: SparkSession, snapshot: DataFrame, folder: str, log: str,
@@ -74,7 +63,7 @@ def start_lead_change_merge(spark: SparkSession, snapshot: DataFrame, folder: st
     merge = (lead_winners(classified).writeStream.queryName("lead_change_merge").outputMode("update")
              .option("checkpointLocation", join_path(checkpoint, "merge"))
              .foreachBatch(lambda batch, batch_id: upsert_batch(snapshot, log, batch, batch_id)))
-    side = (classified.where(F.col("status").isin(*REJECTED)).writeStream.queryName("rejected_changes")
+    side = (classified.where(F.col("status").isin(*REJECTED)).dropDuplicates(["change_id"]).writeStream.queryName("rejected_changes")
             .format("parquet").option("path", rejected)
             .option("checkpointLocation", join_path(checkpoint, "rejected")))
     if once:

@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from salesops.functions.dates import hour_start, ts_literal, utc_date
+from salesops.functions.dates import hour_start, monday_week, ts_literal, utc_date
 from salesops.session import join_path, job_folder
 from salesops.streaming.common import (BATCH, read_current, read_log, run_to_end, stream_table,
                                        use_rocksdb_state, write_batch)
@@ -35,6 +36,12 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("attempts", T.LongType()), T.StructField("talk_minutes", T.DoubleType()),
 ])
 
+WEEKLY_KEYS = ["owner_id", "activity_week"]
+WEEKLY_SCHEMA = T.StructType([
+    T.StructField("owner_id", T.StringType()), T.StructField("activity_week", T.DateType()),
+    T.StructField("tasks", T.LongType()), T.StructField("contacts", T.LongType()),
+])
+
 HOURLY_KEYS = ["owner_id", "window_start"]
 HOURLY_SCHEMA = T.StructType([
     T.StructField("owner_id", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
@@ -104,8 +111,12 @@ def upsert_hours(spark: SparkSession, batch: DataFrame, batch_id: int, result: s
     the hour's end plus the allowance, so an hour is complete once the clock passes that point.
     A replayed batch reads only earlier batches and rewrites the same rows.
     """
-    write_batch(batch.select(*HOURLY_SCHEMA.fieldNames()), result, batch_id)
-    seen = batch.agg(F.max("seen_through")).first()[0]
+    batch.persist(StorageLevel.DISK_ONLY)  # used twice; computing it again would update the state again
+    try:
+        write_batch(batch.select(*HOURLY_SCHEMA.fieldNames()), result, batch_id)
+        seen = batch.agg(F.max("seen_through")).first()[0]
+    finally:
+        batch.unpersist()
     write_batch(spark.createDataFrame([(seen,)], CLOCK_SCHEMA), join_path(result, CLOCK), batch_id)
     clock = (read_log(spark, join_path(result, CLOCK), CLOCK_SCHEMA).where(F.col(BATCH) <= batch_id)
              .agg(F.max("loaded_through")).first()[0])
@@ -133,6 +144,22 @@ def _upsert_query(agg: DataFrame, result: str, checkpoint: str, name: str, once:
     return writer.start()
 
 
+def weekly_activity(tasks: DataFrame) -> DataFrame:
+    """Per rep and Monday week: tasks and contacts, each task counted once however late it arrives."""
+    dated = (tasks.where(F.col("activity_timestamp").isNotNull())
+                  .select("task_id", "owner_id", "activity_timestamp", "contact_flag").dropDuplicates(["task_id"]))
+    return dated.groupBy("owner_id", monday_week(utc_date("activity_timestamp")).alias("activity_week")).agg(
+        F.count(F.lit(1)).alias("tasks"), F.count(F.when(F.col("contact_flag"), True)).alias("contacts"))
+
+
+def start_weekly_activity(spark: SparkSession, folder: str, result: str, checkpoint: str, glob: str | None = None,
+                          max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
+    """Start the weekly counts over task files arriving in `folder`, as `start_daily_activity` does the daily ones."""
+    use_rocksdb_state(spark)
+    tasks = stream_table(spark, folder, "tasks", glob, max_files_per_trigger)
+    return _upsert_query(weekly_activity(tasks), result, checkpoint, "rep_weekly_activity", once)
+
+
 def start_daily_activity(spark: SparkSession, folder: str, result: str, checkpoint: str,
                          glob: str | None = None, max_files_per_trigger: int | None = None,
                          once: bool = True) -> StreamingQuery:
@@ -208,6 +235,14 @@ def rep_daily_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily_activity(spark, join_path(root, "result"))
 
 
+def rep_weekly_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weekly activity job over the task table to its end and return its result."""
+    root = job_folder(spark, "rep_weekly_activity_stream")
+    folder, glob = table_source(spark, data_dir, "tasks")
+    run_to_end(start_weekly_activity(spark, folder, join_path(root, "result"), join_path(root, "checkpoint"), glob))
+    return read_current(spark, join_path(root, "result"), WEEKLY_SCHEMA, WEEKLY_KEYS)
+
+
 def rep_hourly_contacts_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly contact job over the task table to its end and return its result."""
     root = job_folder(spark, "rep_hourly_contacts_windowed")

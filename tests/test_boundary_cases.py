@@ -238,3 +238,24 @@ def test_fan_out(spark):
     rows = leads_with_days(leads.select("id", "holdout_group"), contact_days(tasks))
     out = rows.groupBy("holdout_group").agg(lead_contact_measures()["lead_count"].alias("lead_count"))
     assert _values(out, "lead_count") == [(4,)]
+
+
+def test_milestone_lags(spark):
+    """Calls 3 days after and 2 days before orientation; one without an outcome doesn't count."""
+    leads = _leads(spark, _lead(id="L1", orientation_date_c=D(2021, 2, 10), application_date_c=D(2021, 2, 1)), _lead(id="L2"))
+    tasks = _tasks(spark, *[_task(f"T{d}", owner_id="U1", who_id="L1", call_disposition=o, activity_timestamp=T(2021, 2, d, 9))
+                            for d, o in ((13, "Busy"), (8, ""), (20, None))],
+                   _task("T0", owner_id="U2", who_id="L2", call_disposition="Busy", activity_timestamp=T(2021, 2, 8)))
+    rows = act.with_lead(tasks, leads)
+    m = act.milestone_lag_measures()
+    got = rows.groupBy("owner_id").agg(*[m[c].expr.alias(c) for c in m])
+    assert sorted(_values(got, "owner_id", *m)) == [("U1", 1, 19), ("U2", None, None)]
+
+
+def test_labels_against_the_quota(spark):
+    """A quota of two: the second and third contact of the month are beyond it, a call that reached nobody has no label."""
+    config = ActivityConfig(rollout=T(2021, 1, 1), quota_schedule=((D(2021, 1, 1), 2),))
+    tasks = _tasks(spark, *[_task(f"T{k}", owner_id="U1", contact_flag=k != 2, activity_timestamp=T(2021, 2, k)) for k in (1, 2, 3, 4)])
+    got = quota.quota_attainment(tasks, quota.quota_sequence(tasks, config), config)
+    assert sorted(_values(got, "task_id", "Quota_Leads")) == [
+        ("T1", "Quota_lead"), ("T2", None), ("T3", "Passed_Quota_lead"), ("T4", "Passed_Quota_lead")]

@@ -17,10 +17,10 @@ def test_holdout_auc_beats_chance(spark, sf001):
 
 def test_scores_each_open_lead_once(spark, sf001):
     scored = lead_fd_propensity(spark, sf001)
-    features = propensity.lead_features(common.leads(spark, sf001),
-                                        common.tasks(spark, sf001))
-    assert scored.count() == features.where("open").count()
-    assert scored.select("id").distinct().count() == scored.count()
+    wanted = common.leads(spark, sf001).where(
+        "created_date <= timestamp_ntz '2021-03-31 12:00:00' "
+        "and (first_delivery_date_c is null or first_delivery_date_c > date '2021-03-31')")
+    assert sorted(r.id for r in scored.select("id").collect()) == sorted(r.id for r in wanted.select("id").collect())
     bad = scored.where((F.col("fd_probability") < 0) | (F.col("fd_probability") > 1)
                        | F.col("fd_probability").isNull())
     assert bad.count() == 0
