@@ -107,7 +107,7 @@ def _compare(rows: list[tuple]) -> pa.RecordBatch:
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
+    for batch in T.sparing(batches):
         for row in zip(*(batch.column(c).to_pylist() for c in ("part", "follows", "doc_id", "text")), strict=True):
             rows.append(row)
             size += len(row[3])

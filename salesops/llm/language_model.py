@@ -86,7 +86,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(forms[one], pa.int32()),
                                               pa.nulls(len(keys), pa.int32()), pa.array(sums)], schema=_COUNTS)
 
-    for batch in batches:
+    for batch in T.sparing(batches):
         for texts in T.slices(batch.column("text")):
             tokens = Tokens(texts)
             form, word = tokens.form[tokens.at], tokens.word[tokens.at]
@@ -150,7 +150,7 @@ _WEIGHTS = pa.schema([("tokens", pa.int64()), ("weights", pa.binary())])
 def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The mean of several tasks' weights, by the number of tokens that they have seen."""
     total, weights = 0, np.zeros(_SHAPE)
-    for batch in batches:
+    for batch in T.sparing(batches):
         for n, part in zip(batch.column("tokens").to_pylist(), batch.column("weights"), strict=True):
             weights += n * np.frombuffer(part.as_buffer(), np.float16).reshape(_SHAPE).astype(float)
             total += n
@@ -164,7 +164,7 @@ def train(texts: DataFrame, classes: np.ndarray, weights: np.ndarray) -> np.ndar
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, squares, seen = weights.copy(), np.full(_SHAPE, 1e-8, np.float32), 0
-        for batch in batches:
+        for batch in T.sparing(batches):
             for part in T.slices(batch.column("text")):
                 kinds, features = Tokens(part).context(classes)
                 for at in range(0, len(kinds), STEP_TOKENS):
@@ -191,7 +191,7 @@ def _scorer(classes: np.ndarray, weights: np.ndarray, within: np.ndarray, freque
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         logs = np.log10(counts + 1.0)
-        for batch in batches:
+        for batch in T.sparing(batches):
             for texts in T.slices(batch.column("text")):
                 tokens = Tokens(texts)
                 kinds, features = tokens.context(classes)

@@ -16,6 +16,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from salesops.llm import text as T
 from salesops.llm.storage import corpus_table, stored
 
 WINDOW = 1024
@@ -43,7 +44,7 @@ def tokenized(docs: DataFrame, folder: str) -> DataFrame:
 
     def run(batches):
         encode = byte_bpe(folder).encode_ordinary
-        for batch in batches:
+        for batch in T.sparing(batches):
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
                 ids = [np.array([*encode(x or ""), END_ID], "<u2") for x in rows.column("text").to_pylist()]

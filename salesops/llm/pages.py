@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesops.llm import text as T
 from salesops.llm.storage import corpus_table, stored
 
 _MARKUP = re.compile(
@@ -221,7 +222,7 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One wrapper for each host of a task's pages."""
     wrappers: dict[str, Node] = {}
     aligned: dict[tuple[str, str], list[Node]] = {}
-    for batch in batches:
+    for batch in T.sparing(batches):
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
             tree, blocks = parse(page.as_py())
             shape = (host, tree.shape())
@@ -261,7 +262,7 @@ _TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.s
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Node] = {}
     aligned: dict[tuple[str, str], list[int]] = {}
-    for batch in batches:
+    for batch in T.sparing(batches):
         texts = []
         for page, wrapper in zip(batch.column("html"), batch.column("wrapper").to_pylist(), strict=True):
             tree, blocks = parse(page.as_py())

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 
 # The ASCII white space between words: space, tab, line feed, vertical tab, form feed, return.
 _SPACE = np.zeros(256, bool)
@@ -146,6 +146,14 @@ def shingles(found: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(parts) if parts else np.zeros(0, np.uint64)), first
 
 
+def sparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; memory of those done with goes back to the machine, where idle workers would keep it."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def per_text(column: str, schema: pa.Schema, make: Callable[[Texts, pa.RecordBatch], dict]):
     """A function for `mapInArrow` that calls `make` on each run of texts and the rows they are from.
 
@@ -153,7 +161,7 @@ def per_text(column: str, schema: pa.Schema, make: Callable[[Texts, pa.RecordBat
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sparing(batches):
             for texts in slices(batch.column(column)):
                 rows = batch.slice(texts.rows.start, texts.rows.stop - texts.rows.start)
                 out = make(texts, rows)

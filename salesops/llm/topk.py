@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from salesops.llm import text as T
 from salesops.llm.storage import corpus_table, stored
 
 SCALE = 256
@@ -71,7 +72,7 @@ def _blocks(vectors: DataFrame) -> DataFrame:
     """Whole-number vectors of equal length, packed into blocks; null or non-finite ones take no part."""
 
     def run(batches):
-        for batch in batches:
+        for batch in T.sparing(batches):
             column = batch.column("embedding")
             column = column.cast(pa.list_(pa.float64()))
             ids, values, places = (np.asarray(batch.column("vec_id")), column.values.to_numpy(zero_copy_only=False),
@@ -110,7 +111,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
     def run(batches):
-        for batch in batches:
+        for batch in T.sparing(batches):
             for row in range(batch.num_rows):
                 size, *parts = (batch.column(c)[row].as_py() for c in ("size", "query_ids", "queries", "ids", "vectors"))
                 query_ids, ids = (np.frombuffer(x, np.int64) for x in (parts[0], parts[2]))
