@@ -120,10 +120,9 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
     """
     schema = pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("coverage", pa.float64()),
                         ("start", pa.int64()), ("end", pa.int64())])
-    listed = notices or NOTICES
+    index = Index(notices or NOTICES)
 
     def make(texts: T.Texts, rows: pa.RecordBatch) -> dict:
-        index = Index(listed)
         found = list(index.matches(texts))
         points = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
         zero = points[texts.offsets]
