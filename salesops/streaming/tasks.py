@@ -109,22 +109,28 @@ def upsert_hours(spark: SparkSession, batch: DataFrame, batch_id: int, result: s
 
     When tasks reach the feed in load-time order, every on-time task of an hour is loaded by
     the hour's end plus the allowance, so an hour is complete once the clock passes that point.
-    A replayed batch reads only earlier batches and rewrites the same rows.
+    A replayed batch reads only earlier batches and rewrites the same rows. Both logs are read
+    from the oldest hour on that can have closed since the batch before, however long they are.
     """
     batch.persist(StorageLevel.DISK_ONLY)  # used twice; computing it again would update the state again
     try:
         write_batch(batch.select(*HOURLY_SCHEMA.fieldNames()), result, batch_id)
-        seen = batch.agg(F.max("seen_through")).first()[0]
+        seen, oldest = batch.agg(F.max("seen_through"), F.min("window_start")).first()
     finally:
         batch.unpersist()
     write_batch(spark.createDataFrame([(seen,)], CLOCK_SCHEMA), join_path(result, CLOCK), batch_id)
-    clock = (read_log(spark, join_path(result, CLOCK), CLOCK_SCHEMA).where(F.col(BATCH) <= batch_id)
-             .agg(F.max("loaded_through")).first()[0])
+    earlier = F.when(F.col(BATCH) < batch_id, F.col("loaded_through"))
+    clock, before = (read_log(spark, join_path(result, CLOCK), CLOCK_SCHEMA).where(F.col(BATCH) <= batch_id)
+                     .agg(F.max("loaded_through"), F.max(earlier)).first())
     if clock is None:
         return
+    # What had closed by the clock of the batch before was emitted then, unless this batch brought it.
+    wait = allowance + dt.timedelta(hours=1)
+    since = [t for t in (before and before - wait, oldest) if t is not None]
+    recent = F.col("window_start") >= ts_literal(min(since))
     due = (read_current(spark, result, HOURLY_SCHEMA, HOURLY_KEYS, upto_batch=batch_id)
-           .where(_closes(allowance) <= ts_literal(clock)))
-    emitted = read_log(spark, closed, HOURLY_SCHEMA).where(F.col(BATCH) < batch_id).select(
+           .where(recent & (_closes(allowance) <= ts_literal(clock))))
+    emitted = read_log(spark, closed, HOURLY_SCHEMA).where(recent & (F.col(BATCH) < batch_id)).select(
         F.col("owner_id").alias("_o"), F.col("window_start").alias("_w"))
     fresh = due.join(emitted, F.col("owner_id").eqNullSafe(F.col("_o")) & (F.col("window_start") == F.col("_w")),
                      "left_anti")
