@@ -1,4 +1,4 @@
-"""Connected components of a graph given as a table of links."""
+"""Connected components of a graph given as a table of links, and groups of documents made of them."""
 
 from __future__ import annotations
 
@@ -36,3 +36,21 @@ def components(links: DataFrame) -> DataFrame:
         small = _toward_smallest(large)
         now = stored(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                      .union(small.select("a", "m")).distinct(), "components")
+
+
+def grouped(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """`rows` (doc_id, set_id and more) with the group of their set: component_id and kept.
+
+    `sets` has each set_id once, with the smallest doc_id that has it; `links` (a, b) join sets.
+    component_id is the smallest doc_id of the group, and kept marks the row that has it. A row
+    without set_id is a group of its own; in a group without any doc_id, component_id is null and
+    all rows are kept.
+    """
+    named = sets.select("set_id", F.col("doc_id").alias("least")).join(
+        components(links).withColumnRenamed("node", "set_id"), "set_id")
+    named = named.join(named.groupBy("component").agg(F.min("least").alias("component_id")), "component")
+    group = F.coalesce("component_id", "least", "doc_id")
+    return (rows.join(sets.select("set_id", F.col("doc_id").alias("least")), "set_id", "left")
+            .join(named.select("set_id", "component_id"), "set_id", "left")
+            .withColumns({"component_id": group, "kept": F.coalesce(F.col("doc_id") == group, group.isNull())})
+            .drop("set_id", "least"))

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesops.llm import text as T
-from salesops.llm.storage import corpus_table
+from salesops.llm.components import grouped
+from salesops.llm.storage import corpus_table, stored
 
 #: Content words in the chain that follows a common word.
 CHAIN = 2
 #: Words after a common one from which on every content word begins a spot, until the next common word.
 FAR = 8
+#: Fingerprints that one task compares with one another at most.
+BLOCK = 1_000
 #: Documents that are put in order together, about, and the most such ranges; beyond, ranges grow.
 RANGE, RANGES = 2_000, 10_000
 
@@ -26,6 +29,8 @@ COMMON = ("the of and to in a is that for it was on are as with his they at be t
           "were when we there can an your which their said if do der die das und ist von zu den mit sich des auf für nicht "
           "ein eine als auch dem le la les de des du un une et est en que qui dans pour pas au sur ne se ce il el los las del "
           "y es por con para su al lo como más no").split()
+# Products of a likeness and a size that should be whole numbers may lie this far off.
+_ROUNDING = 1e-6
 _ANCHORS = np.unique(np.concatenate([T.words(t).hash for t in T.slices(pa.array(COMMON))]))
 
 
@@ -61,7 +66,7 @@ def likeness(one: np.ndarray, other: np.ndarray, least: float = 0.0) -> float:
     small, large = sorted((one, other), key=len)
     if not len(large):
         return 1.0
-    if len(small) < least * len(large) or not len(small):
+    if len(small) < least * len(large) - _ROUNDING or not len(small):
         return 0.0
     at = np.searchsorted(large, small)
     at[at == len(large)] = 0
@@ -153,6 +158,78 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                                      "edited_fingerprint string, near_edited double, near_next double"))
 
 
+_SIGNED = pa.schema([("doc_id", pa.int64()), ("set_id", pa.binary()), ("spots", pa.list_(pa.int64()))])
+
+
+def _signed(texts: T.Texts, rows: pa.RecordBatch) -> dict:
+    sets = spots(texts)
+    return {"doc_id": rows.column("doc_id"), "set_id": [hashlib.md5(x.tobytes()).digest() if len(x) else None for x in sets],
+            "spots": T.lists(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), pa.int64())}
+
+
+def _links(least: float):
+    """Links that connect the sets of a block, or of two, that are as alike as `least`, without listing all pairs."""
+
+    def links(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        across = key[2] != key[3]
+        group = group.drop_duplicates("set_id").assign(n=lambda g: g.spots.map(len)).sort_values("n", ignore_index=True)
+        sizes, home, block, label, out = group.n.to_numpy(), group.home.to_numpy(), group.own.to_numpy(), np.arange(len(group)), []
+        for i in range(len(group)):
+            # Sets are in order of size: those too large to be alike end the search.
+            end = np.searchsorted(sizes, (sizes[i] + _ROUNDING) / least, "right")
+            for j in range(i + 1, end):
+                if label[i] != label[j] and (home[i] or home[j]) and (block[i] != block[j] or not across) and likeness(
+                        group.spots[i], group.spots[j], least) >= least:
+                    out.append((group.set_id[i], group.set_id[j]))
+                    label[label == label[j]] = label[i]
+        return pd.DataFrame(out, columns=["a", "b"])
+
+    return links
+
+
+def alike(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """Group documents whose sets of spots have a Jaccard similarity of `least` or more.
+
+    Sets are partitioned by length, each range 1 / `least` times as long as the one before, so that only
+    neighbouring ranges can hold similar sets. Two sets that are alike share one of their rarest spots:
+    within a range, sets that share such a spot are compared, in blocks of bounded size, and
+    spots with the same sets are compared once. No pair that is alike is missed.
+
+    `docs` has doc_id and text. Returns for every row doc_id, n_spots, component_id (the smallest
+    doc_id that can be reached, its own included) and kept (doc_id = component_id). A null, empty or
+    blank text has no spots and is alone; equal fingerprints are always together.
+    """
+    signed = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        T.per_text("text", _SIGNED, _signed), "doc_id long, set_id binary, spots array<long>"), "spots")
+    sets = stored(signed.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("spots").alias("spots")), "spot-sets")
+
+    n = F.size("spots")
+    length = F.floor(F.log(n) / -np.log(least) + F.lit(_ROUNDING)).cast("int")
+    each = sets.select("set_id", n.alias("n"), length.alias("length"), F.explode("spots").alias("spot"))
+    shared = each.groupBy("spot").agg(F.count("*").alias("sets")).where("sets > 1")
+    # A spot that no other set has is rarer than all of these, and takes its place among the rarest.
+    rarest = F.col("n") - F.ceil(least * F.col("n") - F.lit(_ROUNDING)) + 1
+    few = F.greatest(rarest - F.col("n") + F.size("order"), F.lit(0)).cast("int")
+    rare = (each.join(shared, "spot").groupBy("set_id", "n", "length")
+            .agg(F.array_sort(F.collect_list(F.struct("sets", "spot"))).alias("order"))
+            .select("set_id", "length", F.explode(F.slice("order", F.lit(1), few)["spot"]).alias("spot")))
+    placed = stored(rare.select("set_id", "spot", F.explode(F.array("length", F.col("length") + 1)).alias("range"),
+                                "length").withColumn("home", F.col("range") == F.col("length")).drop("length"), "spot-ranges")
+    groups = (placed.groupBy("spot", "range").agg(
+        F.count("*").alias("members"), F.bool_or("home").alias("any_home"), F.bit_xor(F.xxhash64("set_id")).alias("x"),
+        F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("y")).where("members > 1 and any_home")
+        .groupBy("range", "members", "x", "y").agg(F.min("spot").alias("spot"))
+        .select("spot", "range", F.ceil(F.col("members") / BLOCK).alias("blocks")))
+    members = placed.join(groups, ["spot", "range"]).withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks")).select(
+        "spot", "range", "set_id", "home", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    found = stored(members.join(sets.select("set_id", "spots"), "set_id")
+                   .groupBy("spot", "range", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+                   .applyInPandas(_links(least), "a binary, b binary"), "spot-links")
+    return grouped(signed.select("doc_id", "set_id", n.alias("n_spots")), sets, found).select(
+        "doc_id", "n_spots", "component_id", "kept")
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all `documents` and of their edited texts."""
     return compare_with_edits(corpus_table(spark, data_dir, "documents"))

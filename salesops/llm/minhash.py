@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesops.llm import text as T
-from salesops.llm.components import components
+from salesops.llm.components import components, grouped
 from salesops.llm.storage import corpus_table, stored
 
 HASHES = 256
@@ -169,16 +169,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     found = stored(pairs.groupBy("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
                    .applyInPandas(_forest(percent), "a binary, b binary"), "links")
 
-    groups = components(found).withColumnRenamed("node", "set_id")
-    named = sets.select("set_id", "doc_id").join(groups, "set_id").select(
-        "set_id", "component", F.col("doc_id").alias("least"))
-    named = named.join(named.groupBy("component").agg(F.min("least").alias("component_id")), "component")
-    alone = F.coalesce("component_id", "least", "doc_id")
-    result = (signed.drop("bands", "bits")
-              .join(sets.select("set_id", F.col("doc_id").alias("least")), "set_id", "left")
-              .join(named.select("set_id", "component_id"), "set_id", "left"))
-    return result.select("doc_id", "n_shingles", alone.alias("component_id"),
-                         F.coalesce(F.col("doc_id") == alone, alone.isNull()).alias("kept"))
+    return grouped(signed.drop("bands", "bits"), sets, found).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

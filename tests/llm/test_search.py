@@ -74,3 +74,32 @@ def test_likeness_follows_the_shared_part():
     assert fingerprints.likeness(a, b) == 0 and 0.2 < fingerprints.likeness(a, c) < 0.5
     assert fingerprints.likeness(a[:10], a, least=0.9) == 0
     assert fingerprints.likeness(fingerprints.from_text(fingerprints.to_text(a)), a) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_alike_equals_brute_force(spark, odd_rows, no_documents, monkeypatch, least):
+    monkeypatch.setattr(fingerprints, "BLOCK", 7)
+    rng = np.random.default_rng(3)
+    words = np.array(["the", "of", "and", *(f"w{k}" for k in range(300))])
+    rows = list(odd_rows)
+    for _ in range(12):
+        base = list(rng.choice(words, int(rng.integers(5, 150)), p=[0.15] * 3 + [0.55 / 300] * 300))
+        for edits in rng.integers(0, 12, 8).tolist():
+            copy = list(base)
+            for at in rng.integers(0, len(copy), edits).tolist():
+                copy[at] = f"x{rng.integers(50)}"
+            rows.append((100 + len(rows), " ".join(copy[:len(copy) - edits % 3]), "s"))
+    sets = [fingerprints._spots_of([t or ""])[0] for _, t, _ in rows]
+    group = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            both = len(np.intersect1d(sets[i], sets[j]))
+            if both and both >= least * (len(sets[i]) + len(sets[j]) - both) - 1e-9 and group[i] != group[j]:
+                group = [group[j] if g == group[i] else g for g in group]
+    ids = [r[0] for r in rows]
+    least_id = {g: min((i for i, h in zip(ids, group, strict=True) if h == g and i is not None), default=None) for g in group}
+    want = sorted((i is not None, i or 0, len(s), least_id[g] or 0) for i, s, g in zip(ids, sets, group, strict=True))
+    got = fingerprints.alike(documents(spark, rows), least).collect()
+    assert sorted((r.doc_id is not None, r.doc_id or 0, r.n_spots, r.component_id or 0) for r in got) == want
+    assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(set(group)) < len(rows) - 10
+    assert fingerprints.alike(no_documents).count() == 0
