@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from salesops.llm.storage import corpus_table, stored
 
-#: Places in the schedule; a block has as many words as fill them with the whole mix.
-SLOTS = 1 << 20
+#: Words in a block. The schedule has as many places as the mix has blocks.
+BLOCK = 256
 #: Places of the schedule that are ranked together.
 STRETCH = 4096
 #: Documents of a source that are put in order together, about.
@@ -37,7 +39,7 @@ def _targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
     return rows.withColumn("target", F.coalesce(F.least("limit", F.col("level") * F.col("weight")), "limit")).drop("level")
 
 
-def _schedule(targets: DataFrame, slots: int, block: int) -> DataFrame:
+def _schedule(targets: DataFrame, slots: int) -> DataFrame:
     """The slots of each source in order: source_no, rank from 0, slot.
 
     Slot i holds the point i times the golden ratio modulo 1. A source owns an interval as long
@@ -48,24 +50,26 @@ def _schedule(targets: DataFrame, slots: int, block: int) -> DataFrame:
     owned = (targets.where("target > 0").withColumn("upto", upto)
              .withColumn("from", F.coalesce(F.lag("upto").over(W.orderBy("source_no")), F.lit(0.0)))
              .withColumn("upto", F.when(F.lead("source_no").over(W.orderBy("source_no")).isNull(), 2.0).otherwise(F.col("upto"))))
-    owned = owned.select("source_no", "from", "upto", F.ceil(F.col("source_size") / block).alias("blocks"), F.explode(F.sequence(
+    owned = owned.select("source_no", "from", "upto", F.explode(F.sequence(
         F.floor(F.col("from") * cells), F.least(F.floor(F.col("upto") * cells), F.lit(cells - 1)))).alias("cell"))
     points = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), (F.col("id") * GOLDEN % 1).alias("point"))
     points = points.withColumn("cell", F.floor(F.col("point") * cells))
     placed = (points.join(owned, "cell").where("point >= from and point < upto")
-              .select("source_no", "blocks", "slot", F.floor(F.col("slot") / STRETCH).alias("stretch")))
+              .select("source_no", "slot", F.floor(F.col("slot") / STRETCH).alias("stretch")))
     before = placed.groupBy("source_no", "stretch").count().withColumn("before", F.coalesce(F.sum("count").over(
         W.partitionBy("source_no").orderBy("stretch").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)))
-    return placed.join(before.drop("count"), ["source_no", "stretch"]).withColumn(
-        "rank", F.col("before") + F.row_number().over(W.partitionBy("source_no", "stretch").orderBy("slot")) - 1)
+    rank = F.col("before") + F.row_number().over(W.partitionBy("source_no", "stretch").orderBy("slot")) - 1
+    return placed.join(before.drop("count"), ["source_no", "stretch"]).select("source_no", rank.alias("rank"), "slot")
 
 
-def mix(docs: DataFrame, share: float = 1.5, most: int = 2, slots: int = SLOTS) -> DataFrame:
+def mix(docs: DataFrame, share: float = 1.5, most: int = 2, block: int = BLOCK) -> DataFrame:
     """How many words of each document a mix takes that has `share` times the words of `docs`.
 
     Every source's documents, in the order of a hash, are one stream of words cut into blocks of
-    equal size. The schedule gives each source its slots; slot by slot it takes its blocks, from
-    the start again once all are taken, each at most `most` times.
+    `block` words. The schedule gives each source its slots; slot by slot it takes its blocks, from
+    the start again once all are taken, each at most `most` times. It stops at its target, within
+    a block if need be; blocks that it still lacks when the schedule ends follow after it. So every
+    source, however small, has its target to the nearest word.
 
     `docs` has doc_id, source and text. Returns for every row doc_id, source, size (its words),
     source_size, target (of its source, in words), taken (words that the mix takes, repeats
@@ -76,8 +80,7 @@ def mix(docs: DataFrame, share: float = 1.5, most: int = 2, slots: int = SLOTS)
     sized = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
     targets = stored(_targets(sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("docs")), share, most), "targets")
-    total = targets.agg(F.sum("target")).first()[0] or 0
-    block = max(1, -int(-total // slots))
+    slots = math.ceil((targets.agg(F.sum("target")).first()[0] or 0) / block)
 
     own = targets.select(F.col("source").alias("of_source"), "source_no", "source_size", "target",
                          F.ceil(F.col("docs") / BATCH).alias("batches"))
@@ -86,21 +89,14 @@ def mix(docs: DataFrame, share: float = 1.5, most: int = 2, slots: int = SLOTS)
     batches = rows.groupBy("source_no", "batch").agg(F.sum("size").alias("words")).withColumn("start", F.coalesce(
         F.sum("words").over(W.partitionBy("source_no").orderBy("batch").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)))
     inside = W.partitionBy("source_no", "batch").orderBy("place", "doc_id", "size")
-    rows = rows.join(batches.drop("words"), ["source_no", "batch"]).withColumns({
-        "n": F.row_number().over(inside),
-        "start": F.col("start") + F.sum("size").over(inside.rowsBetween(W.unboundedPreceding, 0)) - F.col("size")})
-    pieces = rows.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(
-        F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)))))
-    words = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
-
-    turns = (_schedule(targets, -int(-total // block), block).where(F.col("rank") < most * F.col("blocks"))
-             .groupBy("source_no", F.pmod("rank", "blocks").alias("block"))
-             .agg(F.count("*").alias("turns"), F.min("slot").alias("slot")))
-    return (pieces.withColumn("words", words).join(turns, ["source_no", "block"], "left")
-            .groupBy("source_no", "batch", "n", "doc_id", "source", "size", "source_size", "target")
-            .agg(F.coalesce(F.sum(F.col("words") * F.col("turns")), F.lit(0)).cast("long").alias("taken"),
-                 F.min("slot").alias("first_slot"))
-            .select("doc_id", "source", "size", "source_size", "target", "taken", "first_slot"))
+    rows = rows.join(batches.drop("words"), ["source_no", "batch"]).withColumn(
+        "start", F.col("start") + F.sum("size").over(inside.rowsBetween(W.unboundedPreceding, 0)) - F.col("size"))
+    goal = F.round("target").cast("long")
+    taken = sum(F.greatest(F.lit(0), F.least("size", goal - k * F.col("source_size") - F.col("start"))) for k in range(most))
+    rows = rows.withColumn("taken", taken.cast("long")).withColumn("rank", F.floor(F.col("start") / block))
+    return rows.join(_schedule(targets, slots), ["source_no", "rank"], "left").select(
+        "doc_id", "source", "size", "source_size", "target", "taken",
+        F.when(F.col("taken") > 0, F.coalesce("slot", slots + F.col("rank"))).alias("first_slot"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,16 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(str, got)) == sorted(map(str, again))
 
 
+def test_small_sources_get_their_whole_target(spark):
+    rows = [(k, "w " * 400, "large") for k in range(200)] + [(1000 + k, "w " * (1 + k % 9), f"small{k:02}") for k in range(60)]
+    got = mixing.mix(documents(spark, rows)).collect()
+    taken = {r.doc_id: r.taken for r in got if r.source != "large"}
+    assert taken == {i: 2 * len(t.split()) for i, t, s in rows if s != "large"}
+    large = [r for r in got if r.source == "large"]
+    assert abs(sum(r.taken for r in large) - large[0].target) <= 0.5
+    assert all((r.first_slot is None) == (r.taken == 0) for r in got)
+
+
 def test_sizes_of_odd_rows(odd_documents, odd_rows, no_documents):
     got = mixing.mix(odd_documents).collect()
     assert sorted(r.size for r in got) == sorted(len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for _, t, _ in odd_rows)
