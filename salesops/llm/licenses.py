@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesops.llm import text as T
+from salesops.llm.license_notices import NOTICES
 from salesops.llm.storage import corpus_table
 
 #: Words in a fingerprinted run, and runs of which one is kept: any shared GRAM + WINDOW - 1 words are found.
@@ -19,25 +21,9 @@ BAND = 8
 #: Share of a notice's words that must be found.
 COVERAGE = 0.8
 
-# Usual notices, by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                   "compliance with the License. You may obtain a copy of the License at "
-                   "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-]
+# What a line that names licenses by their SPDX identifiers says, and how its parts are joined.
+_SPDX = re.compile(rb"SPDX-License-Identifier:[ \t(]*([a-z0-9][\w.+:-]*(?:[ \t)]+(?:and|or|with)[ \t(]+[a-z0-9][\w.+:-]*)*)", re.I)
+_SPDX_PART = re.compile(rb"(?:\b(with)[ \t(]+)?([a-z0-9][\w.+:-]*)", re.I)
 
 
 def winnow(grams: np.ndarray) -> np.ndarray:
@@ -69,52 +55,91 @@ def align(notice: list[int], words: list[int], shift: int) -> tuple[int, int, in
     return count, first, -last
 
 
+def _hashes(text: str) -> np.ndarray:
+    return np.concatenate([T.words(t, letters_only=True).hash for t in T.slices(pa.array([text]))])
+
+
+def has_phrases(phrases: list[list[int]], words: list[int]) -> bool:
+    """Whether all phrases stand in `words`, each unbroken and after the one before."""
+    at = 0
+    for phrase in phrases:
+        at = next((k + len(phrase) for k in range(at, len(words) - len(phrase) + 1) if words[k:k + len(phrase)] == phrase), -1)
+        if at < 0:
+            return False
+    return True
+
+
+def identifiers(text: bytes) -> list[tuple[str, int, int]]:
+    """The licenses that SPDX-License-Identifier lines name, exceptions left out, and where each stands."""
+    return [(part[2].rstrip(b".:").decode(), part.start(2), part.start(2) + len(part[2].rstrip(b".:")))
+            for line in _SPDX.finditer(text) for part in _SPDX_PART.finditer(text, line.start(1), line.end(1))
+            if not part[1] and part[2].lower() not in (b"and", b"or", b"with")]
+
+
 class Index:
     """The fingerprints of all notices, each with the notices and places that it comes from."""
 
     def __init__(self, notices: list[tuple[str, str]]):
         self.names = [name for name, _ in notices]
-        found = [T.words(t, letters_only=True) for _, x in notices for t in T.slices(pa.array([x]))]
-        self.words = [w.hash.tolist() for w in found]
-        self.places: dict[int, list[tuple[int, int]]] = {}
+        found = [_hashes(text) for _, text in notices]
+        self.words = [w.tolist() for w in found]
+        self.phrases = [[_hashes(x).tolist() for x in re.findall(r"{([^}]*)}", text)] for _, text in notices]
+        self.telling = [{w for phrase in phrases for w in phrase} for phrases in self.phrases]
+        self.places: dict[int, list[tuple[int, int]]] = {int(T.chains(_hashes("SPDX-License-Identifier"), GRAM)[0]): []}
         for number, w in enumerate(found):
-            grams = T.chains(w.hash, GRAM)
+            grams = T.chains(w, GRAM)
             for at in winnow(grams).tolist():
                 self.places.setdefault(int(grams[at]), []).append((number, at))
         self.hashes = np.array(sorted(self.places), np.uint64)
 
+    def _candidates(self, hits: list[tuple[int, int]], words: list[int]):
+        """Notices found in a text: words matched, notice, first and last word. `hits` are places and their hashes."""
+        every, done, tried = set(words), {}, set()
+        possible = [telling <= every for telling in self.telling]
+        for hit, gram in hits:
+            for number, at in self.places[gram]:
+                if not possible[number] or hit <= done.get(number, -1) or (number, hit - at) in tried:
+                    continue
+                tried.add((number, hit - at))
+                notice, low = self.words[number], max(0, hit - at - BAND)
+                near = words[low:hit - at + len(notice) + BAND]
+                some, least = set(near), COVERAGE * len(notice)
+                if sum(w in some for w in notice) < least:
+                    continue
+                count, first, last = align(notice, near, hit - at - low)
+                if count >= least and has_phrases(self.phrases[number], near[first:last + 1]):
+                    yield count, number, low + first, low + last
+                    done[number] = low + last
+
     def matches(self, texts: T.Texts):
-        """Yields text, notice, share of it that was found, and its first and last word, best match first."""
+        """Yields text, license, share of its notice that was found, and where it begins and ends, best match first."""
         words = T.words(texts, letters_only=True)
         grams = T.chains(words.hash, GRAM)
         hits = np.flatnonzero(np.isin(grams, self.hashes))
         of = np.searchsorted(words.first, hits, "right") - 1
         for text in np.unique(of).tolist():
-            begin, end = int(words.first[text]), int(words.first[text + 1])
-            found, done = [], {}
-            for hit in hits[of == text].tolist():
-                for number, at in self.places[int(grams[hit])]:
-                    if hit <= done.get(number, -1):
-                        continue
-                    notice, low = self.words[number], max(begin, hit - at - BAND)
-                    near = words.hash[low:min(end, hit - at + len(notice) + BAND)].tolist()
-                    count, first, last = align(notice, near, hit - at - low)
-                    if count >= COVERAGE * len(notice):
-                        found.append((count, number, low + first, low + last))
-                        done[number] = low + last
+            begin, zero = int(words.first[text]), int(texts.offsets[text])
+            own = hits[of == text]
             taken: list[tuple[int, int]] = []
+            for name, first, last in identifiers(texts.data[zero:texts.offsets[text + 1]].tobytes()):
+                taken.append((zero + first, zero + last))
+                yield text, name, 1.0, zero + first, zero + last
+            found = self._candidates(list(zip((own - begin).tolist(), grams[own].tolist(), strict=True)),
+                                     words.hash[begin:int(words.first[text + 1])].tolist())
             for count, number, first, last in sorted(found, key=lambda x: (-x[0], x[0] / -len(self.words[x[1]]), x[2], x[1])):
-                k = bisect_left(taken, (first, last))
-                if (k == 0 or taken[k - 1][1] < first) and (k == len(taken) or taken[k][0] > last):
-                    taken.insert(k, (first, last))
-                    yield text, number, count / len(self.words[number]), words.start[first], words.end[last]
+                span = int(words.start[begin + first]), int(words.end[begin + last])
+                k = bisect_left(taken, span)
+                if (k == 0 or taken[k - 1][1] <= span[0]) and (k == len(taken) or taken[k][0] >= span[1]):
+                    taken.insert(k, span)
+                    yield text, self.names[number], count / len(self.words[number]), *span
 
 
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Every license notice in the texts, one row each, most complete first where notices overlap.
+    """Every license notice in the texts, one row each, the longest match first where notices overlap.
 
     `docs` has doc_id and text; `notices` are pairs of a license and a text of three words or
-    more. Case and marks don't count. Returns doc_id, license, coverage (share of the notice's
+    more, of which those in braces must be found unbroken. Case and marks don't count. Licenses
+    that an SPDX-License-Identifier line names have a row each, as written there. Returns doc_id, license, coverage (share of the notice's
     words that was found, 0.8 at least), start and end (code points of the match in the text).
     Null, empty and clean texts have no rows; repeated rows have theirs each.
     """
@@ -127,7 +152,7 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
         points = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
         zero = points[texts.offsets]
         return {"doc_id": rows.column("doc_id").take(pa.array([x[0] for x in found], pa.int64())),
-                "license": [index.names[x[1]] for x in found], "coverage": [x[2] for x in found],
+                "license": [x[1] for x in found], "coverage": [x[2] for x in found],
                 "start": [int(points[x[3]] - zero[x[0]]) for x in found],
                 "end": [int(points[x[4]] - zero[x[0]]) for x in found]}
 

@@ -2,9 +2,11 @@ import hashlib
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesops.llm import fingerprints, licenses, topk
+from salesops.llm import text as T
 from tests.llm.conftest import documents
 
 
@@ -55,6 +57,42 @@ def test_notices_with_spans(spark, odd_documents, no_documents):
     assert licenses.find_notices(odd_documents).count() == licenses.find_notices(no_documents).count() == 0
 
 
+GNU = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+       "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+       "conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+       "the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+       "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n{}"
+       "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"")
+
+
+@pytest.mark.parametrize(("text", "names"), [
+    (GNU.format("General Public License", 2), ["GPL-2.0"]),
+    (GNU.format("General Public License", 3), ["GPL-3.0"]),
+    (GNU.format("Lesser General Public License", "2.1"), ["LGPL-2.1"]),
+    (GNU.format("Affero General Public License", 3), ["AGPL-3.0"]),
+    (BSD.format(""), ["BSD-2-Clause"]),
+    (BSD.format("3. Neither the name of Some Company nor the names of its contributors may be used to endorse or promote products "
+                "derived from this software without specific prior written permission.\n"), ["BSD-3-Clause"]),
+    ("Licensed under CC BY 3.0", ["CC-BY-3.0"]),
+    ("This text is licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.  If a copy of the MPL was not distributed "
+     "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+     "that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which "
+     "accompanies this distribution", ["EPL-1.0"]),
+    ("To the extent possible under law, the authors have waived all copyright and related or neighboring rights to this work.",
+     ["CC0-1.0"]),
+    ("// SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR MIT\nint x;", ["GPL-2.0-only", "MIT"]),
+    ("Released under the new License of the town.", []),
+])
+def test_licenses_are_told_apart(text, names):
+    index = licenses.Index(licenses.NOTICES)
+    assert sorted(x[1] for t in T.slices(pa.array([text])) for x in index.matches(t)) == names
+
+
 def test_fingerprints_of_neighbours(spark, odd_rows, odd_documents, no_documents, monkeypatch):
     monkeypatch.setattr(fingerprints, "RANGE", 3)
     texts = [t or "" for _, t, _ in sorted(odd_rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))]
