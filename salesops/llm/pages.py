@@ -38,32 +38,42 @@ BESIDE_NAMES = set(
     "notice notices notification overlay pager pagination popup promo promotion related reply replies search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget widgets complementary masthead topbar".split())
 DEPTH = 60
-#: Text hashes that a node keeps to estimate how many different texts it holds.
-SKETCH = 64
+#: Texts that a node keeps count of; the rarest go first.
+SKETCH = 256
+#: Pages that a node must have been seen on before any text of it counts as template.
+PAGES = 8
 
 
 class Node:
-    """An element, or in a wrapper the same element of many pages: texts seen and the smallest of their hashes."""
+    """An element, or in a wrapper the same element of many pages: how many had a text there, and by hash how many had which."""
 
-    __slots__ = ("label", "children", "beside", "article", "texts", "hashes", "fixed")
+    __slots__ = ("label", "children", "beside", "article", "pages", "counts", "fixed")
 
     def __init__(self, label: str, beside: bool = False, article: bool = False):
         self.label, self.children, self.beside, self.article = label, [], beside, article
-        self.texts, self.hashes, self.fixed = 0, set(), False
+        self.pages, self.counts, self.fixed = 0, {}, frozenset()
 
     def shape(self) -> str:
         return f"{self.label}({','.join(c.shape() for c in self.children)})" if self.children else self.label
 
-    def add(self, texts: int, hashes: set[int]) -> None:
-        self.texts += texts
-        self.hashes |= hashes
-        if len(self.hashes) > 4 * SKETCH:
-            self.hashes = set(sorted(self.hashes)[:SKETCH])
+    def add(self, pages: int, counts: dict[int, int]) -> None:
+        self.pages += pages
+        for text, n in counts.items():
+            self.counts[text] = self.counts.get(text, 0) + n
+        if len(self.counts) > 4 * SKETCH:
+            self.trim()
 
-    def different(self) -> float:
-        """About how many different texts were seen."""
-        least = sorted(self.hashes)[:SKETCH]
-        return len(least) if len(least) < SKETCH else (SKETCH - 1) / ((least[-1] + 1) / 2 ** 64)
+    def trim(self) -> None:
+        """Keep the most frequent texts; all counts go down by that of the first to go, so sums of trimmed counts stay in bounds."""
+        if len(self.counts) > SKETCH:
+            least = sorted(self.counts.values(), reverse=True)[SKETCH]
+            self.counts = {text: n - least for text, n in self.counts.items() if n > least}
+
+    def template(self) -> list[int]:
+        """The texts that most pages have here. Headings, paragraphs, items and cells of an article are always content."""
+        if self.pages < PAGES or (self.article and self.label.split(".")[0] in REPEATED):
+            return []
+        return sorted(text for text, n in self.counts.items() if 2 * n > self.pages)
 
 
 def _child(parent: Node, tag: str, attributes: str) -> Node:
@@ -183,35 +193,24 @@ def _nodes(tree: Node) -> Iterator[Node]:
 
 
 def _pack(n: Node) -> list:
-    return [n.label, n.beside, n.article, n.texts, sorted(n.hashes)[:SKETCH], [_pack(c) for c in n.children]]
+    n.trim()
+    return [n.label, n.beside, n.article, n.pages, list(n.counts.items()), [_pack(c) for c in n.children]]
 
 
 def _unpack(x: list) -> Node:
     n = Node(*x[:3])
-    n.texts, n.hashes, n.children = x[3], set(x[4]), [_unpack(c) for c in x[5]]
+    n.pages, n.counts, n.children = x[3], dict(x[4]), [_unpack(c) for c in x[5]]
     return n
 
 
 def _fixed(tree: Node) -> list:
-    """The wrapper as the labels of its nodes and whether their text is part of the template.
-
-    That is so where many texts were seen and few differ; within an article, which copies of one
-    text may fill, it takes more. If nothing varies, nothing is taken for the template.
-    """
-    def constant(n: Node) -> bool:
-        return n.texts >= (50 if n.article else 8) and n.different() <= (0.02 if n.article else 0.2) * n.texts
-
-    varies = any(n.texts and not n.beside and not constant(n) for n in _nodes(tree))
-
-    def pack(n: Node) -> list:
-        return [n.label, int(varies and constant(n)), [pack(c) for c in n.children]]
-
-    return pack(tree)
+    """The wrapper as the labels of its nodes and the hashes of their texts that are part of the template."""
+    return [tree.label, tree.template(), [_fixed(c) for c in tree.children]]
 
 
 def _wrapper(x: list) -> Node:
     n = Node(x[0])
-    n.fixed, n.children = bool(x[1]), [_wrapper(c) for c in x[2]]
+    n.fixed, n.children = frozenset(x[1]), [_wrapper(c) for c in x[2]]
     return n
 
 
@@ -230,8 +229,12 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = merge(tree, wrappers.setdefault(host, Node("#")))
                 aligned[shape] = [own[id(n)] for n in _nodes(tree)]
             own = {id(a): b for a, b in zip(_nodes(tree), aligned[shape], strict=True)}
+            seen: dict[int, dict[int, int]] = {}
             for node, text in blocks:
-                own[id(node)].add(1, {xxhash.xxh3_64_intdigest(text)})
+                if not node.beside:
+                    seen.setdefault(id(node), {})[xxhash.xxh3_64_intdigest(text)] = 1
+            for node, counts in seen.items():
+                own[node].add(1, counts)
             if len(aligned) > 10_000:
                 aligned.clear()
     yield pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array(
@@ -245,13 +248,17 @@ def _join(host: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         tree = _unpack(json.loads(row))
         own = merge(tree, whole)
         for node in _nodes(tree):
-            own[id(node)].add(node.texts, node.hashes)
+            own[id(node)].add(node.pages, node.counts)
     return pd.DataFrame({"host": [host[0]], "wrapper": [json.dumps(_pack(whole))]})
 
 
-def main_text(blocks: list[tuple[Node, str]], fixed: set[int]) -> str:
-    """The texts of the article: what isn't beside it or template, within article or main if the page has one."""
-    left = [(n, t) for n, t in blocks if not n.beside and id(n) not in fixed]
+def main_text(blocks: list[tuple[Node, str]], fixed: dict[int, frozenset[int]]) -> str:
+    """The texts of the article: what isn't beside it or template, within article or main if the page has one.
+
+    `fixed` has the template's texts by node. A page that has no others keeps them.
+    """
+    own = [(n, t) for n, t in blocks if not n.beside]
+    left = [(n, t) for n, t in own if id(n) not in fixed or xxhash.xxh3_64_intdigest(t) not in fixed[id(n)]] or own
     inside = [t for n, t in left if n.article]
     return "\n".join(inside or [t for _, t in left])
 
@@ -261,7 +268,7 @@ _TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.s
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Node] = {}
-    aligned: dict[tuple[str, str], list[int]] = {}
+    aligned: dict[tuple[str, str], dict[int, frozenset[int]]] = {}
     for batch in T.sparing(batches):
         texts = []
         for page, wrapper in zip(batch.column("html"), batch.column("wrapper").to_pylist(), strict=True):
@@ -275,10 +282,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     wrappers[wrapper] = _wrapper(json.loads(wrapper))
                 pairs: list[tuple[Node, Node]] = []
                 match(tree, wrappers[wrapper], pairs)
-                fixed = {id(a) for a, b in pairs if b.fixed}
-                aligned[shape] = [k for k, n in enumerate(_nodes(tree)) if id(n) in fixed]
-            places = set(aligned[shape])
-            texts.append(main_text(blocks, {id(n) for k, n in enumerate(_nodes(tree)) if k in places} if places else set()))
+                fixed = {id(a): b.fixed for a, b in pairs if b.fixed}
+                aligned[shape] = {k: fixed[id(n)] for k, n in enumerate(_nodes(tree)) if id(n) in fixed}
+            places = aligned[shape]
+            texts.append(main_text(blocks, {id(n): places[k] for k, n in enumerate(_nodes(tree)) if k in places} if places else {}))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url").cast(pa.string()), pa.array(texts, pa.string()),
                                           pa.array(map(len, texts), pa.int64())], schema=_TEXTS)
 
@@ -287,7 +294,7 @@ def extract(pages: DataFrame) -> DataFrame:
     """The main text of every page: the article, without what surrounds it on its host's pages.
 
     Each task aligns the pages it reads into one tree per host; those trees are joined host by
-    host. Nodes whose text hardly differs between pages are the template, the others hold
+    host. A text that most pages have in the same node is part of the template, all others are
     content. What its element or its class, id or role marks as menu, header, footer, sidebar,
     notice, advert, form or comment is left out on any host.
 

@@ -27,6 +27,19 @@ def test_template_of_a_host_is_learned(spark):
     assert got == {k: f"Story {k}\nIt went on {k * 7}." for k in range(30)}
 
 
+def test_headings_that_all_articles_share_stay(spark):
+    rows = [(k, f"http://e.example/{k}", f"<article><h1>Dish {k}</h1><h2>Ingredients</h2><p>Flour, {k} eggs</p><h2>Method</h2>"
+             f"<p>Stir {k} times.</p></article>") for k in range(100)]
+    assert texts(spark, rows) == {k: f"Dish {k}\nIngredients\nFlour, {k} eggs\nMethod\nStir {k} times." for k in range(100)}
+
+
+def test_copies_leave_other_pages_their_text(spark):
+    """Most of these made-up pages are copies of three bodies under titles of their own; a few have a body of their own."""
+    rows = [(k, f"http://f.example/{k}", f"<body><h1>Title {k}</h1><p>Body {k if k < 4 else f'copy {k % 3}'}</p><div>Call us</div></body>")
+            for k in range(100)]
+    assert texts(spark, rows) == {k: f"Title {k}\nBody {k if k < 4 else f'copy {k % 3}'}" for k in range(100)}
+
+
 def test_mirrored_pages_keep_their_text(spark):
     assert set(texts(spark, [(k, "http://d.example", "<p>Same</p>") for k in range(20)]).values()) == {"Same"}
 
