@@ -37,6 +37,7 @@ BESIDE_NAMES = set(
     "consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr login menu modal nav navbar navigation newsletter "
     "notice notices notification overlay pager pagination popup promo promotion related reply replies search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget widgets complementary masthead topbar".split())
+#: Open elements from which on the tree gets no deeper, but for what is beside or within the article.
 DEPTH = 60
 #: Texts that a node keeps count of; the rarest go first.
 SKETCH = 256
@@ -76,20 +77,42 @@ class Node:
         return sorted(text for text, n in self.counts.items() if 2 * n > self.pages)
 
 
+def _names(attributes: str) -> str:
+    return " ".join(x.strip("\"'") for x in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
+
+
+def _place(parent: Node, tag: str, names: str) -> tuple[bool, bool]:
+    """Whether an element is beside the article, and whether it is within it."""
+    beside = (parent.beside or tag in BESIDE or (tag == "header" and not parent.article)
+              or (bool(names) and tag not in ("html", "body") and not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))))
+    return beside, parent.article or (not beside and (tag in ("article", "main") or "main" in names.split()))
+
+
 def _child(parent: Node, tag: str, attributes: str) -> Node:
-    names = " ".join(x.strip("\"'") for x in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
+    names = _names(attributes)
     label = f"{tag}.{re.sub(r'[0-9]+', '0', names)}" if names else tag
     if tag in REPEATED:
         for child in parent.children:
             if child.label == label:
                 return child
-    beside = (parent.beside or tag in BESIDE or (tag == "header" and not parent.article)
-              or (bool(names) and tag not in ("html", "body") and not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))))
-    node = Node(label, beside, parent.article or (not beside and (tag in ("article", "main") or "main" in names.split())))
+    node = Node(label, *_place(parent, tag, names))
     parent.children.append(node)
     return node
 
 
+def _deep_child(parent: Node, tag: str, attributes: str) -> Node:
+    """The parent itself, or if the element's place by the article is another, one node for all such elements in it."""
+    beside, article = _place(parent, tag, _names(attributes))
+    if (beside, article) == (parent.beside, parent.article):
+        return parent
+    label = f"#{beside:d}{article:d}"
+    for child in parent.children:
+        if child.label == label:
+            return child
+    parent.children.append(Node(label, beside, article))
+    return parent.children[-1]
+
+
 def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The tree of a page's blocks, and their texts in order, white space made one space."""
     root = Node("#")
@@ -134,7 +157,7 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
         elif tag in CLOSED_BY and open_[-1][0] in CLOSED_BY[tag]:
             open_.pop()
         parent = open_[-1][1]
-        open_.append((tag, _child(parent, tag, found[4]) if len(open_) < DEPTH else parent))
+        open_.append((tag, (_child if len(open_) < DEPTH else _deep_child)(parent, tag, found[4])))
     if at < len(page):
         words.append(html.unescape(page[at:]))
     end_block()

@@ -44,6 +44,11 @@ def test_mirrored_pages_keep_their_text(spark):
     assert set(texts(spark, [(k, "http://d.example", "<p>Same</p>") for k in range(20)]).values()) == {"Same"}
 
 
+def test_parts_of_deeply_nested_pages_are_told_apart(spark):
+    page = "<div>" * 80 + "<nav>Menu</nav><p>Teaser</p><article><p>Text</p><aside>More</aside></article><footer>Us</footer>"
+    assert texts(spark, [(1, "http://g.example", page)]) == {1: "Text"}
+
+
 def test_tree_matching():
     one, _ = pages.parse("<div><ul></ul><section></section><article></article></div>")
     two, _ = pages.parse("<div><article></article><section></section><article></article></div>")
