@@ -6,7 +6,7 @@ import base64
 import os
 import zlib
 from collections import deque
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,8 @@ END_ID = 0
 #: Tokens that one task packs, about.
 PART_TOKENS = 1_000_000
 
-# The split pattern that belongs to the vocabulary.
+# The split pattern that belongs to the vocabulary, and the text that has an id of its own there.
+SPECIAL = {"<|endoftext|>": 50256}
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -33,21 +34,24 @@ def byte_bpe(folder: str) -> tiktoken.Encoding:
     """The 50k byte-level BPE of `folder`; it gives the same ids as the JSON file of the same name, faster."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 _TOKENS = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("n", pa.int64()), ("ids", pa.binary())])
 
 
-def tokenized(docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's token ids and the end id, as unsigned 16-bit numbers; a null text is empty."""
+def tokenized(docs: DataFrame, folder: str, end_id: int = END_ID) -> DataFrame:
+    """Each document's token ids and the end id, as unsigned 16-bit numbers; a null text is empty.
+
+    A special token's name in a text gets that token's id, as the vocabulary's JSON file has it.
+    """
 
     def run(batches):
-        encode = byte_bpe(folder).encode_ordinary
+        encode = partial(byte_bpe(folder).encode, allowed_special="all")
         for batch in T.sparing(batches):
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
-                ids = [np.array([*encode(x or ""), END_ID], "<u2") for x in rows.column("text").to_pylist()]
+                ids = [np.array([*encode(x or ""), end_id], "<u2") for x in rows.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("source").cast(pa.string()), pa.array(map(len, ids), pa.int64()),
                      pa.array([x.tobytes() for x in ids], pa.binary())], schema=_TOKENS)

@@ -62,7 +62,6 @@ def test_sizes_of_odd_rows(odd_documents, odd_rows, no_documents):
 def check_packed(rows, pieces):
     """Every document comes back whole from its pieces, and sequences have no gaps."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = sorted(np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4").tobytes() for _, t, _ in rows)
     sequences, documents_ = defaultdict(list), defaultdict(list)
     for p in pieces:
