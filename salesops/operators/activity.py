@@ -143,6 +143,17 @@ def talk_time_measures(config: ActivityConfig | None = None) -> dict[str, Measur
     }
 
 
+def rejected_wrap_times() -> Measure:
+    """Wrap times that are present but no HH:MM:SS, and so add nothing."""
+    return Measure(F.count_if(rejected_wrap_time(F.col("five_9_wrap_time_c"))))
+
+
+def rejected_lead_tiers() -> Measure:
+    """Tasks whose lead has a tier that is present but no whole number, and so adds nothing."""
+    tier = F.col("lead_tier_c")
+    return Measure(F.count_if(rejected_whole_number(tier) & (F.trim(tier) != "")))
+
+
 def wrap_time_measures() -> dict[str, Measure]:
     return {"sum_wrap_min": Measure(F.sum(wrap_time_minutes(F.col("five_9_wrap_time_c"))))}
 
@@ -212,13 +223,5 @@ def owner_workload(tasks: DataFrame) -> DataFrame:
                  .groupBy("owner_id").agg(F.count(F.lit(1)).alias("total_tasks")))
 
 
-def rejected_values(tasks_with_lead: DataFrame) -> DataFrame:
-    """Counts of wrap times and lead tiers that are present but invalid, for the run log."""
-    return tasks_with_lead.agg(
-        F.count(F.when(rejected_wrap_time(F.col("five_9_wrap_time_c")), 1)).alias("invalid_wrap_times"),
-        F.count(F.when(rejected_whole_number(F.col("lead_tier_c")), 1)).alias("invalid_lead_tiers"),
-    )
-
-
 def task_month(ts: str = "activity_timestamp") -> Column:
     return F.trunc(utc_date(ts), "month")

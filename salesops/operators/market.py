@@ -95,6 +95,28 @@ def holdout_lift(leads: DataFrame, treatment: str = "Treatment", control: str =
                .drop("_t_fd", "_c_fd"))
 
 
+def lift_interval(lifts: DataFrame, z: float = 1.96) -> DataFrame:
+    """The range that holds each market's true lift with 95% confidence (`z` sets another level): low and high.
+
+    Newcombe's interval for the difference of two shares, built from Wilson's for each arm, so that small
+    arms get wide ranges instead of none. Takes the rows of `holdout_lift`; markets without leads in
+    both arms are left out.
+    """
+    def wilson(rate: str, leads: str, side: int):
+        p, n = F.col(rate), F.col(leads)
+        middle, reach = p + z * z / (2 * n), z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))
+        return (middle + side * reach) / (1 + z * z / n)
+
+    treated, control = ("treatment_fd_rate", "treatment_leads"), ("control_fd_rate", "control_leads")
+
+    def margin(side: int):
+        return F.hypot(F.col(treated[0]) - wilson(*treated, side), F.col(control[0]) - wilson(*control, -side))
+
+    return lifts.where("treatment_leads > 0 and control_leads > 0").select(
+        "submarket_c", "treatment_leads", "control_leads", "lift",
+        (F.col("lift") - margin(-1)).alias("low"), (F.col("lift") + margin(1)).alias("high"))
+
+
 def time_to_delivery(leads: DataFrame) -> DataFrame:
     """Per market: delivered leads, and the lower median and maximum days from creation.
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 def plain_name(text: str) -> str:
     """`text` without case, accents and outer white space; white space and hyphens as single spaces."""
-    letters = (c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
-    return re.sub(r"[\s-]+", " ", "".join(letters).lower()).strip()
+    folded = unicodedata.normalize("NFD", unicodedata.normalize("NFD", text).casefold())
+    return re.sub(r"[\s-]+", " ", "".join(c for c in folded if not unicodedata.combining(c))).strip()
 
 
 def match_markets(leads: DataFrame, markets: DataFrame) -> DataFrame:

@@ -103,3 +103,17 @@ def running_max_within(sliced: DataFrame, group: list[str], order: list[str], va
     out = _attach(local, carry, group)
     return (out.withColumn(name, F.greatest(F.col("_run_local"), F.col("_run_before")))
                .drop("_v", "_run_local", "_run_before"))
+
+
+def running_sums_within(sliced: DataFrame, group: list[str], order: list[str], values: dict[str, Column]) -> DataFrame:
+    """On sliced rows: add a column per entry of `values`, its running sum in `order`, the row itself included."""
+    local_w = (Window.partitionBy(SLICE, *group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+                     .rowsBetween(Window.unboundedPreceding, 0))
+    local = sliced.withColumns({name: F.sum(value).over(local_w) for name, value in values.items()})
+    summary = sliced.groupBy(SLICE, *group).agg(*[F.sum(value).alias(name) for name, value in values.items()])
+    earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(SLICE, *group, *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in values])
+    carry = carry.where(F.col(f"_before_{next(iter(values))}").isNotNull())
+    out = _attach(local, carry, group)
+    return (out.withColumns({name: F.col(name) + F.coalesce(F.col(f"_before_{name}"), F.lit(0)) for name in values})
+               .drop(SLICE, *[f"_before_{name}" for name in values]))

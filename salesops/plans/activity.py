@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from salesops.operators import activity as act
 from salesops.operators import quota
 from salesops.operators import reports
 from salesops.plans import common
+from salesops.session import checkpoint_root
 
+log = logging.getLogger(__name__)
 
 
 def _tasks_with_lead(spark, data_dir, columns=None, task_columns=None) -> DataFrame:
@@ -49,12 +53,25 @@ def _per_rep(df: DataFrame, measures: dict) -> DataFrame:
     return act.rep_aggregate(df, ["owner_id"], measures)
 
 
+def _log_rejected(per_rep: DataFrame, what: str) -> DataFrame:
+    """Log the sum of the column `rejected`, and return the other columns.
+
+    The rows, one per rep, are kept in the shared checkpoint folder, so the tasks are read once for both.
+    """
+    checkpoint_root(per_rep.sparkSession)
+    rows = per_rep.checkpoint(eager=True)
+    log.info("%s rejected as invalid: %d", what, rows.agg(F.sum("rejected")).first()[0] or 0)
+    return rows.drop("rejected")
+
+
 def talk_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_rep(common.tasks(spark, data_dir, ["owner_id", "call_minutes"]), act.talk_time_measures())
 
 
 def wrap_time_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_rep(common.tasks(spark, data_dir, ["owner_id", "five_9_wrap_time_c"]), act.wrap_time_measures())
+    """After-call work per rep; each run logs how many wrap times of all tasks it rejected."""
+    tasks = common.tasks(spark, data_dir, ["owner_id", "five_9_wrap_time_c"])
+    return _log_rejected(_per_rep(tasks, {**act.wrap_time_measures(), "rejected": act.rejected_wrap_times()}), "wrap times")
 
 
 def contact_attempt_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +104,9 @@ def milestone_lag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_tier_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of lead tiers per rep; each run logs for how many tasks it rejected the lead's tier."""
     rows = _tasks_with_lead(spark, data_dir, ["lead_tier_c"], ["task_id", "owner_id", "who_id"])
-    return _per_rep(rows, act.lead_tier_measures())
+    return _log_rejected(_per_rep(rows, {**act.lead_tier_measures(), "rejected": act.rejected_lead_tiers()}), "lead tiers")
 
 
 def pooled_task_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +140,3 @@ def rep_activity_report(spark: SparkSession, data_dir: str, as_of=None,
     leads = common.leads(spark, data_dir, checked=True)
     personnel = common.personnel(spark, data_dir, checked=True)
     return reports.rep_activity_report(common.raw_tasks(spark, data_dir), leads, personnel, as_of, config)
-
-
-def rejected_report_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid wrap times and lead tiers among all tasks, counted for the run log."""
-    rows = _tasks_with_lead(spark, data_dir, ["lead_tier_c"],
-                            ["task_id", "who_id", "five_9_wrap_time_c"])
-    return act.rejected_values(rows)
-
-

@@ -8,7 +8,9 @@ from salesops.config import ActivityConfig
 from salesops.operators import activity as act
 from salesops.operators import attribution as attr
 from salesops.operators import market
+from salesops.operators import overlaps
 from salesops.operators import rollups
+from salesops.operators import sequences
 from salesops.plans import common
 
 CONTACT_COLUMNS = ["owner_id", "who_id", "activity_timestamp", "contact_flag"]
@@ -59,6 +61,17 @@ def call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.call_sessions(common.tasks(spark, data_dir, ["owner_id", "activity_timestamp"]))
 
 
+def rep_overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls that a rep logged while on another call."""
+    return overlaps.overlapping_calls(common.tasks(spark, data_dir, ["owner_id", "activity_timestamp", "call_minutes"]))
+
+
+def outcome_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of call outcomes common before a first delivery, and their share among other leads."""
+    tasks = common.tasks(spark, data_dir, ["who_id", "activity_timestamp", "call_disposition"])
+    return sequences.common_runs(sequences.lead_outcomes(tasks, common.leads(spark, data_dir)))
+
+
 def distinct_leads_touched_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct counts are unaffected by replays, so raw tasks are used."""
     return rollups.distinct_leads_touched(common.raw_tasks(spark, data_dir))
@@ -94,6 +107,11 @@ def holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.holdout_lift(common.leads(spark, data_dir))
 
 
+def holdout_lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's lift over its holdout with the range that chance allows."""
+    return market.lift_interval(market.holdout_lift(common.leads(spark, data_dir)))
+
+
 def market_time_to_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.time_to_delivery(common.leads(spark, data_dir))
 

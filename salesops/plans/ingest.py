@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesops.operators import ingest
 from salesops.operators.joins import left_lookup
 from salesops.plans import common
-from salesops.sources import read_table
+from salesops.sources import load, read_table
 from salesops.sources.schemas import TASKS
 from salesops.sources.sinks import activity_month, write_partitioned
 
@@ -38,11 +38,16 @@ def tasks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the tasks withheld from the clean table."""
-    versions = ingest.task_versions(common.raw_tasks(spark, data_dir))
+    """Every row of the exported tasks whose copies disagree, which a clean table can't take as they are."""
+    versions = ingest.task_versions(load(spark, data_dir, "task_exports"))
     return ingest.conflicting_tasks(versions, TASK_COLUMNS)
 
 
+def task_copy_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported tasks, one row each: where copies disagree, every column takes the value of most versions."""
+    return ingest.resolve_copies(ingest.task_versions(load(spark, data_dir, "task_exports")), TASKS)
+
+
 def ingest_tasks(spark: SparkSession, source: str, clean_path: str, conflict_path: str) -> dict:
     """Read raw task Parquet at `source` with the declared schema, write the clean table to
     `clean_path` (partitioned by `activity_month`) and the conflicts to `conflict_path`, both
@@ -69,10 +74,9 @@ def ingest_tasks(spark: SparkSession, source: str, clean_path: str, conflict_pat
 def enrich_tasks(tasks: DataFrame, leads: DataFrame, personnel: DataFrame) -> DataFrame:
     """Each task with its rep and manager and its lead's attributes; unmatched columns null.
 
-    Personnel is broadcast when its row count is within the checked bound. Leads grow with
-    the business, so they are joined by shuffle; tasks without a who_id are spread over the
-    reducers instead of meeting in one, and adaptive execution splits the partition of a lead
-    that holds a large share of the tasks.
+    The optimizer chooses how to join from the sizes of both tables. Tasks without a who_id are
+    spread over the reducers instead of meeting in one, and adaptive execution splits the
+    partition of a lead that holds a large share of the tasks.
     """
     reps = personnel.select("user_id", "sales_rep", "manager")
     with_rep = left_lookup(tasks, reps, "owner_id", "user_id", spread_by="task_id")

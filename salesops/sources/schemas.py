@@ -46,6 +46,7 @@ MARKETS = _struct(
 
 SCHEMAS = {
     "tasks": TASKS,
+    "task_exports": TASKS,
     "leads": LEADS,
     "lead_changes": LEAD_CHANGES,
     "personnel": PERSONNEL,

@@ -9,9 +9,9 @@ hour it belongs to however late it arrives.
 The hourly job decides lateness per task, from its own `loaded_at` against its
 `activity_timestamp`, rather than with a stream watermark: a watermark drops rows by the order
 in which they reach the stream, so the result would depend on arrival order. An hour closes
-once the latest load time the job has counted passes the end of the hour plus the allowance;
-each closed hour is then emitted once to a closed-hours table, while the hourly table itself
-stays exact whatever the arrival order.
+once the latest load time of any task read, late ones included, passes the end of the hour plus
+the allowance; it is then emitted to a closed-hours table, and again if a later read changes it.
+The hourly table itself stays exact whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -80,17 +80,18 @@ def hourly_contacts(tasks: DataFrame, allowance: dt.timedelta = LATENESS_ALLOWAN
                     with_clock: bool = False) -> DataFrame:
     """Per rep and clock hour: on-time tasks and contacts, each task counted once.
 
-    With `with_clock`, each row also carries `seen_through`, the latest load time among its
-    tasks; over the rows a micro-batch updates, its maximum is the latest load time the job has
-    counted, which is the clock that closes hours.
+    With `with_clock`, late tasks take part without being counted: each row also carries
+    `seen_through`, the latest load time among all its tasks, and rows may have no on-time task. Over
+    the rows a micro-batch updates, the maximum is the latest load time read, which is the clock that
+    closes hours.
     """
-    timely = (tasks.where(on_time(allowance))
-                   .select("task_id", "owner_id", "activity_timestamp", "contact_flag", "loaded_at")
-                   .dropDuplicates(["task_id"]))
-    measures = [F.count(F.lit(1)).alias("tasks"), F.count(F.when(F.col("contact_flag"), True)).alias("contacts")]
+    columns = ["task_id", "owner_id", "activity_timestamp", "contact_flag", "loaded_at"]
+    rows = tasks if with_clock else tasks.where(on_time(allowance))
+    rows = rows.select(*columns, on_time(allowance).alias("timely")).dropDuplicates(["task_id"])
+    measures = [F.count_if("timely").alias("tasks"), F.count_if(F.col("timely") & F.col("contact_flag")).alias("contacts")]
     if with_clock:
         measures.append(F.max("loaded_at").alias("seen_through"))
-    return timely.groupBy("owner_id", hour_start("activity_timestamp").alias("window_start")).agg(*measures)
+    return rows.groupBy("owner_id", hour_start("activity_timestamp").alias("window_start")).agg(*measures)
 
 
 CLOCK = "_clock"
@@ -104,25 +105,28 @@ def _closes(allowance: dt.timedelta):
 
 def upsert_hours(spark: SparkSession, batch: DataFrame, batch_id: int, result: str, closed: str,
                  allowance: dt.timedelta = LATENESS_ALLOWANCE) -> None:
-    """Upsert one micro-batch of hourly counts, advance the job's clock, and emit the hours the
-    clock has now closed that were not emitted before, each once, to `closed/batch_id=<n>`.
+    """Upsert one micro-batch of hourly counts, advance the job's clock, and emit to `closed/batch_id=<n>`
+    the hours closed by now that were not emitted before with these counts.
 
     When tasks reach the feed in load-time order, every on-time task of an hour is loaded by
-    the hour's end plus the allowance, so an hour is complete once the clock passes that point.
+    the hour's end plus the allowance, so an hour is complete once the clock passes that point. Otherwise
+    a task read later changes the hour, which is then emitted again. Counts never fall, so an
+    hour whose counts were emitted before hasn't changed since.
     A replayed batch reads only earlier batches and rewrites the same rows. Both logs are read
     from the oldest hour on that can have closed since the batch before, however long they are.
     """
     batch.persist(StorageLevel.DISK_ONLY)  # used twice; computing it again would update the state again
     try:
-        write_batch(batch.select(*HOURLY_SCHEMA.fieldNames()), result, batch_id)
-        seen, oldest = batch.agg(F.max("seen_through"), F.min("window_start")).first()
+        counted = F.col("tasks") > 0
+        write_batch(batch.where(counted).select(*HOURLY_SCHEMA.fieldNames()), result, batch_id)
+        seen, oldest = batch.agg(F.max("seen_through"), F.min(F.when(counted, F.col("window_start")))).first()
     finally:
         batch.unpersist()
     write_batch(spark.createDataFrame([(seen,)], CLOCK_SCHEMA), join_path(result, CLOCK), batch_id)
     earlier = F.when(F.col(BATCH) < batch_id, F.col("loaded_through"))
     clock, before = (read_log(spark, join_path(result, CLOCK), CLOCK_SCHEMA).where(F.col(BATCH) <= batch_id)
                      .agg(F.max("loaded_through"), F.max(earlier)).first())
-    if clock is None:
+    if clock is None or before is oldest is None:
         return
     # What had closed by the clock of the batch before was emitted then, unless this batch brought it.
     wait = allowance + dt.timedelta(hours=1)
@@ -130,10 +134,8 @@ def upsert_hours(spark: SparkSession, batch: DataFrame, batch_id: int, result: s
     recent = F.col("window_start") >= ts_literal(min(since))
     due = (read_current(spark, result, HOURLY_SCHEMA, HOURLY_KEYS, upto_batch=batch_id)
            .where(recent & (_closes(allowance) <= ts_literal(clock))))
-    emitted = read_log(spark, closed, HOURLY_SCHEMA).where(recent & (F.col(BATCH) < batch_id)).select(
-        F.col("owner_id").alias("_o"), F.col("window_start").alias("_w"))
-    fresh = due.join(emitted, F.col("owner_id").eqNullSafe(F.col("_o")) & (F.col("window_start") == F.col("_w")),
-                     "left_anti")
+    emitted = read_log(spark, closed, HOURLY_SCHEMA).where(recent & (F.col(BATCH) < batch_id))
+    fresh = due.exceptAll(emitted.select(*due.columns))
     write_batch(fresh, closed, batch_id)
 
 
@@ -218,7 +220,7 @@ def read_hourly_contacts(spark: SparkSession, result: str, final_before: dt.date
 
 
 def read_closed_hours(spark: SparkSession, result: str, closed: str | None = None) -> DataFrame:
-    """Every hour the job has emitted as closed, once each, with `batch_id` of its emission."""
+    """Every hour the job has emitted as closed, with `batch_id` of its emission; of several the last is right."""
     return read_log(spark, closed or join_path(result, "_closed"), HOURLY_SCHEMA)
 
 

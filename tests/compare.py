@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("tasks", "leads", "lead_changes", "personnel", "markets")
+TABLES = ("tasks", "task_exports", "leads", "lead_changes", "personnel", "markets")
 
 
 def duckdb_rows(sql: str, data_dir: str):

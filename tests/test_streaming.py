@@ -1,6 +1,7 @@
 """Streaming jobs: the final table after a stop and restart, with input arriving out of order in
 several files and replayed rows arriving in later batches, equals the batch result."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from salesops.functions.dates import ts_literal
 from salesops.plans import common, quality
 from salesops.sources import SchemaError
+from salesops.streaming import alerts
 from salesops.streaming import leads as lead_stream
 from salesops.streaming import tasks as task_stream
 from salesops.streaming.common import BATCH, compact_log, latest_base, read_log
 from tests.compare import assert_same_frames
+from tests.test_boundary_cases import _lead, _leads, _task, _tasks
 
 
 def _chunks(df, key, parts=3):
@@ -145,6 +148,68 @@ def test_closed_hours_emitted_once_with_final_counts(spark, sf001, workdir):
     marks = emitted.select(F.col("owner_id").alias("_o"), F.col("window_start").alias("_w"))
     same_key = F.col("owner_id").eqNullSafe(F.col("_o")) & (F.col("window_start") == F.col("_w"))
     assert_same_frames(emitted, final.join(marks, same_key, "left_semi"), keys)
-    clock = raw.where(task_stream.on_time()).agg(F.max("loaded_at")).first()[0]
+    clock = raw.agg(F.max("loaded_at")).first()[0]
     due = final.where(F.col("window_start") + F.expr("INTERVAL 49 HOURS") <= ts_literal(clock))
     assert due.count() == closed.count()
+
+
+def _hour_task(name, at, loaded, reached=True, **kw):
+    return _task(name, owner_id="U", activity_timestamp=at, loaded_at=loaded, contact_flag=reached, **kw)
+
+
+def test_changed_hours_are_emitted_again_and_late_tasks_move_the_clock(spark, workdir):
+    """Four made-up loads, each read by a run of its own: an hour, a late task that closes it, a task that changes it, a replay."""
+    hour, day = dt.datetime(2021, 2, 1, 9), dt.timedelta(days=1)
+    loads = [
+        [_hour_task("a", hour, hour + day)],
+        [_hour_task("late", hour - 9 * day, hour + 3 * day)],
+        [_hour_task("b", hour, hour + day, None)],
+        [_hour_task("b", hour, hour + day, None)],
+    ]
+    landing, result, late, ck = (os.path.join(workdir, n) for n in ("landing", "result", "late", "ck"))
+    seen = []
+    for n, rows in enumerate(loads):
+        _drop(_tasks(spark, *rows), landing, f"load{n}")
+        for q in task_stream.start_hourly_contacts(spark, landing, result, late, ck):
+            task_stream.run_to_end(q)
+        seen.append(sorted((r.window_start, r.tasks, r.contacts) for r in task_stream.read_closed_hours(spark, result).collect()))
+    assert seen == [[], [(hour, 1, 1)], [(hour, 1, 1), (hour, 2, 1)], [(hour, 1, 1), (hour, 2, 1)]]
+    assert [tuple(r) for r in task_stream.read_hourly_contacts(spark, result).collect()] == [("U", hour, 2, 1)]
+
+
+def test_alerts_are_raised_once_and_withdrawn(spark, workdir):
+    """Made-up leads and tasks in four loads, each read by a run of its own, with a contact that is known too late."""
+    day, hour = dt.timedelta(days=1), dt.timedelta(hours=1)
+    start = dt.datetime(2021, 2, 1, 9)
+
+    def contact(name, lead, at, loaded, reached=True):
+        return _task(name, who_id=lead, activity_timestamp=at, loaded_at=loaded, contact_flag=reached)
+
+    loads = [
+        ([("A", start), ("B", start), ("C", start + 5 * day)], [contact("1", "B", start + day, start + day)]),
+        ([("D", start)], [contact("2", "A", start + day + hour, start + day + hour), contact("3", "E", start - hour, start)]),
+        ([("E", start)], [contact("4", "A", start + hour, start + 2 * day), contact("5", "D", None, start + 2 * day)]),
+        ([("A", start)], [contact("4", "A", start + hour, start + 2 * day), contact("6", "D", start + hour, start + 2 * day, False)]),
+    ]
+    leads, tasks, result, ck = (os.path.join(workdir, n) for n in ("leads", "tasks", "result", "ck"))
+    events = []
+    for n, (new, made) in enumerate(loads):
+        _drop(_leads(spark, *[_lead(id=i, owner_id="u", created_date=at) for i, at in new]), leads, f"load{n}")
+        _drop(_tasks(spark, *made), tasks, f"load{n}")
+        task_stream.run_to_end(alerts.start_alerts(spark, leads, tasks, result, ck))
+        events.append(sorted((r.id, r.raised) for r in alerts.read_events(spark, result).collect()))
+    assert events == [[("A", True)], [("A", True), ("D", True)]] + [[("A", False), ("A", True), ("D", True)]] * 2
+    alerts.end_alerts(spark, result)
+    assert sorted(r.id for r in alerts.read_alerts(spark, result).collect()) == ["C", "D"]
+
+
+def test_alerts_in_many_batches_equal_one_pass(spark, sf0001, workdir):
+    leads, tasks, result, ck = (os.path.join(workdir, n) for n in ("leads", "tasks", "result", "ck"))
+    for n, (a, b) in enumerate(zip(_chunks(common.leads(spark, sf0001), "id"), _chunks(common.raw_tasks(spark, sf0001), "task_id")[::-1], strict=True)):
+        _drop(a, leads, f"load{n}")
+        _drop(b, tasks, f"load{n}")
+        task_stream.run_to_end(alerts.start_alerts(spark, leads, tasks, result, ck, max_files_per_trigger=1))
+    alerts.end_alerts(spark, result)
+    assert_same_frames(alerts.read_alerts(spark, result), alerts.unreached_lead_alerts(spark, sf0001), ["id"])
+    raised = alerts.read_events(spark, result).where("raised")
+    assert raised.count() == raised.select("id").distinct().count()
