@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesops.config import FunnelConfig
-from salesops.functions.dates import (add_days, days_between, monday_week, resolve_as_of,
+from salesops.functions.dates import (add_days, date_literal, days_between, monday_week, resolve_as_of,
                                       trailing_weeks_cutoff, utc_date)
 
 APP = "application_date_c"
@@ -166,6 +166,29 @@ def ownership_expiry(leads: DataFrame, hold_days: int = 21, cap_days: int = 45)
     return leads.withColumn("ownership_expiration_date", ownership_expiry_col(hold_days, cap_days))
 
 
+def stage_movement(leads: DataFrame, as_of=None) -> DataFrame:
+    """Per market and Monday week that is over: leads by their stage at the end of the week before and of this one.
+
+    Leads created in the week come from 'new', and leads that stay where they are count as well. A
+    milestone counts from the end of its week on, so leads are first added up by market and the weeks of
+    creation and milestones; only these groups, not single leads, are followed from week to week.
+    """
+    today = resolve_as_of(as_of).date()
+    last = today - dt.timedelta(days=(today.weekday() + 1) % 7 + 6)
+    milestones = [c for c, _, _ in FURTHEST_STAGE]
+    groups = leads.groupBy("submarket_c", "holdout_group", monday_week("created_date").alias("created"),
+                           *[monday_week(c).alias(c) for c in milestones]).agg(F.count(F.lit(1)).alias("leads"))
+    followed = groups.where(F.col("created") <= date_literal(last)).withColumn(
+        "week", F.explode(F.sequence("created", date_literal(last), F.expr("INTERVAL 7 DAYS"))))
+
+    def stage(reached_by: Column) -> Column:
+        return _chain([(F.col(c) <= reached_by, F.lit(label)) for c, label, _ in FURTHEST_STAGE], F.lit("else"))
+
+    before = F.when(F.col("created") == F.col("week"), "new").otherwise(stage(F.date_sub("week", 7)))
+    return followed.groupBy("submarket_c", "week", before.alias("from_stage"), stage(F.col("week")).alias("to_stage")).agg(
+        F.sum("leads").alias("leads"))
+
+
 def trailing_weeks(leads: DataFrame, as_of=None, weeks: int = 10) -> DataFrame:
     """Keep leads whose Monday creation week starts at or after the Sunday week of `as_of`
     minus `weeks` weeks. There is no upper bound.

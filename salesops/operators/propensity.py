@@ -5,9 +5,10 @@ arm, the milestones it has reached and the call work on it so far. The model lea
 that were open `horizon_days` ago, described as of that day and labelled by whether they
 delivered since; it then scores every lead that is open now, described the same way.
 
-The tasks are reduced to one row per lead before they meet the leads, so a lead with very many
-tasks is added up map-side. The labelled rows are checkpointed once, so the many passes of the
-fit do not rescan the tasks; only the model's coefficients reach the driver.
+The tasks are read once and reduced to one row per lead, for all the days that leads are described on, before
+they meet the leads; so a lead with very many tasks is added up map-side. These rows and the labelled
+ones are checkpointed, so the many passes of the fit do not rescan the tasks; only the model's coefficients
+reach the driver.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import resolve_as_of, ts_literal, utc_date
+from salesops.operators.ordered import number_within
 from salesops.session import checkpoint_root
 
 
@@ -47,16 +49,31 @@ def _days_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("SECOND", start, end) / F.lit(86400.0)
 
 
-def open_leads(leads: DataFrame, tasks: DataFrame, on: dt.datetime) -> DataFrame:
-    """Every lead created by `on` and not delivered by that day, with its features as known then."""
+def work_until(tasks: DataFrame, moments: list[dt.datetime]) -> DataFrame:
+    """Per lead id, the call work on it until each of `moments`: a struct for each, named `until_<moment>`."""
+    def until(moment: dt.datetime) -> Column:
+        done = F.col("activity_timestamp") <= ts_literal(moment)
+        return F.struct(
+            F.count_if(done).alias("tasks"), F.count_if(done & F.col("call_attempt_flag")).alias("attempts"),
+            F.count_if(done & F.col("contact_flag")).alias("contacts"), F.sum(F.when(done, F.col("call_minutes"))).alias("talk_minutes"),
+            F.max(F.when(done, F.col("activity_timestamp"))).alias("last_task")).alias(_until(moment))
+
+    checkpoint_root(tasks.sparkSession)
+    rows = tasks.where(F.col("who_id").isNotNull() & (F.col("activity_timestamp") <= ts_literal(max(moments))))
+    return rows.groupBy(F.col("who_id").alias("id")).agg(*map(until, moments)).checkpoint(eager=True)
+
+
+def _until(moment: dt.datetime) -> str:
+    return f"until_{moment:%Y%m%dT%H%M%S}"
+
+
+def open_leads(leads: DataFrame, work: DataFrame, on: dt.datetime) -> DataFrame:
+    """Every lead created by `on` and not delivered by that day, with its features as known then.
+
+    `work` comes from `work_until`, with `on` among its moments.
+    """
     now = ts_literal(on)
-    work = (tasks.where(F.col("who_id").isNotNull() & (F.col("activity_timestamp") <= now))
-                 .groupBy(F.col("who_id").alias("id")).agg(
-                     F.count(F.lit(1)).alias("tasks"),
-                     F.count(F.when(F.col("call_attempt_flag"), True)).alias("attempts"),
-                     F.count(F.when(F.col("contact_flag"), True)).alias("contacts"),
-                     F.sum("call_minutes").alias("talk_minutes"),
-                     F.max("activity_timestamp").alias("_last_task")))
+    work = work.select("id", f"{_until(on)}.*").withColumnRenamed("last_task", "_last_task")
     tier_digits = F.regexp_extract(F.coalesce(F.col("lead_tier_c"), F.lit("")), r"(\d+)", 1)
     tier = tier_digits.try_cast("double")
     delivered = F.col("first_delivery_date_c")
@@ -74,12 +91,12 @@ def open_leads(leads: DataFrame, tasks: DataFrame, on: dt.datetime) -> DataFrame
         F.lower(F.trim(F.coalesce(F.col("holdout_group"), F.lit("unknown")))).alias("arm"))
 
 
-def past_outcomes(leads: DataFrame, tasks: DataFrame, as_of: dt.datetime, config: PropensityConfig) -> DataFrame:
+def past_outcomes(leads: DataFrame, work: DataFrame, as_of: dt.datetime, config: PropensityConfig) -> DataFrame:
     """Leads that were open `horizon_days` before `as_of`, with `label` 1 if they have delivered since.
 
     Written once to the shared checkpoint folder, for the fit's many passes.
     """
-    rows = open_leads(leads, tasks, as_of - dt.timedelta(days=config.horizon_days))
+    rows = open_leads(leads, work, as_of - dt.timedelta(days=config.horizon_days))
     label = F.coalesce(F.col("first_delivery_date_c") <= utc_date(ts_literal(as_of)), F.lit(False))
     checkpoint_root(leads.sparkSession)
     return rows.withColumn("label", label.cast("double")).checkpoint(eager=True)
@@ -102,12 +119,18 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn("fd_probability", vector_to_array("probability")[1])
 
 
+def _scores(leads: DataFrame, work: DataFrame, on: dt.datetime, config: PropensityConfig) -> DataFrame:
+    """The leads open at `on`, scored by a model of what was known by then."""
+    model = propensity_pipeline(config).fit(past_outcomes(leads, work, on, config))
+    return score(model, open_leads(leads, work, on))
+
+
 def open_lead_scores(leads: DataFrame, tasks: DataFrame, as_of=None,
                      config: PropensityConfig | None = None) -> DataFrame:
     """Every lead open at `as_of` with its first-delivery probability (not sorted; rank downstream)."""
     config, now = config or PropensityConfig(), resolve_as_of(as_of)
-    model = propensity_pipeline(config).fit(past_outcomes(leads, tasks, now, config))
-    return score(model, open_leads(leads, tasks, now)).select(
+    work = work_until(tasks, [now, now - dt.timedelta(days=config.horizon_days)])
+    return _scores(leads, work, now, config).select(
         "id", "submarket_c", "owner_id", "created_date", F.col("tasks").cast("long").alias("tasks"),
         F.col("contacts").cast("long").alias("contacts"), "fd_probability")
 
@@ -119,19 +142,36 @@ def market_calibration(leads: DataFrame, tasks: DataFrame, as_of=None, config: P
     """
     config, today = config or PropensityConfig(), resolve_as_of(as_of).date()
     then = dt.datetime.combine(today - dt.timedelta(days=config.horizon_days), dt.time.max)
-    model = propensity_pipeline(config).fit(past_outcomes(leads, tasks, then, config))
+    work = work_until(tasks, [then, then - dt.timedelta(days=config.horizon_days)])
     came = F.coalesce(F.col("first_delivery_date_c") <= F.lit(today), F.lit(False))
-    return score(model, open_leads(leads, tasks, then)).groupBy("submarket_c").agg(
+    return _scores(leads, work, then, config).groupBy("submarket_c").agg(
         F.count(F.lit(1)).alias("leads"), F.sum("fd_probability").alias("predicted"), F.count_if(came).alias("delivered"))
 
 
+def rescored_leads(leads: DataFrame, tasks: DataFrame, as_of=None, config: PropensityConfig | None = None) -> DataFrame:
+    """Leads open on the day of `as_of` and the day before, ranked by how far their score moved between the two.
+
+    Each day's scores come from that day's model, and so from outcomes known by its end. The rank is given slice by
+    slice of the ordered leads, not in one task.
+    """
+    config, today = config or PropensityConfig(), resolve_as_of(as_of).date()
+    now = dt.datetime.combine(today, dt.time.max)
+    before, horizon = now - dt.timedelta(days=1), dt.timedelta(days=config.horizon_days)
+    work = work_until(tasks, [now, before, now - horizon, before - horizon])
+    new = _scores(leads, work, now, config).select("id", "owner_id", F.col("fd_probability").alias("score"))
+    old = _scores(leads, work, before, config).select("id", F.col("fd_probability").alias("score_before"))
+    rows = new.join(old, "id").withColumn("change", F.col("score") - F.col("score_before")).withColumn("order", -F.abs("change"))
+    return number_within(rows, [], ["order", "id"], "queue_rank").drop("order")
+
+
 def holdout_auc(leads: DataFrame, tasks: DataFrame, as_of=None, config: PropensityConfig | None = None,
                 holdout_share: float = 0.2, seed: int = 7) -> float:
     """Area under the ROC curve on a held-out share of the leads whose outcome is known."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     config = config or PropensityConfig()
-    labelled = past_outcomes(leads, tasks, resolve_as_of(as_of), config)
+    now = resolve_as_of(as_of)
+    labelled = past_outcomes(leads, work_until(tasks, [now - dt.timedelta(days=config.horizon_days)]), now, config)
     held = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1000)) < int(holdout_share * 1000)
     model = propensity_pipeline(config).fit(labelled.where(~held))
     scored = model.transform(labelled.where(held))

@@ -48,6 +48,11 @@ def ownership_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("id", "ownership_expiration_date"))
 
 
+def launch_stage_movement(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How many treatment leads of the pre-launch markets moved from which stage to which, week over week."""
+    return fun.stage_movement(fun.cohort_leads(common.leads(spark, data_dir), common.markets(spark, data_dir)), as_of)
+
+
 def first_contact_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return (fun.first_contact_stage(common.leads(spark, data_dir))
                .select("id", "first_contacted_stage"))

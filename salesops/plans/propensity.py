@@ -26,3 +26,8 @@ def lead_fd_propensity_auc(spark: SparkSession, data_dir: str, as_of=None) -> fl
     """Held-out area under the ROC curve of the propensity model on these tables."""
     return propensity.holdout_auc(common.leads(spark, data_dir),
                                   common.tasks(spark, data_dir, TASK_COLUMNS), as_of)
+
+
+def lead_rescore_queue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Open leads in the order in which their score moved since the night before."""
+    return propensity.rescored_leads(common.leads(spark, data_dir), common.tasks(spark, data_dir, TASK_COLUMNS), as_of)

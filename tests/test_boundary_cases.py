@@ -29,7 +29,7 @@ def _lead(**kw):
 
 def _task(task_id="T1", **kw):
     row = dict.fromkeys(TASKS.fieldNames())
-    row.update(task_id=task_id, subject="Call", **kw)
+    row.update({"task_id": task_id, "subject": "Call", **kw})
     return Row(**row)
 
 
