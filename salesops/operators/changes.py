@@ -52,13 +52,17 @@ def classify(changes: DataFrame, leads: DataFrame) -> DataFrame:
     return joined.withColumn("value", value).withColumn("status", status).drop("_lead", "_lm")
 
 
+def valid_changes(changes: DataFrame) -> DataFrame:
+    """The changes to a known column whose new value is null or parses, with `value`, the parsed one as text."""
+    value = parsed_value(F.col("field"), F.col("new_value"))
+    return (changes.where(F.col("field").isin(list(EDITABLE))).withColumn("value", value)
+            .where(F.col("new_value").isNull() | F.col("value").isNotNull()))
+
+
 def winning_changes(changes: DataFrame, leads: DataFrame) -> DataFrame:
     """Per lead and column: the valid change with the latest changed_at, ties to the larger
     change_id, if it is later than the snapshot: lead_id, field, changed_at, value."""
-    value = parsed_value(F.col("field"), F.col("new_value"))
-    valid = (changes.where(F.col("field").isin(list(EDITABLE))).withColumn("value", value)
-             .where(F.col("new_value").isNull() | F.col("value").isNotNull()))
-    best = valid.groupBy("lead_id", "field").agg(F.max(F.struct("changed_at", "change_id", "value")).alias("_w"))
+    best = valid_changes(changes).groupBy("lead_id", "field").agg(F.max(F.struct("changed_at", "change_id", "value")).alias("_w"))
     snapshot = leads.select(F.col("id").alias("lead_id"), F.col("last_modified_date").alias("_lm"))
     return (best.join(snapshot, "lead_id").where(F.col("_w.changed_at") > F.col("_lm"))
                 .select("lead_id", "field", F.col("_w.changed_at").alias("changed_at"), F.col("_w.value").alias("value")))
@@ -75,14 +79,16 @@ def merge_winners(leads: DataFrame, winners: DataFrame) -> DataFrame:
 
 def merge_per_lead(leads: DataFrame, per_lead: DataFrame, how: str) -> DataFrame:
     """`leads` with the changes of `per_lead`: lead_id, and for each editable column a struct with
-    changed_at and value, or null where the column keeps its value. `how` is the kind of join."""
+    changed_at and value, or null where the column keeps its value. Changes no later than the lead's
+    last_modified_date are in it already. `how` is the kind of join."""
     joined = leads.join(per_lead, leads["id"] == per_lead["lead_id"], how)
     out = []
     for f in LEADS.fields:
         name = f.name
         if name in EDITABLE:
             won = per_lead[name]
-            out.append(F.when(won.isNotNull(), won["value"].cast(f.dataType)).otherwise(leads[name]).alias(name))
+            later = won["changed_at"] > leads["last_modified_date"]
+            out.append(F.when(later, won["value"].cast(f.dataType)).otherwise(leads[name]).alias(name))
         elif name == "last_modified_date":
             out.append(F.greatest(leads[name], *[per_lead[n]["changed_at"] for n in EDITABLE]).alias(name))
         else:

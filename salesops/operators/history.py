@@ -37,15 +37,18 @@ def lead_history(leads: DataFrame, changes: DataFrame, fields: list[str] | None
 
 
 def contact_ownership(tasks: DataFrame, leads: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per rep: successful contacts with leads that they, others or nobody known owned at that moment."""
-    contacts = (tasks.where(F.col("contact_flag") & F.col("owner_id").isNotNull() & F.col("activity_timestamp").isNotNull())
-                .join(leads.select(F.col("id").alias("who_id")), "who_id", "left_semi"))
-    owned = lead_history(leads, changes, ["owner_id"]).select(
-        F.col("id").alias("_lead"), "valid_from", "valid_to", F.col("value").alias("_owner"))
-    then = ((F.col("who_id") == F.col("_lead")) & (F.col("activity_timestamp") >= F.col("valid_from"))
-            & (F.col("valid_to").isNull() | (F.col("activity_timestamp") < F.col("valid_to"))))
+    """Per rep: successful contacts with leads that they, others or nobody known owned at that moment.
+
+    A lead's owners come as one row, so that contacts are joined once, on the lead alone, and
+    adaptive execution can split a lead with very many contacts.
+    """
+    contacts = tasks.where(F.col("contact_flag") & F.col("owner_id").isNotNull() & F.col("activity_timestamp").isNotNull())
+    owned = lead_history(leads, changes, ["owner_id"]).groupBy(F.col("id").alias("who_id")).agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", "value"))).alias("owners"))
+    then = F.filter("owners", lambda o: o["valid_from"] <= F.col("activity_timestamp"))
+    rows = contacts.join(owned, "who_id").select("owner_id", F.try_element_at(then, F.lit(-1))["value"].alias("_owner"))
     same = F.col("_owner") == F.col("owner_id")
-    return contacts.join(owned, then, "left").groupBy("owner_id").agg(
+    return rows.groupBy("owner_id").agg(
         F.count(F.lit(1)).alias("contacts"), F.count_if(same).alias("own"), F.count_if(~same).alias("others"),
         F.count_if(F.col("_owner").isNull()).alias("unknown"))
 

@@ -30,20 +30,24 @@ TASK_COLUMNS = ["task_id", "owner_id", "who_id", "activity_timestamp", "contact_
 
 
 def rep_activity_rows(tasks: DataFrame, leads: DataFrame, personnel: DataFrame, as_of=None,
-                      config: ActivityConfig | None = None) -> DataFrame:
+                      config: ActivityConfig | None = None, replays: bool = True) -> DataFrame:
     """Reported tasks with their eleven keys and the columns the measures read.
 
     Quota numbers and owner totals are taken over all tasks, before the report keeps only tasks
     of reps with a manager and with a disposition. Each of the three removes replayed tasks from
-    the columns that it reads itself.
+    the columns that it reads itself, unless `replays` says that there are none.
     """
     config = config or ActivityConfig()
     as_of = resolve_as_of(as_of)
-    numbered = quota_sequence(distinct_tasks(tasks, QUOTA_COLUMNS), config)
-    labelled = quota_attainment(distinct_tasks(tasks, TASK_COLUMNS), numbered, config)
+
+    def once(columns: list[str]) -> DataFrame:
+        return distinct_tasks(tasks, columns) if replays else tasks.select(*dict.fromkeys(["task_id", *columns]))
+
+    numbered = quota_sequence(once(QUOTA_COLUMNS), config)
+    labelled = quota_attainment(once(TASK_COLUMNS), numbered, config)
     reps = personnel.where(F.col("manager").isNotNull()).select("user_id", "manager", "sales_rep")
     # Owner totals matter only for reps with a manager, so they are attached to the reps.
-    totals = act.owner_workload(distinct_tasks(tasks, ["owner_id"]))
+    totals = act.owner_workload(once(["owner_id"]))
     reps = inner_lookup(totals, reps, "owner_id", "user_id")
     rows = inner_lookup(labelled.where(F.col("call_disposition").isNotNull()),
                         reps.withColumnRenamed("owner_id", "_rep"), "owner_id", "_rep")
@@ -60,13 +64,13 @@ def rep_activity_rows(tasks: DataFrame, leads: DataFrame, personnel: DataFrame,
 
 
 def rep_activity_report(tasks: DataFrame, leads: DataFrame, personnel: DataFrame, as_of=None,
-                        config: ActivityConfig | None = None) -> DataFrame:
+                        config: ActivityConfig | None = None, replays: bool = True) -> DataFrame:
     """Per manager, rep and task profile: volume, recency, outcome, quota and pooled work.
 
-    Rows of `tasks` with the same task_id must be exact copies.
+    Rows of `tasks` with the same task_id must be exact copies; pass `replays` false if there are none.
     """
     config = config or ActivityConfig()
-    rows = rep_activity_rows(tasks, leads, personnel, as_of, config)
+    rows = rep_activity_rows(tasks, leads, personnel, as_of, config, replays)
     measures = {
         "total_tasks": act.Measure(F.max("total_tasks"), "max"),
         **act.contact_attempt_measures(),

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesops.operators import ingest
 from salesops.operators.joins import left_lookup
 from salesops.plans import common
+from salesops.session import job_folder
 from salesops.sources import load, read_table
 from salesops.sources.schemas import TASKS
 from salesops.sources.sinks import activity_month, write_partitioned
@@ -31,6 +31,14 @@ ENRICHED_COLUMNS = [
 ]
 
 
+def stored_versions(raw: DataFrame) -> DataFrame:
+    """The distinct rows of `raw` (see `ingest.task_versions`), written once to the shared folder for several uses."""
+    spark, versions = raw.sparkSession, ingest.task_versions(raw)
+    path = job_folder(spark, "task_versions")
+    versions.write.parquet(path)
+    return spark.read.schema(versions.schema).parquet(path)
+
+
 def tasks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean task table: one row per task whose copies agree, all fifteen columns."""
     versions = ingest.task_versions(common.raw_tasks(spark, data_dir))
@@ -53,19 +61,14 @@ def ingest_tasks(spark: SparkSession, source: str, clean_path: str, conflict_pat
     `clean_path` (partitioned by `activity_month`) and the conflicts to `conflict_path`, both
     replacing earlier output, and return the load counts.
 
-    The versions table is computed once and kept on executor disk for the three outputs; if
-    an executor is lost its blocks are recomputed from the source files.
+    The versions table is computed once and written to the shared folder for the three outputs.
     """
-    raw = read_table(spark, source, "tasks")
-    versions = ingest.task_versions(raw).persist(StorageLevel.DISK_ONLY)
-    try:
-        clean = ingest.clean_tasks(versions, TASK_COLUMNS)
-        write_partitioned(clean.withColumn("activity_month", activity_month(F.col("activity_timestamp"))),
-                          clean_path, "activity_month")
-        write_partitioned(ingest.conflicting_tasks(versions, TASK_COLUMNS), conflict_path)
-        counts = ingest.load_counts(versions).first().asDict()
-    finally:
-        versions.unpersist()
+    versions = stored_versions(read_table(spark, source, "tasks"))
+    clean = ingest.clean_tasks(versions, TASK_COLUMNS)
+    write_partitioned(clean.withColumn("activity_month", activity_month(F.col("activity_timestamp"))),
+                      clean_path, "activity_month")
+    write_partitioned(ingest.conflicting_tasks(versions, TASK_COLUMNS), conflict_path)
+    counts = ingest.load_counts(versions).first().asDict()
     counts = {k: int(v or 0) for k, v in counts.items()}
     log.info("task ingest from %s: %s", source, ", ".join(f"{k}={v}" for k, v in counts.items()))
     return counts

@@ -14,7 +14,7 @@ from salesops.functions.dates import resolve_as_of
 from salesops.functions.parsing import rejected_whole_number, rejected_wrap_time
 from salesops.operators import activity, changes, ingest, quality, reports
 from salesops.plans import common
-from salesops.plans.ingest import TASK_COLUMNS
+from salesops.plans.ingest import TASK_COLUMNS, stored_versions
 from salesops.session import job_folder, join_path
 from salesops.sources import require_unique_key
 
@@ -61,7 +61,7 @@ def run_nightly(spark: SparkSession, data_dir: str, out_dir: str, as_of=None,
         counts.append((name, written.count()))
         return written
 
-    versions = ingest.task_versions(common.raw_tasks(spark, data_dir))
+    versions = stored_versions(common.raw_tasks(spark, data_dir))
     tasks = publish("tasks", ingest.clean_tasks(versions, TASK_COLUMNS))
     publish("task_conflicts", ingest.conflicting_tasks(versions, TASK_COLUMNS))
     leads = publish("leads", changes.merge_winners(raw_leads, changes.winning_changes(feed, raw_leads)))
@@ -74,7 +74,7 @@ def run_nightly(spark: SparkSession, data_dir: str, out_dir: str, as_of=None,
     tiers = publish("rejected_tiers", reported.where(rejected_whole_number(F.col("lead_tier_c")) & (F.trim("lead_tier_c") != "")))
     if rules.strict and (wraps.where("length(five_9_wrap_time_c) = 8").limit(1).count() or tiers.limit(1).count()):
         raise RejectedValues(f"invalid wrap times or tiers; see {run}")
-    publish("rep_activity_report", reports.rep_activity_report(tasks, leads, personnel, now, rules))
+    publish("rep_activity_report", reports.rep_activity_report(tasks, leads, personnel, now, rules, replays=False))
     publish("launch_funnel_report", reports.launch_funnel_report(leads, tasks, common.markets(spark, data_dir), now, funnel_config))
     log.info("nightly run %s: %s", run, ", ".join(f"{n}={k}" for n, k in counts))
     result = spark.createDataFrame(counts, "table_name string, rows long").coalesce(1)

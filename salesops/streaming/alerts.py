@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesops.functions.dates import ts_literal
 from salesops.session import job_folder, join_path
-from salesops.streaming.common import (BATCH, read_current, read_log, run_to_end, stream_table, use_rocksdb_state,
+from salesops.streaming.common import (BATCH, read_batch, read_current, read_log, run_to_end, stream_table, use_rocksdb_state,
                                        write_batch)
 from salesops.streaming.tasks import CLOCK, CLOCK_SCHEMA, table_source
 
@@ -69,18 +68,15 @@ def update_alerts(spark: SparkSession, batch: DataFrame, batch_id: int, states:
     Looked at are the leads of this batch and those whose time ran out since the batch before; only
     they can change.
     """
-    batch.persist(StorageLevel.DISK_ONLY)  # used three times; computing it again would update the state again
-    try:
-        write_batch(batch.select(*LEAD_STATE.fieldNames()), states, batch_id)
-        seen = batch.agg(F.max("seen_through")).first()[0]
-    finally:
-        batch.unpersist()
+    write_batch(batch, states, batch_id)
+    written = read_batch(spark, states, batch_id, batch.schema)
+    seen = written.agg(F.max("seen_through")).first()[0]
     write_batch(spark.createDataFrame([(seen,)], CLOCK_SCHEMA), join_path(states, CLOCK), batch_id)
     clocks = read_log(spark, join_path(states, CLOCK), CLOCK_SCHEMA).where(F.col(BATCH) <= batch_id)
     clock, before = clocks.agg(F.max("loaded_through"), F.max(F.when(F.col(BATCH) < batch_id, F.col("loaded_through")))).first()
     if clock is None:
         return
-    touched = read_log(spark, states, LEAD_STATE).where(F.col(BATCH) == batch_id).select(*LEAD_STATE.fieldNames())
+    touched = written.select(*LEAD_STATE.fieldNames())
     waiting = F.col("created_date") <= ts_literal(clock - allowed)
     if before is not None:
         waiting &= F.col("created_date") > ts_literal(before - allowed)

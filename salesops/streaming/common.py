@@ -65,6 +65,11 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(join_path(folder, f"{BATCH}={batch_id}"))
 
 
+def read_batch(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame:
+    """The rows of one micro-batch as written; using the batch itself again would update its state again."""
+    return spark.read.schema(schema).parquet(join_path(folder, f"{BATCH}={batch_id}"))
+
+
 def read_log(spark: SparkSession, folder: str, schema) -> DataFrame:
     """Every row of an upsert log with its `batch_id`; empty if nothing was written yet."""
     with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])

@@ -1,16 +1,15 @@
 """The lead change feed applied continuously: each micro-batch upserts the leads it changed.
 
-The starting lead snapshot is a static table; the change feed is a stream. Each change is
-classified against the snapshot (unknown lead, unparseable value, stale, usable; see
-`salesops.operators.changes`). Usable changes feed a streaming aggregation that keeps, per lead
+The starting lead snapshot is a static table; the change feed is a stream. Changes whose value
+parses feed a streaming aggregation that keeps, per lead
 and field, the maximum of (changed_at, change_id, value): a change that arrives after a later
 one for the same field loses to it, a replayed change changes nothing, and the outcome does
 not depend on arrival order or batch sizes, so the final table equals the batch merge with
 every change counted.
 
 The state is one row per lead with a winner column per field, so in update mode a micro-batch
-hands over every winning change so far of each lead it touched. Those are applied to the
-lead's snapshot row and the new version is written to the lead log
+hands over every winning change so far of each lead it touched. Only these few rows meet the
+snapshot, once: those later than the lead's snapshot row are applied to it and the new version is written to the lead log
 (`salesops.streaming.common`); the log is only read by readers, never by the stream.
 Unknown-lead and unparseable changes go to a side table by a second query over the same feed.
 """
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesops.operators.changes import EDITABLE, classify, merge_per_lead
+from salesops.operators.changes import EDITABLE, classify, merge_per_lead, valid_changes
 from salesops.plans import common
 from salesops.session import join_path, job_folder
 from salesops.sources.schemas import LEADS
@@ -32,13 +31,12 @@ from salesops.streaming.tasks import table_source
 REJECTED = ("void", "unknown_lead")
 
 
-def lead_winners(classified: DataFrame) -> DataFrame:
-    """Per lead, one column per editable field holding the usable change with the latest
+def lead_winners(changes: DataFrame) -> DataFrame:
+    """Per lead, one column per editable field holding the valid change with the latest
     changed_at, ties to the larger change_id, as a struct (changed_at, change_id, value); NULL
-    where no usable change touched the field."""
-    usable = classified.where(F.col("status") == F.lit("usable"))
+    where no valid change touched the field."""
     change = F.struct("changed_at", "change_id", "value")
-    return usable.groupBy("lead_id").agg(
+    return valid_changes(changes).groupBy("lead_id").agg(
         *[F.max(F.when(F.col("field") == F.lit(f), change)).alias(f) for f in EDITABLE])
 
 
@@ -59,11 +57,10 @@ def start_lead_change_merge(spark: SparkSession, snapshot: DataFrame, folder: st
     side table of rejected changes at `rejected`. Progress lives under `checkpoint`."""
     use_rocksdb_state(spark)
     changes = stream_table(spark, folder, "lead_changes", glob, max_files_per_trigger)
-    classified = classify(changes, snapshot)
-    merge = (lead_winners(classified).writeStream.queryName("lead_change_merge").outputMode("update")
+    merge = (lead_winners(changes).writeStream.queryName("lead_change_merge").outputMode("update")
              .option("checkpointLocation", join_path(checkpoint, "merge"))
              .foreachBatch(lambda batch, batch_id: upsert_batch(snapshot, log, batch, batch_id)))
-    side = (classified.where(F.col("status").isin(*REJECTED)).dropDuplicates(["change_id"]).writeStream.queryName("rejected_changes")
+    side = (classify(changes, snapshot).where(F.col("status").isin(*REJECTED)).dropDuplicates(["change_id"]).writeStream.queryName("rejected_changes")
             .format("parquet").option("path", rejected)
             .option("checkpointLocation", join_path(checkpoint, "rejected")))
     if once:

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesops.functions.dates import hour_start, monday_week, ts_literal, utc_date
 from salesops.session import join_path, job_folder
-from salesops.streaming.common import (BATCH, read_current, read_log, run_to_end, stream_table,
+from salesops.streaming.common import (BATCH, read_batch, read_current, read_log, run_to_end, stream_table,
                                        use_rocksdb_state, write_batch)
 
 DAILY_KEYS = ["owner_id", "activity_day"]
@@ -115,13 +114,9 @@ def upsert_hours(spark: SparkSession, batch: DataFrame, batch_id: int, result: s
     A replayed batch reads only earlier batches and rewrites the same rows. Both logs are read
     from the oldest hour on that can have closed since the batch before, however long they are.
     """
-    batch.persist(StorageLevel.DISK_ONLY)  # used twice; computing it again would update the state again
-    try:
-        counted = F.col("tasks") > 0
-        write_batch(batch.where(counted).select(*HOURLY_SCHEMA.fieldNames()), result, batch_id)
-        seen, oldest = batch.agg(F.max("seen_through"), F.min(F.when(counted, F.col("window_start")))).first()
-    finally:
-        batch.unpersist()
+    write_batch(batch, result, batch_id)
+    written = read_batch(spark, result, batch_id, batch.schema)
+    seen, oldest = written.agg(F.max("seen_through"), F.min(F.when(F.col("tasks") > 0, F.col("window_start")))).first()
     write_batch(spark.createDataFrame([(seen,)], CLOCK_SCHEMA), join_path(result, CLOCK), batch_id)
     earlier = F.when(F.col(BATCH) < batch_id, F.col("loaded_through"))
     clock, before = (read_log(spark, join_path(result, CLOCK), CLOCK_SCHEMA).where(F.col(BATCH) <= batch_id)
@@ -133,7 +128,7 @@ def upsert_hours(spark: SparkSession, batch: DataFrame, batch_id: int, result: s
     since = [t for t in (before and before - wait, oldest) if t is not None]
     recent = F.col("window_start") >= ts_literal(min(since))
     due = (read_current(spark, result, HOURLY_SCHEMA, HOURLY_KEYS, upto_batch=batch_id)
-           .where(recent & (_closes(allowance) <= ts_literal(clock))))
+           .where((F.col("tasks") > 0) & recent & (_closes(allowance) <= ts_literal(clock))))
     emitted = read_log(spark, closed, HOURLY_SCHEMA).where(recent & (F.col(BATCH) < batch_id))
     fresh = due.exceptAll(emitted.select(*due.columns))
     write_batch(fresh, closed, batch_id)
@@ -213,7 +208,7 @@ def read_hourly_contacts(spark: SparkSession, result: str, final_before: dt.date
                          allowance: dt.timedelta = LATENESS_ALLOWANCE) -> DataFrame:
     """The current hourly table; with `final_before`, only hours that can no longer change by
     then (the hour and the lateness allowance have both passed)."""
-    df = read_current(spark, result, HOURLY_SCHEMA, HOURLY_KEYS)
+    df = read_current(spark, result, HOURLY_SCHEMA, HOURLY_KEYS).where("tasks > 0")
     if final_before is not None:
         df = df.where(_closes(allowance) <= ts_literal(final_before))
     return df
