@@ -37,6 +37,10 @@ BESIDE_NAMES = set(
     "consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr login menu modal nav navbar navigation newsletter "
     "notice notices notification overlay pager pagination popup promo promotion related reply replies search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget widgets complementary masthead topbar".split())
+#: Words that make a class one of states, such as has-sidebar or comments-open, which say nothing of what the element is.
+STATES = set("has with without no not is open opened closed enabled disabled allowed layout on off".split())
+#: An element's own reasons to be beside the article: none, its class, id or role, its tag, or being a header that no article holds.
+FREE, NAMED, TAGGED, HEADER = range(4)
 #: Open elements from which on the tree gets no deeper, but for what is beside or within the article.
 DEPTH = 60
 #: Texts that a node keeps count of; the rarest go first.
@@ -48,12 +52,18 @@ PAGES = 8
 class Node:
     """An element, or in a wrapper the same element of many pages: how many had a text there, and by hash how many had which."""
 
-    __slots__ = ("label", "children", "beside", "article", "pages", "counts", "fixed")
+    __slots__ = ("label", "children", "beside", "article", "reason", "core", "pages", "counts", "fixed")
 
     def __init__(self, label: str, beside: bool = False, article: bool = False):
         self.label, self.children, self.beside, self.article = label, [], beside, article
+        self.reason, self.core = FREE, False
         self.pages, self.counts, self.fixed = 0, {}, frozenset()
 
+    def settle(self, parent: Node) -> None:
+        """Tell from its parent and itself whether the element is beside the article, and whether it is within it."""
+        self.beside = parent.beside or self.reason in (NAMED, TAGGED) or (self.reason == HEADER and not parent.article)
+        self.article = parent.article or (self.core and not self.beside)
+
     def shape(self) -> str:
         return f"{self.label}({','.join(c.shape() for c in self.children)})" if self.children else self.label
 
@@ -81,36 +91,114 @@ def _names(attributes: str) -> str:
     return " ".join(x.strip("\"'") for x in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
 
 
-def _place(parent: Node, tag: str, names: str) -> tuple[bool, bool]:
-    """Whether an element is beside the article, and whether it is within it."""
-    beside = (parent.beside or tag in BESIDE or (tag == "header" and not parent.article)
-              or (bool(names) and tag not in ("html", "body") and not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))))
-    return beside, parent.article or (not beside and (tag in ("article", "main") or "main" in names.split()))
+def _named_beside(tag: str, names: str) -> bool:
+    """Whether a class, id or role says that an element is not the article; of main and article only a whole name does."""
+    for name in names.split():
+        words = [name] if tag in ("main", "article") else re.split(r"[^a-z]+", name)
+        if not BESIDE_NAMES.isdisjoint(words) and STATES.isdisjoint(words):
+            return True
+    return False
+
+
+def _node(parent: Node, tag: str, names: str) -> Node:
+    node = Node(f"{tag}.{re.sub(r'[0-9]+', '0', names)}" if names else tag)
+    if tag in BESIDE:
+        node.reason = TAGGED
+    elif names and tag not in ("html", "body") and _named_beside(tag, names):
+        node.reason = NAMED
+    elif tag == "header":
+        node.reason = HEADER
+    node.core = tag in ("article", "main") or "main" in names.split()
+    node.settle(parent)
+    return node
 
 
 def _child(parent: Node, tag: str, attributes: str) -> Node:
-    names = _names(attributes)
-    label = f"{tag}.{re.sub(r'[0-9]+', '0', names)}" if names else tag
+    node = _node(parent, tag, _names(attributes))
     if tag in REPEATED:
         for child in parent.children:
-            if child.label == label:
+            if child.label == node.label:
                 return child
-    node = Node(label, *_place(parent, tag, names))
     parent.children.append(node)
     return node
 
 
 def _deep_child(parent: Node, tag: str, attributes: str) -> Node:
     """The parent itself, or if the element's place by the article is another, one node for all such elements in it."""
-    beside, article = _place(parent, tag, _names(attributes))
-    if (beside, article) == (parent.beside, parent.article):
+    node = _node(parent, tag, _names(attributes))
+    if (node.beside, node.article) == (parent.beside, parent.article):
         return parent
-    label = f"#{beside:d}{article:d}"
+    node.label = f"#{node.beside:d}{node.article:d}"
     for child in parent.children:
-        if child.label == label:
+        if child.label == node.label:
             return child
-    parent.children.append(Node(label, beside, article))
-    return parent.children[-1]
+    parent.children.append(node)
+    return node
+
+
+def _free_article(root: Node, blocks: list[tuple[Node, str]]) -> None:
+    """Where class words alone would take away the article, let them not count for what holds it.
+
+    That is so if they leave no article or main of the page, or on a page without these less than a tenth of its text. What
+    is freed is the article with the most text and all that holds it, or else each element that holds most of the text.
+    """
+    own: dict[int, int] = {}
+    for node, text in blocks:
+        own[id(node)] = own.get(id(node), 0) + len(text)
+    cores: list[tuple[int, list[Node]]] = []
+    sizes: dict[int, int] = {}
+
+    def visit(node: Node, path: list[Node]) -> int:
+        size = own.get(id(node), 0) + sum(visit(c, [*path, c]) for c in node.children if c.reason != TAGGED)
+        sizes[id(node)] = size
+        if node.core and size:
+            cores.append((size, path))
+        return size
+
+    total = visit(root, [])
+    if cores:
+        if any(not path[-1].beside for _, path in cores):
+            return
+        path = max(cores, key=lambda x: x[0])[1]
+    else:
+        if 10 * sum(len(t) for n, t in blocks if not n.beside) >= total:
+            return
+        path, node = [], root
+        while node is not None:
+            node = next((c for c in node.children if 2 * sizes.get(id(c), 0) > total), None)
+            path += [node] if node else []
+    for node in path:
+        node.reason = FREE
+    waiting = [root]
+    while waiting:
+        node = waiting.pop()
+        for child in node.children:
+            child.settle(node)
+        waiting += node.children
+
+
+def _condense(root: Node, blocks: list[tuple[Node, str]]) -> list[tuple[Node, str]]:
+    """Make siblings of equal shape one node, so that a page of very many blocks has a small tree; returns the blocks with their new nodes."""
+    same: dict[int, Node] = {}
+    forms: dict[tuple, int] = {}
+
+    def visit(node: Node) -> int:
+        kept: dict[int, Node] = {}
+        for child in node.children:
+            first = kept.setdefault(visit(child), child)
+            if first is not child:
+                same.update((id(a), b) for a, b in zip(_nodes(child), _nodes(first), strict=True))
+        node.children = list(kept.values())
+        return forms.setdefault((node.label, node.beside, node.article, *kept), len(forms))
+
+    visit(root)
+
+    def now(node: Node) -> Node:
+        while id(node) in same:
+            node = same[id(node)]
+        return node
+
+    return [(now(node), text) for node, text in blocks]
 
 
 def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
@@ -119,8 +207,10 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     open_: list[tuple[str, Node]] = [("#", root)]
     blocks: list[tuple[Node, str]] = []
     words: list[str] = []
+    hidden: list[str] = []  # an inline element that isn't part of the text, and those open in it
 
     def end_block() -> None:
+        hidden.clear()
         if words:
             text = " ".join("".join(words).split())
             if text:
@@ -129,7 +219,7 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
 
     at = 0
     for found in _MARKUP.finditer(page):
-        if found.start() > at:
+        if found.start() > at and not hidden:
             text = page[at:found.start()]
             words.append(html.unescape(text) if "&" in text else text)
         at = found.end()
@@ -138,6 +228,11 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             continue
         tag = tag.lower()
         if tag in INLINE:
+            if found[2]:
+                if tag in hidden:
+                    del hidden[len(hidden) - 1 - hidden[::-1].index(tag):]
+            elif hidden or ("=" in found[4] and _named_beside(tag, _names(found[4]))):
+                hidden.append(tag)
             continue
         if tag in VOID:
             if tag == "br":
@@ -158,10 +253,12 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             open_.pop()
         parent = open_[-1][1]
         open_.append((tag, (_child if len(open_) < DEPTH else _deep_child)(parent, tag, found[4])))
-    if at < len(page):
+    if at < len(page) and not hidden:
         words.append(html.unescape(page[at:]))
     end_block()
-    return root, blocks
+    if any(n.beside and n.reason == NAMED for n in _nodes(root)):
+        _free_article(root, blocks)
+    return root, _condense(root, blocks)
 
 
 def match(one: Node, other: Node, pairs: list[tuple[Node, Node]] | None = None) -> int:
@@ -171,7 +268,8 @@ def match(one: Node, other: Node, pairs: list[tuple[Node, Node]] | None = None)
     """
     if one.label != other.label:
         return 0
-    a, b = one.children, other.children
+    common = {x.label for x in one.children} & {x.label for x in other.children}
+    a, b = ([x for x in n.children if x.label in common] for n in (one, other))
     fits = [[match(x, y) for y in b] for x in a]
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a)):
@@ -319,7 +417,7 @@ def extract(pages: DataFrame) -> DataFrame:
     Each task aligns the pages it reads into one tree per host; those trees are joined host by
     host. A text that most pages have in the same node is part of the template, all others are
     content. What its element or its class, id or role marks as menu, header, footer, sidebar,
-    notice, advert, form or comment is left out on any host.
+    notice, advert, form or comment is left out on any host, unless that would take the article itself.
 
     `pages` has page_id, url and html. Returns page_id, url, text (blocks joined by a line feed;
     character references decoded, white space within a block one space) and n_chars. A null or

@@ -1,3 +1,5 @@
+import random
+
 from salesops.llm import pages
 
 
@@ -51,9 +53,71 @@ def test_parts_of_deeply_nested_pages_are_told_apart(spark):
 
 def test_tree_matching():
     one, _ = pages.parse("<div><ul></ul><section></section><article></article></div>")
-    two, _ = pages.parse("<div><article></article><section></section><article></article></div>")
+    two, _ = pages.parse("<div><article></article><section></section><article><p></p></article></div>")
     assert pages.match(one, two) == 4
 
 
 def test_no_pages(spark):
     assert texts(spark, []) == {}
+
+
+def test_class_words_never_take_the_article(spark):
+    """Made-up pages of common designs, whose classes name what is beside the article on elements that hold it."""
+    text, want = "<h1>Title</h1><p>A story of some length, told in a line.</p>", "Title\nA story of some length, told in a line."
+    designs = [
+        f'<main class="content has-sidebar">{text}</main>', f'<article class="post comments-open">{text}</article>',
+        f'<div class="content-sidebar-wrap"><main>{text}</main><div class="sidebar">More</div></div>',
+        f'<div class="sidebar-right"><div class="related">Also</div><article>{text}</article></div>',
+        f'<a href="#c">Skip</a><div class="widget-area"><div class="text">{text}</div><nav>Menu</nav></div>',
+        f'<article>{text}</article><section class="comments"><article class="comment"><p>{"I liked it. " * 50}</p></article></section>',
+        f'<div class="layout-sidebar-left">{text}</div><div class="site-footer">Us</div>',
+    ]
+    got = texts(spark, [(k, f"http://h{k}.example", f"<body>{page}</body>") for k, page in enumerate(designs)])
+    assert got == {k: ("Skip\n" if k == 4 else "") + want for k in range(len(designs))}
+
+
+def test_inline_adverts_go(spark):
+    page = ('<article><p>One <span class="ad">Buy <b>now</b> <span>!</span></span>two <b class="lead">three</b></p>'
+            '<p>Four <span class="promo">unclosed</p><p>Five</p></article>')
+    assert texts(spark, [(1, "http://i.example", page)]) == {1: "One two three\nFour\nFive"}
+
+
+def test_pages_of_very_many_blocks_take_seconds():
+    def page(n):
+        return "<body>" + "".join(f"<div class='{'ab'[k % 2]}'><div>{k}</div></div>" for k in range(n)) + "</body>"
+
+    (one, blocks), (two, _) = pages.parse(page(20_000)), pages.parse(page(30_001))
+    assert [t for _, t in blocks] == [str(k) for k in range(20_000)]
+    assert pages.match(one, two) == 6
+
+
+def brute_match(one, other):
+    """The most nodes that fit, trying every way to pair the children in order."""
+    if one.label != other.label:
+        return 0
+
+    def best(a, b):
+        if not a or not b:
+            return 0
+        return max(best(a[1:], b), best(a, b[1:]), brute_match(a[0], b[0]) + best(a[1:], b[1:]))
+
+    return 1 + best(one.children, other.children)
+
+
+def test_matching_equals_brute_force():
+    draw = random.Random(4)
+
+    def tree(depth):
+        node = pages.Node(draw.choice("ab"))
+        node.children = [tree(depth - 1) for _ in range(draw.randrange(4))] if depth else []
+        return node
+
+    for _ in range(200):
+        one, other = tree(3), tree(3)
+        assert pages.match(one, other) == brute_match(one, other)
+
+
+def test_repeated_pages_and_columns_of_their_own(spark):
+    rows = [(1, "http://j.example", "<p>Same</p>", 7, "x")] * 2
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, host int, wrapper string")
+    assert [tuple(r) for r in pages.extract(table).collect()] == [(1, "http://j.example", "Same", 4)] * 2
