@@ -20,6 +20,8 @@ BITS = 2
 MISSES = 1e-5
 #: Documents, and shingles of documents, that one task compares with one another at most.
 BLOCK_ROWS, BLOCK_SHINGLES = 1000, 4_000_000
+#: Sets with a band in common whose bits one task compares with one another, about half as many.
+BAND_ROWS = 4096
 
 _rng = np.random.default_rng(977)
 _FACTORS = _rng.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -50,7 +52,7 @@ def packed(mins: np.ndarray) -> np.ndarray:
 
 def estimated(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     """Similarity of one packed signature to many, corrected for low bits that agree by chance."""
-    differ = (many ^ one).reshape(len(many), BITS, -1)
+    differ = (many ^ one).reshape(len(many), BITS, HASHES // 64)
     agree = 1 - np.bitwise_count(np.bitwise_or.reduce(differ, axis=1)).sum(axis=1) / HASHES
     chance = 0.5 ** BITS
     return (agree - chance) / (1 - chance)
@@ -132,12 +134,54 @@ def _forest(percent: int):
     return links
 
 
+def _likely(percent: int):
+    """Links that connect sets of one band whose bits say that they may be similar.
+
+    Each set first joins the first one that it is like. Mostly that leaves one group and ends the
+    work; otherwise members of different groups are compared as well.
+    """
+    least = lowest_estimate(percent)
+
+    def links(_: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("set_id").reset_index(drop=True)
+        bits = np.stack([np.frombuffer(x, np.uint64) for x in group.bits])
+        label, out = np.full(len(bits), -1), []
+        for i in range(len(bits)):
+            if label[i] < 0:
+                near = i + np.flatnonzero((label[i:] < 0) & (estimated(bits[i], bits[i:]) >= least))
+                label[near] = label[i] = i
+                out += [(i, j) for j in near.tolist() if j != i]
+        for i in range(len(bits) if label.any() else 0):
+            others = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
+            for j in others[estimated(bits[i], bits[others]) >= least].tolist():
+                if label[i] != label[j]:
+                    out.append((i, j))
+                    label[label == label[j]] = label[i]
+        return pd.DataFrame([(group.set_id[i], group.set_id[j]) for i, j in out], columns=["a", "b"])
+
+    return links
+
+
+def candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all sets which share a band and may be `percent` alike by their bits.
+
+    `sets` has set_id, bands and bits. A band that many sets have in common for some shared boilerplate alone links none of them.
+    """
+    banded = sets.select("set_id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").withColumn("n", F.ceil(F.col("n") / BAND_ROWS))
+    rows = banded.join(shared, "band").join(sets.select("set_id", "bits"), "set_id")
+    own, other = F.pmod(F.xxhash64("set_id"), "n"), F.explode(F.sequence(F.lit(0), F.col("n") - 1))
+    pairs = rows.withColumn("own", own).withColumn("other", other).where("n = 1 or own <> other")
+    return pairs.groupBy("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).applyInPandas(
+        _likely(percent), "a binary, b binary")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Group documents whose sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
 
-    Documents with equal sets are one node. Nodes that share a band of minima fall into one
-    candidate cluster; a cluster is compared in blocks of bounded size by packed bits, what the
-    bits leave open is settled on the full sets, and links that join groups come out.
+    Documents with equal sets are one node. Nodes that share a band of minima are compared by their packed
+    bits; those that may be similar fall into one candidate cluster. A cluster is compared in blocks of
+    bounded size, what the bits leave open is settled on the full sets, and links that join groups come out.
 
     `docs` has doc_id and text; other columns are ignored. Returns, for every row of `docs`:
     doc_id, n_shingles, component_id (the smallest doc_id that can be reached, its own included)
@@ -150,10 +194,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
                                     "doc_id long, n_shingles long, set_id binary, bands array<long>, bits binary"),
                     "signatures")
     sets = stored(signed.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "sets")
-    banded = sets.select("set_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).where("a <> z")
-    clusters = components(banded.join(shared.select("band", "a"), "band").select("a", F.col("set_id").alias("b")))
+        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("bits").alias("bits")), "sets")
+    clusters = components(candidates(sets, percent))
 
     members = stored(clusters.join(sets.select(F.col("set_id").alias("node"), "doc_id"), "node"), "members")
     texts = docs.join(members.where("doc_id is not null").select("doc_id").distinct(), "doc_id", "left_semi")

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 from salesops.llm.components import components
+from salesops.llm import minhash
 from salesops.llm.minhash import near_duplicates
 from tests.llm.conftest import documents
 
@@ -53,6 +54,21 @@ def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
     check(spark, [(k, " ".join([*words[:k], "x", *words[k + 1:]]), "s") for k in range(60)], 80)
 
 
+def test_boilerplate_links_no_pages(spark, monkeypatch):
+    """Made-up pages of which 60% are the same words share many bands, but none is a candidate for another."""
+    monkeypatch.setattr("salesops.llm.minhash.BAND_ROWS", 50)
+    same = " ".join(f"b{k}" for k in range(150))
+    rows = [(k, same + " " + " ".join(f"p{k}x{n}" for n in range(100)), "s") for k in range(300)]
+    rows += [(300, rows[7][1] + " end", "s")]
+    docs = documents(spark, rows).select("doc_id", "text")
+    signed = docs.mapInArrow(minhash._signed(5, minhash.band_rows(80)),
+                             "doc_id long, n_shingles long, set_id binary, bands array<long>, bits binary")
+    assert signed.selectExpr("explode(bands) band").groupBy("band").count().where("count > 5").count() > 0
+    linked = {frozenset((bytes(r.a), bytes(r.b))) for r in minhash.candidates(signed, 80).collect()}
+    assert len(linked) == 1
+    check(spark, rows[:20] + rows[-1:], 80)
+
+
 def test_no_documents(no_documents):
     assert near_duplicates(no_documents).count() == 0
 
