@@ -73,7 +73,8 @@ def mix(docs: DataFrame, share: float = 1.5, most: int = 2, block: int = BLOCK)
 
     `docs` has doc_id, source and text. Returns for every row doc_id, source, size (its words),
     source_size, target (of its source, in words), taken (words that the mix takes, repeats
-    counted) and first_slot (null if nothing is taken). A null or empty text has size 0 and
+    counted) and slots: for each time that it is taken, the slot of the block where it begins. Read in the order
+    of their slots, the documents make up the mix, with every source near its share all along. A null or empty text has size 0 and
     nothing taken; a null source is a source like others. Results depend on the rows alone.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -92,14 +93,18 @@ def mix(docs: DataFrame, share: float = 1.5, most: int = 2, block: int = BLOCK)
     rows = rows.join(batches.drop("words"), ["source_no", "batch"]).withColumn(
         "start", F.col("start") + F.sum("size").over(inside.rowsBetween(W.unboundedPreceding, 0)) - F.col("size"))
     goal = F.round("target").cast("long")
-    taken = sum(F.greatest(F.lit(0), F.least("size", goal - k * F.col("source_size") - F.col("start"))) for k in range(most))
-    rows = rows.withColumn("taken", taken.cast("long")).withColumn("rank", F.floor(F.col("start") / block))
-    return rows.join(_schedule(targets, slots), ["source_no", "rank"], "left").select(
-        "doc_id", "source", "size", "source_size", "target", "taken",
-        F.when(F.col("taken") > 0, F.coalesce("slot", slots + F.col("rank"))).alias("first_slot"))
+    schedule, times = stored(_schedule(targets, slots), "schedule"), []
+    for k in range(most):
+        begin = F.col("start") + k * F.col("source_size")
+        times.append(F.greatest(F.lit(0), F.least("size", goal - begin)))
+        rank = F.when(times[-1] > 0, F.floor(begin / block))
+        rows = rows.withColumn("rank", rank).join(schedule, ["source_no", "rank"], "left").withColumn(
+            f"slot{k}", F.coalesce("slot", slots + F.col("rank"))).drop("slot", "rank")
+    return rows.select("doc_id", "source", "size", "source_size", "target", sum(times).cast("long").alias("taken"),
+                       F.array_compact(F.array(*[f"slot{k}" for k in range(most)])).alias("slots"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the size of `documents` takes of each."""
     return mix(corpus_table(spark, data_dir, "documents")).select(
-        "doc_id", "size", "source_size", F.col("target").cast("double"), "taken", "source", "first_slot")
+        "doc_id", "size", "source_size", F.col("target").cast("double"), "taken", "source", "slots")

@@ -50,7 +50,22 @@ def test_small_sources_get_their_whole_target(spark):
     assert taken == {i: 2 * len(t.split()) for i, t, s in rows if s != "large"}
     large = [r for r in got if r.source == "large"]
     assert abs(sum(r.taken for r in large) - large[0].target) <= 0.5
-    assert all((r.first_slot is None) == (r.taken == 0) for r in got)
+    assert all(len(r.slots) == -(-r.taken // r.size) for r in got)
+
+
+def test_the_schedule_keeps_every_source_near_its_share_all_along(spark):
+    rows = [(k, "w " * (20 + k % 60), "ab"[k % 5 == 0] if k % 3 else "c") for k in range(4000)]
+    got = mixing.mix(documents(spark, rows)).collect()
+    taken = sorted((slot, r.source, r.size) for r in got for slot in r.slots)
+    total, so_far = sum(n for *_, n in taken), defaultdict(int)
+    shares = {r.source: r.target for r in got}
+    shares = {s: t / sum(shares.values()) for s, t in shares.items()}
+    assert max(len(r.slots) for r in got) == 2 and len({slot for slot, *_ in taken}) > 500
+    for n, (_, source, size) in enumerate(taken):
+        so_far[source] += size
+        if n % 500 == 499:
+            done = sum(so_far.values())
+            assert all(abs(so_far[s] - share * done) < 0.02 * total for s, share in shares.items())
 
 
 def test_sizes_of_odd_rows(odd_documents, odd_rows, no_documents):
