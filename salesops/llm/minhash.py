@@ -134,32 +134,70 @@ def _forest(percent: int):
     return links
 
 
+def _connected(bits: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links that connect the sets of one band whose estimated similarity is `least` or more.
+
+    Each set first joins the first one that it is like; then members of different groups are compared as well.
+    """
+    label, out = np.full(len(bits), -1), []
+    for i in range(len(bits)):
+        if label[i] < 0:
+            near = i + np.flatnonzero((label[i:] < 0) & (estimated(bits[i], bits[i:]) >= least))
+            label[near] = label[i] = i
+            out += [(i, j) for j in near.tolist() if j != i]
+    for i in range(len(bits)):
+        others = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
+        for j in others[estimated(bits[i], bits[others]) >= least].tolist():
+            if label[i] != label[j]:
+                out.append((i, j))
+                label[label == label[j]] = label[i]
+    return out
+
+
+_LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+
+
 def _likely(percent: int):
-    """Links that connect sets of one band whose bits say that they may be similar.
+    """Links within each group of rows that follow one another with equal band, i and j.
 
-    Each set first joins the first one that it is like. Mostly that leaves one group and ends the
-    work; otherwise members of different groups are compared as well.
+    Most groups are all like their first set, which is seen for many groups at once; only the others are looked at singly.
     """
     least = lowest_estimate(percent)
 
-    def links(_: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("set_id").reset_index(drop=True)
-        bits = np.stack([np.frombuffer(x, np.uint64) for x in group.bits])
-        label, out = np.full(len(bits), -1), []
-        for i in range(len(bits)):
-            if label[i] < 0:
-                near = i + np.flatnonzero((label[i:] < 0) & (estimated(bits[i], bits[i:]) >= least))
-                label[near] = label[i] = i
-                out += [(i, j) for j in near.tolist() if j != i]
-        for i in range(len(bits) if label.any() else 0):
-            others = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
-            for j in others[estimated(bits[i], bits[others]) >= least].tolist():
-                if label[i] != label[j]:
-                    out.append((i, j))
-                    label[label == label[j]] = label[i]
-        return pd.DataFrame([(group.set_id[i], group.set_id[j]) for i, j in out], columns=["a", "b"])
-
-    return links
+    def links(rows: pa.Table, first: np.ndarray) -> pa.RecordBatch:
+        bits = np.frombuffer(b"".join(x.as_py() for x in rows.column("bits")), np.uint64).reshape(len(rows), -1)
+        ends = np.append(first[1:], len(rows))
+        leader = np.repeat(first, ends - first)
+        near = estimated(bits[leader], bits) >= least
+        near[first] = True
+        whole = np.logical_and.reduceat(near, first)
+        one = np.flatnonzero(np.repeat(whole, ends - first) & (leader != np.arange(len(rows))))
+        pairs = [(leader[one], one)]
+        for a, b in zip(first[~whole].tolist(), ends[~whole].tolist(), strict=True):
+            found = np.array(_connected(bits[a:b], least), int).reshape(-1, 2) + a
+            pairs.append((found[:, 0], found[:, 1]))
+        ids = rows.column("set_id").combine_chunks()
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(np.concatenate(x))) for x in zip(*pairs, strict=True)], schema=_LINKS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in T.sparing(batches):
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            first = _starts(held)
+            if len(first) > 1:  # the last group may go on in the next batch
+                yield links(held.slice(0, int(first[-1])), first[:-1])
+                held = held.slice(int(first[-1])).combine_chunks()
+        if held is not None and len(held):
+            yield links(held, _starts(held))
+
+    return run
+
+
+def _starts(rows: pa.Table) -> np.ndarray:
+    """Where a new group of equal band, i and j begins."""
+    keys = np.stack([rows.column(c).to_numpy() for c in ("band", "i", "j")])
+    return np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))[:len(rows)])
 
 
 def candidates(sets: DataFrame, percent: int) -> DataFrame:
@@ -171,9 +209,10 @@ def candidates(sets: DataFrame, percent: int) -> DataFrame:
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").withColumn("n", F.ceil(F.col("n") / BAND_ROWS))
     rows = banded.join(shared, "band").join(sets.select("set_id", "bits"), "set_id")
     own, other = F.pmod(F.xxhash64("set_id"), "n"), F.explode(F.sequence(F.lit(0), F.col("n") - 1))
-    pairs = rows.withColumn("own", own).withColumn("other", other).where("n = 1 or own <> other")
-    return pairs.groupBy("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).applyInPandas(
-        _likely(percent), "a binary, b binary")
+    pairs = rows.withColumn("own", own).withColumn("other", other).where("n = 1 or own <> other").select(
+        "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "bits")
+    key = ["band", "i", "j"]
+    return pairs.repartition(*key).sortWithinPartitions(*key, "set_id").mapInArrow(_likely(percent), "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
