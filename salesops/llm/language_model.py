@@ -18,12 +18,15 @@ FORMS, NEIGHBOURS, CLASSES = 1 << 14, 64, 32
 #: The end of a text is a class of its own; so is what stands before its first word.
 END, BEFORE = CLASSES, CLASSES + 1
 REACH = 4
-FEATURES = 1 << 12
+#: Buckets of hashed features whose weights travel as one row.
+SLICE = 1 << 12
 END_WORD = np.uint64(0x5D1E9B7F3A2C4E61)
 #: The most frequent words, so many at most, whose counts every task knows; those of all others are joined.
 FREQUENT = 1 << 18
 #: Tokens between two updates of the weights, and the size of a step.
 STEP_TOKENS, RATE = 8192, 0.5
+#: Squared gradient that every weight starts with, so that what was met once moves it only a little.
+DAMPING = 1e-7
 
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[[ord(c) for c in ".,;:!?"]] = True
@@ -54,13 +57,13 @@ class Tokens:
             key = key * 256 + np.where(end - k >= words.start, _FOLDED[data[np.maximum(end - k, 0)]], 0)
         return (T.mix(key.astype(np.uint64)) % np.uint64(FORMS)).astype(np.int64)
 
-    def context(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's class, and its features: the word before, two classes before, two more skipped to."""
+    def context(self, classes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's class, and the buckets of its features: the word before, two classes before, two more skipped to."""
         kind = classes[self.form].astype(np.uint64)
         pair = kind[1:] * np.uint64(64) + kind[:-1]
         at = self.at
         rows = [self.word[at - 1], pair[at - 2] + np.uint64(1 << 20), pair[at - 4] + np.uint64(1 << 21)]
-        return kind[at].astype(np.int64), np.stack([T.mix(r) % np.uint64(FEATURES) for r in rows]).astype(np.int64)
+        return kind[at].astype(np.int64), np.stack([T.mix(r) % np.uint64(buckets) for r in rows]).astype(np.int64)
 
 
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,51 +136,72 @@ def descend(weights: np.ndarray, squares: np.ndarray, kinds: np.ndarray, feature
     """One step down the gradient of the tokens' mean surprise, shorter where past gradients were large."""
     errors = np.exp(_logits(weights, features))
     errors[np.arange(len(kinds)), kinds] -= 1
-    gradient = np.zeros_like(weights)
-    for row in features:
-        order = np.argsort(row.astype(np.uint16), kind="stable")
-        own, begins = np.unique(row[order], return_index=True)
-        gradient[own] += np.add.reduceat(errors[order], begins)
-    gradient /= len(kinds)
-    squares += gradient * gradient
-    weights -= RATE * gradient / (np.sqrt(squares) + 1e-6)
+    flat = features.reshape(-1)
+    order = np.argsort(flat.astype(np.min_scalar_type(len(weights) - 1)), kind="stable")
+    own, begins = np.unique(flat[order], return_index=True)
+    gradient = np.add.reduceat(errors[order % len(kinds)], begins) / len(kinds)
+    squares[own] += gradient * gradient
+    weights[own] -= RATE * gradient / (np.sqrt(squares[own]) + 1e-6)
 
 
-_SHAPE = (FEATURES, CLASSES + 1)
-_WEIGHTS = pa.schema([("tokens", pa.int64()), ("weights", pa.binary())])
+def feature_buckets(tokens: int) -> int:
+    """Buckets for the features of so many training tokens: twice as many for four times the text."""
+    return max(SLICE, 1 << (tokens.bit_length() + 6) // 2)
+
+
+_WEIGHTS = pa.schema([("slice", pa.int32()), ("seen", pa.binary()), ("weights", pa.binary())])
+
+
+def _slice(k: int, seen: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([seen.astype(np.float32).tobytes()], pa.binary()),
+                                       pa.array([weights.astype(np.float16).tobytes()], pa.binary())], schema=_WEIGHTS)
+
+
+def _unpacked(seen: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(seen, np.float32), np.frombuffer(weights, np.float16).reshape(SLICE, CLASSES + 1)
 
 
 def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean of several tasks' weights, by the number of tokens that they have seen."""
-    total, weights = 0, np.zeros(_SHAPE)
+    """The mean of several tasks' weights: each bucket's by how often a task has seen it."""
+    sums: dict[int, list[np.ndarray]] = {}
     for batch in T.sparing(batches):
-        for n, part in zip(batch.column("tokens").to_pylist(), batch.column("weights"), strict=True):
-            weights += n * np.frombuffer(part.as_buffer(), np.float16).reshape(_SHAPE).astype(float)
-            total += n
-    if total:
-        mean = (weights / total).astype(np.float16)
-        yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([mean.tobytes()], pa.binary())], schema=_WEIGHTS)
+        for k, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            seen, weights = _unpacked(*packed)
+            total = sums.setdefault(k, [np.zeros(SLICE, np.float32), np.zeros((SLICE, CLASSES + 1), np.float32)])
+            total[0] += seen
+            total[1] += seen[:, None] * weights
+    for k, (seen, weights) in sums.items():
+        yield _slice(k, seen, weights / np.maximum(seen, 1)[:, None])
 
 
 def train(texts: DataFrame, classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Let every task descend from `weights` over its own texts, and average what they arrive at."""
+    """Let every task descend from `weights` over its own texts, and average what they arrive at.
+
+    A bucket's weights are averaged over the tasks that met it, so rare features keep what few tasks learned.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, squares, seen = weights.copy(), np.full(_SHAPE, 1e-8, np.float32), 0
+        own, squares = weights.astype(np.float32), np.full(weights.shape, DAMPING, np.float32)
+        seen = np.zeros(len(own), np.int64)
         for batch in T.sparing(batches):
             for part in T.slices(batch.column("text")):
-                kinds, features = Tokens(part).context(classes)
+                kinds, features = Tokens(part).context(classes, len(own))
                 for at in range(0, len(kinds), STEP_TOKENS):
                     descend(own, squares, kinds[at:at + STEP_TOKENS], features[:, at:at + STEP_TOKENS])
-                seen += len(kinds)
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([own.astype(np.float16).tobytes()], pa.binary())],
-                                             schema=_WEIGHTS)
-
-    schema = "tokens long, weights binary"
-    found = (texts.select("text").mapInArrow(run, schema).repartition(8).mapInArrow(_averaged, schema)
-             .repartition(1).mapInArrow(_averaged, schema).collect())
-    return np.frombuffer(found[0].weights, np.float16).reshape(_SHAPE).astype(np.float32) if found else weights
+                seen += np.bincount(features.reshape(-1), minlength=len(own))
+        for k in range(0, len(own), SLICE):
+            if seen[k:k + SLICE].any():
+                yield _slice(k // SLICE, seen[k:k + SLICE], own[k:k + SLICE])
+
+    schema = "slice int, seen binary, weights binary"
+    found = (texts.select("text").mapInArrow(run, schema)
+             .withColumn("part", F.spark_partition_id() % 64).repartition("slice", "part").drop("part").mapInArrow(_averaged, schema)
+             .repartition("slice").mapInArrow(_averaged, schema).collect())
+    out = weights.copy()
+    for row in found:
+        seen, learned = _unpacked(row.seen, row.weights)
+        out[row.slice * SLICE:(row.slice + 1) * SLICE][seen > 0] = learned[seen > 0]
+    return out
 
 
 _SCORED = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
@@ -190,12 +214,12 @@ def _scorer(classes: np.ndarray, weights: np.ndarray, within: np.ndarray, freque
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        logs = np.log10(counts + 1.0)
+        logs, own_weights = np.log10(counts + 1.0), weights.astype(np.float32)
         for batch in T.sparing(batches):
             for texts in T.slices(batch.column("text")):
                 tokens = Tokens(texts)
-                kinds, features = tokens.context(classes)
-                own = np.concatenate([_logits(weights, features[:, k:k + STEP_TOKENS])[
+                kinds, features = tokens.context(classes, len(own_weights))
+                own = np.concatenate([_logits(own_weights, features[:, k:k + STEP_TOKENS])[
                     np.arange(len(kinds[k:k + STEP_TOKENS])), kinds[k:k + STEP_TOKENS]] for k in range(0, len(kinds), STEP_TOKENS)])
                 own = own / np.log(10) - within[kinds]
                 word, first = tokens.word[tokens.at], tokens.first
@@ -238,7 +262,8 @@ def score(docs: DataFrame, lessons: list[DataFrame]) -> DataFrame:
     Tokens are the words between ASCII white space, A-Z in lower case, and one end per text. A
     word's probability is that of its class in its context, by a softmax over hashed features,
     times its share of the class with one added to every count; words never seen are one more
-    word of each class. `base_score` leaves classes and contexts out.
+    word of each class. `base_score` leaves classes and contexts out. The number of features
+    grows with the square root of the training tokens, since every task holds their weights.
 
     `docs` has doc_id and text, `lessons` have text. Returns for every row doc_id, n_tokens,
     n_known (tokens seen in the lessons), train_tokens, base_score and score (log10). A null or
@@ -259,7 +284,7 @@ def score(docs: DataFrame, lessons: list[DataFrame]) -> DataFrame:
     size[END] = max(1, size[END] - 1)
     train_tokens, vocabulary = int(forms.n.sum()), int(forms.words.sum())
 
-    weights = np.zeros(_SHAPE, np.float32)
+    weights = np.zeros((feature_buckets(train_tokens), CLASSES + 1), np.float16)
     for lesson in lessons:
         weights = train(lesson, classes, weights)
     top = words.where(F.col("n") >= _least_count(words)).select("word", "n").toPandas()

@@ -35,6 +35,24 @@ def test_context_helps_on_held_out_texts(spark):
     assert gain > 0.7
 
 
+def test_features_grow_with_the_training_text():
+    sizes = [lm.feature_buckets(10 ** k) for k in range(13)]
+    assert sizes == sorted(sizes) and sizes[0] == lm.SLICE and all(n % lm.SLICE == 0 for n in sizes)
+    assert lm.feature_buckets(4 << 30) == 2 * lm.feature_buckets(1 << 30)
+
+
+def test_weights_are_averaged_by_how_often_a_task_met_each_feature():
+    rng = np.random.default_rng(3)
+    seen = rng.integers(0, 4, (5, lm.SLICE))
+    weights = rng.normal(size=(5, lm.SLICE, lm.CLASSES + 1)).astype(np.float16)
+    (got,) = lm._averaged(iter([lm._slice(2, s, w) for s, w in zip(seen, weights, strict=True)]))
+    total, mean = lm._unpacked(got["seen"][0].as_py(), got["weights"][0].as_py())
+    met = seen.sum(axis=0) > 0
+    assert got["slice"].to_pylist() == [2] and (total == seen.sum(axis=0)).all()
+    want = np.stack([np.average(weights[:, k].astype(float), axis=0, weights=seen[:, k]) for k in np.flatnonzero(met)])
+    assert np.allclose(mean[met], want, atol=2e-3)
+
+
 def test_nothing_to_learn_or_score(spark, no_documents):
     assert lm.score(no_documents, [no_documents]).count() == 0
     row = lm.score(documents(spark, [(1, "never seen", "s")]), [no_documents]).first()
