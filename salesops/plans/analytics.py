@@ -8,10 +8,12 @@ from salesops.config import ActivityConfig
 from salesops.operators import activity as act
 from salesops.operators import attribution as attr
 from salesops.operators import market
+from salesops.operators import notes
 from salesops.operators import overlaps
 from salesops.operators import rollups
 from salesops.operators import sequences
 from salesops.plans import common
+from salesops.sources import load
 
 CONTACT_COLUMNS = ["owner_id", "who_id", "activity_timestamp", "contact_flag"]
 COUNT_COLUMNS = ["owner_id", "who_id", "activity_timestamp", "contact_flag", "call_attempt_flag",
@@ -66,6 +68,13 @@ def rep_overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps.overlapping_calls(common.tasks(spark, data_dir, ["owner_id", "activity_timestamp", "call_minutes"]))
 
 
+def call_note_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of notes that a rep pasted, over the notes of present and of archived tasks."""
+    columns = ["task_id", "owner_id", "description"]
+    both = common.raw_tasks(spark, data_dir).select(columns).union(load(spark, data_dir, "task_notes").select(columns))
+    return notes.copied_notes(both.distinct())
+
+
 def outcome_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of call outcomes common before a first delivery, and their share among other leads."""
     tasks = common.tasks(spark, data_dir, ["who_id", "activity_timestamp", "call_disposition"])

@@ -18,6 +18,8 @@ TASKS = _struct(
     ("description", S), ("loaded_at", TS),
 )
 
+TASK_NOTES = _struct(("task_id", S), ("owner_id", S), ("activity_timestamp", TS), ("description", S))
+
 LEADS = _struct(
     ("id", S), ("holdout_group", S), ("submarket_c", S), ("experiment_tag_c", S),
     ("lead_tier_c", S), ("lead_source", S), ("owner_id", S), ("created_date", TS),
@@ -47,6 +49,7 @@ MARKETS = _struct(
 SCHEMAS = {
     "tasks": TASKS,
     "task_exports": TASKS,
+    "task_notes": TASK_NOTES,
     "leads": LEADS,
     "lead_changes": LEAD_CHANGES,
     "personnel": PERSONNEL,
