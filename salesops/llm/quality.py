@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesops.llm import text as T
-from salesops.llm.storage import corpus_table
+from salesops.llm.storage import corpus_table, stored
 
-#: Labelled documents of each class, good and bad, that a ranking is fitted on; all, if there are fewer.
-SAMPLE = 10_000
-#: Bad documents that each good one of the sample is compared with, and the other way round.
+#: Labelled documents of a class, good or bad, that are compared in one block, about.
+BLOCK = 10_000
+#: Comparisons that each document of the larger class of a block takes part in.
 RIVALS = 10
+#: Ranges that worths are counted in at a time.
+RANGES = 1000
 #: A document is accepted at this score or more.
 ACCEPT = 0.3
 #: Columns of `features`.
@@ -53,25 +55,97 @@ def features(texts: T.Texts) -> np.ndarray:
                      share(marked), share(bare), np.maximum(0, 0.5 - distinct / n), 1 / (1 + n)], axis=1)
 
 
-def fit(good: np.ndarray, bad: np.ndarray, penalty: float = 1e-3, steps: int = 50) -> np.ndarray:
-    """Weights under which the difference of two documents' scores is the log odds that the first is preferred."""
-    if not len(good) or not len(bad):
-        return np.zeros(good.shape[1])
+def compare(good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How the good documents of a block fare against the bad ones under `weights`.
+
+    Returns the sums, over all comparisons, of the slope and of the curvature of the log odds, and their number.
+    """
     n = max(len(good), len(bad))
     pairs = np.concatenate([good[np.arange(n) % len(good)] - bad[(np.arange(n) + k * (n // RIVALS + 1)) % len(bad)]
                             for k in range(RIVALS)])
-    weights = np.zeros(pairs.shape[1])
+    lost = 1 / (1 + np.exp(np.clip(pairs @ weights, -500, 500)))
+    curve = (pairs * (lost * (1 - lost))[:, None]).T @ pairs
+    return np.concatenate([pairs.T @ lost, curve.reshape(-1), [len(pairs)]])
+
+
+def _blocks(known: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """All labelled documents in blocks of both classes: block, good and bad (lists of features).
+
+    Each class is dealt by a hash of doc_id into parts of about `BLOCK`; the parts of the smaller class take turns.
+    """
+    parts = {q: -(-n // BLOCK) for q, n in sizes.items()}
+    blocks = max(parts.values())
+    of = F.when(F.col("quality") == 1, parts[1]).otherwise(parts[0])
+    dealt = known.withColumn("of", of).select(
+        "quality", "features", F.explode(F.sequence(F.pmod(F.xxhash64("doc_id"), "of"), F.lit(blocks - 1).cast("long"), "of")).alias("block"))
+    tasks = min(blocks, 4 * known.sparkSession.sparkContext.defaultParallelism)
+    one = {name: F.sort_array(F.collect_list(F.when(F.col("quality") == q, F.col("features")))).alias(name)
+           for name, q in (("good", 1), ("bad", 0))}
+    return dealt.repartition(tasks, "block").groupBy("block").agg(*one.values()).where("size(good) > 0 and size(bad) > 0")
+
+
+def fit(blocks: DataFrame, penalty: float = 1e-3, steps: int = 50) -> np.ndarray:
+    """Weights under which the difference of two documents' scores is the log odds that the first is preferred.
+
+    Each step compares the documents of all `blocks` where they are; only a block's sums reach the driver.
+    """
+    weights = np.zeros(FEATURES)
+    schema = pa.schema([("block", pa.int64()), ("sums", pa.list_(pa.float64()))])
     for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(pairs @ weights, -500, 500)))
-        gradient = penalty * weights - pairs.T @ lost / len(pairs)
-        curve = (pairs * (lost * (1 - lost))[:, None]).T @ pairs / len(pairs) + penalty * np.eye(len(weights))
+
+        def run(batches, weights=weights):
+            for batch in T.sparing(batches):
+                for row in range(batch.num_rows):
+                    good, bad = (batch.column(c)[row].values.flatten().to_numpy().reshape(-1, FEATURES) for c in ("good", "bad"))
+                    yield pa.RecordBatch.from_arrays([batch.column("block")[row:row + 1], pa.array(
+                        [compare(good, bad, weights)], schema.field("sums").type)], schema=schema)
+
+        found = sorted(blocks.mapInArrow(run, "block long, sums array<double>").collect())
+        if not found:
+            break
+        *sums, n = np.sum([r.sums for r in found], axis=0)
+        gradient = penalty * weights - np.array(sums[:FEATURES]) / n
+        curve = np.reshape(sums[FEATURES:], (FEATURES, FEATURES)) / n + penalty * np.eye(FEATURES)
         step = np.linalg.solve(curve, gradient)
-        weights -= step
+        weights = weights - step
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
+def cut_at(worths: DataFrame, weight: dict[int, float], share: float) -> float:
+    """The worth that `share` of all documents lie below, halfway between two neighbours in order.
+
+    `worths` has quality and worth; a document of class q counts `weight[q]` times. Documents are counted in
+    ranges of worth, then within the range where the share is reached, until one worth is left.
+    """
+    total, below, part = None, 0.0, worths
+    low, high = worths.agg(F.min("worth"), F.max("worth")).first()
+    while True:
+        place = F.floor((F.col("worth") - low) / (high - low) * RANGES) if low < high else F.lit(0)
+        ranges: dict = {}
+        for r in part.groupBy(place.alias("place"), "quality").agg(
+                F.count("*").alias("n"), F.min("worth").alias("low"), F.max("worth").alias("high")).collect():
+            ranges.setdefault(r.place, []).append(r)
+        total = total or sum(weight[r.quality] * r.n for rows in ranges.values() for r in rows)
+        for place in sorted(ranges):
+            rows = ranges[place]
+            upto = below + sum(weight[r.quality] * r.n for r in rows)
+            if upto / total >= share or place == max(ranges):
+                break
+            below = upto
+        low, high = min(r.low for r in rows), max(r.high for r in rows)
+        if low == high:
+            break
+        part = worths.where(F.col("worth").between(low, high))
+    if (upto - weight[min(r.quality for r in rows)]) / total >= share:
+        return low  # the next document has the same worth
+    above, under = worths.agg(F.min(F.when(F.col("worth") > low, F.col("worth"))),
+                              F.max(F.when(F.col("worth") < low, F.col("worth")))).first()
+    other = above if above is not None else under if under is not None and sum(r.n for r in rows) == 1 else low
+    return (low + other) / 2
+
+
 class Ranking:
     """Fitted weights, and the worth of a document that is just accepted."""
 
@@ -83,43 +157,36 @@ class Ranking:
         return 1 / (1 + np.exp(-worth) * (1 / ACCEPT - 1))
 
 
-_FEATURES = pa.schema([("quality", pa.int32()), ("features", pa.list_(pa.float64()))])
+_FEATURES = pa.schema([("doc_id", pa.int64()), ("features", pa.list_(pa.float64()))])
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Ranking:
-    """Fit a ranking on `docs` that `labels` (doc_id, quality: 1 good, 0 bad) marks.
+    """Fit a ranking on all of `docs` that `labels` (doc_id, quality: 1 good, 0 bad) marks.
 
-    About `SAMPLE` documents of each class take part, chosen by a hash of doc_id. The cut is the
-    quantile of the sample's worths, weighted to the classes' true
-    shares, below which as large a share lies as is marked bad. Without both classes every
-    document has the same worth and is accepted. Rows without doc_id or quality are left out.
+    The cut is the quantile of their worths, weighted to the classes' shares among the labels, below which as
+    large a share lies as is marked bad. Without both classes every document has the same worth and is
+    accepted. Rows without doc_id or quality are left out.
     """
-    marked = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sizes = {r[0]: r[1] for r in marked.groupBy("quality").count().collect()}
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    shares = {q: int(1_000_000 * SAMPLE / n) for q, n in sizes.items()}
-    chosen = marked.where(place < F.when(F.col("quality") == 1, shares.get(1, 0)).otherwise(shares.get(0, 0)))
+    marked = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(
+        F.min("quality").cast("int").alias("quality"))
 
     def make(texts: T.Texts, batch: pa.RecordBatch) -> dict:
         rows = features(texts)
-        return {"quality": batch.column("quality"),
+        return {"doc_id": batch.column("doc_id"),
                 "features": T.lists(rows.reshape(-1), np.arange(len(rows) + 1) * rows.shape[1], pa.float64())}
 
-    # The sample has about 2 * SAMPLE short rows at most, so every executor can hold it.
-    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("quality").cast("int"))
-              .mapInArrow(T.per_text("text", _FEATURES, make), "quality int, features array<double>").toPandas())
-    sample = sample.sort_values("features", key=lambda c: c.map(tuple), kind="stable")
-    good, bad = (np.array([x for q, x in zip(sample.quality, sample.features, strict=True) if q == k]).reshape(-1, FEATURES)
-                 for k in (1, 0))
-    weights = fit(good, bad)
-    if not len(good) or not len(bad):
-        return Ranking(weights, 0.0)
-    worths = np.concatenate([good, bad]) @ weights
-    shares = np.repeat([sizes[1] / len(good), sizes[0] / len(bad)], [len(good), len(bad)])
-    order = np.argsort(worths, kind="stable")
-    below = np.cumsum(shares[order]) / shares.sum()
-    at = min(int(np.searchsorted(below, sizes[0] / (sizes[0] + sizes[1]))), len(order) - 2)
-    return Ranking(weights, float(worths[order[at:at + 2]].mean()))
+    # Texts stay where they are; only their features meet the labels.
+    shares = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        T.per_text("text", _FEATURES, make), "doc_id long, features array<double>")
+    known = stored(shares.join(marked, "doc_id"), "quality-features")
+    sizes = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}
+    if len(sizes) < 2:
+        return Ranking(np.zeros(FEATURES), 0.0)
+    weights = fit(stored(_blocks(known, sizes), "quality-blocks"))
+    labelled = {r[0]: r[1] for r in marked.groupBy("quality").count().collect()}
+    worth = sum(F.col("features")[k] * float(w) for k, w in enumerate(weights))
+    return Ranking(weights, cut_at(stored(known.select("quality", worth.alias("worth")), "quality-worths"),
+                                   {q: labelled[q] / n for q, n in sizes.items()}, labelled[0] / sum(labelled.values())))
 
 
 def score(docs: DataFrame, ranking: Ranking) -> DataFrame:

@@ -1,4 +1,10 @@
-from salesops.llm import lines, quality
+import random
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from salesops.llm import lines, quality, text
 from tests.llm.conftest import documents
 
 
@@ -43,3 +49,35 @@ def test_every_odd_row_has_a_score(spark, odd_documents, odd_rows, no_documents)
     rows = quality.score(odd_documents, ranking).collect()
     assert len(rows) == len(odd_rows) and all(0 <= r.score <= 1 and r.predicted == 1 for r in rows)
     assert quality.score(no_documents, ranking).count() == 0
+
+
+def test_ranking_learns_from_every_labelled_document(spark):
+    rng, rows = random.Random(3), []
+    for k in range(24_000):  # made-up texts: bad ones shout more often, but not always
+        bad = k % 2
+        words = [rng.choice(["NOW!", f"{k}$"] if rng.random() < 0.3 + 0.2 * bad else ["tea", "house", "road"]) for _ in range(rng.randrange(5, 40))]
+        rows.append((k, " ".join(words) + "." * rng.randrange(9), 1 - bad))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    ranking = quality.learn(docs, docs.select("doc_id", "quality"))
+    # As many are refused as are marked bad, but for texts that are worth the same.
+    shares = np.concatenate([quality.features(t) for t in text.slices(pa.array([t for _, t, _ in rows]))])
+    worths = np.sort(shares @ ranking.weights)
+    assert ranking.cut == pytest.approx((worths[11_999] + worths[12_000]) / 2, abs=1e-9)
+
+
+@pytest.mark.parametrize("bad", [1, 40])
+def test_cut_is_an_exact_quantile(spark, monkeypatch, bad):
+    monkeypatch.setattr(quality, "RANGES", 3)
+    rng = random.Random(bad)
+    for values in ([rng.gauss(0, 1) ** 3 for _ in range(100)], [float(rng.randrange(4)) for _ in range(100)], [2.0] * 100):
+        worths = spark.createDataFrame([(int(k >= bad), w) for k, w in enumerate(values)], "quality int, worth double")
+        want = sum(sorted(values)[bad - 1:bad + 1]) / 2
+        assert quality.cut_at(worths, {0: 1.0, 1: 1.0}, bad / 100) == want
+
+
+def test_blocks_leave_no_document_out(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK", 10)
+    known = spark.createDataFrame([(k, int(k >= 7), [float(k)]) for k in range(200)], "doc_id long, quality int, features array<double>")
+    blocks = quality._blocks(known, {0: 7, 1: 193}).collect()
+    assert sorted(x for b in blocks for [x] in b.good) == list(range(7, 200)) and len(blocks) > 10
+    assert all(b.bad == [[float(k)] for k in range(7)] for b in blocks)
