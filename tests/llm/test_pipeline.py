@@ -1,4 +1,7 @@
+import random
+
 import corpus_pipeline
+from salesops.llm import quality
 from tests.llm.conftest import documents
 
 
@@ -35,3 +38,14 @@ def test_the_row_that_stays_of_a_repeated_id_does_not_depend_on_order(spark):
     kept = [corpus_pipeline.drop_near_duplicates(spark, documents(spark, r).repartition(n), "").collect()
             for r, n in ((rows, 1), (rows[::-1], 5))]
     assert len(kept[0]) == 1 and kept[0] == kept[1]
+
+
+def test_as_many_documents_are_refused_as_are_marked_bad(spark, tmp_path):
+    rng, rows = random.Random(4), []
+    for k in range(30_000):  # made-up texts: bad ones shout more often, but not always
+        words = [rng.choice(["NOW!", f"{k}$"] if rng.random() < 0.3 + 0.2 * (k % 2) else ["tea", "house", "road"]) for _ in range(40 + k % 50)]
+        rows.append((k, " ".join(words), "s"))
+    docs = tables(spark, str(tmp_path), rows, [(k, 1 - k % 2, 0) for k, _, _ in rows])
+    left = corpus_pipeline.accept_quality(spark, docs, str(tmp_path)).where(~quality.held_out()).count()
+    good = docs.where(~quality.held_out()).where("doc_id % 2 = 0").count()
+    assert abs(left - good) <= 2  # neighbours may be worth the same
