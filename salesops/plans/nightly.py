@@ -38,6 +38,17 @@ def _reported_tasks(tasks: DataFrame, leads: DataFrame, personnel: DataFrame) ->
     return activity.with_lead(kept, leads, ["lead_tier_c"]).select(*TASK_COLUMNS, "lead_id", "lead_tier_c")
 
 
+def _leads_with_rejected_tier(leads: DataFrame) -> DataFrame:
+    """Id and tier of leads whose tier is no whole number, written out: they are few, and Spark then knows it.
+
+    It can send them to the tasks instead of moving all tasks to the leads.
+    """
+    spark, path = leads.sparkSession, job_folder(leads.sparkSession, "rejected_tiers")
+    found = leads.where(rejected_whole_number(F.col("lead_tier_c")) & (F.trim("lead_tier_c") != "")).select("id", "lead_tier_c")
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def run_nightly(spark: SparkSession, data_dir: str, out_dir: str, as_of=None,
                 activity_config: ActivityConfig | None = None, funnel_config: FunnelConfig | None = None) -> DataFrame:
     """Build all tables from the folder `data_dir` and publish them under `out_dir`; returns their row counts.
@@ -71,7 +82,7 @@ def run_nightly(spark: SparkSession, data_dir: str, out_dir: str, as_of=None,
     publish("lead_rule_breaks", quality.lead_rule_breaks(leads))
     reported = _reported_tasks(tasks, leads, personnel)
     wraps = publish("rejected_wrap_times", reported.where(rejected_wrap_time(F.col("five_9_wrap_time_c"))))
-    tiers = publish("rejected_tiers", reported.where(rejected_whole_number(F.col("lead_tier_c")) & (F.trim("lead_tier_c") != "")))
+    tiers = publish("rejected_tiers", _reported_tasks(tasks, _leads_with_rejected_tier(leads), personnel).where("lead_id is not null"))
     if rules.strict and (wraps.where("length(five_9_wrap_time_c) = 8").limit(1).count() or tiers.limit(1).count()):
         raise RejectedValues(f"invalid wrap times or tiers; see {run}")
     publish("rep_activity_report", reports.rep_activity_report(tasks, leads, personnel, now, rules, replays=False))
