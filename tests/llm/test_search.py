@@ -40,6 +40,19 @@ def test_search_stops_early_and_stays_exact():
     assert next(topk.search(np.array([9]), big[:1], np.arange(3), big, 1))[1:] == (0, 1 << 81)
 
 
+def test_search_leaves_out_what_other_blocks_beat():
+    rng = np.random.default_rng(2)
+    values, queries, best = np.floor(rng.normal(0, 40, (900, 6))), np.floor(rng.normal(0, 40, (20, 6))), np.full((20, 4), -np.inf)
+    ids, asked, found = np.arange(900), np.arange(5000, 5020), []
+    for at in range(0, 900, 100):
+        found += topk.search(asked, queries, ids[at:at + 100], values[at:at + 100], 4, best)
+    for q, scores in zip(asked.tolist(), (queries @ values.T).tolist(), strict=True):
+        want = sorted((-s, i) for i, s in enumerate(scores))[:4]
+        assert sorted((-s, i) for of, i, s in found if of == q)[:4] == want
+    assert len(found) < 20 * 4 * 9 / 2
+    assert not list(topk.search(asked, queries, ids[:9], np.zeros((9, 6)), 4, best))
+
+
 def test_few_or_no_vectors(spark):
     two = vectors(spark, [(1, [1.0]), (2, [2.0])])
     assert [tuple(r) for r in topk.nearest(two, two.where("vec_id = 1")).collect()] == [(1, 1, 2, 256 * 512)]
