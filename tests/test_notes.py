@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from salesops.operators.linked import linked_groups
-from salesops.operators.notes import copied_notes
+from salesops.operators.notes import _telling_runs, copied_notes
 from salesops.plans import analytics, common
 from salesops.sources import load
 
@@ -77,3 +77,10 @@ def test_linked_groups_of_chains_stars_and_loops(spark):
     links = chain + [(7, k) for k in range(200, 230)] + [(5, 5), (229, 228), (300, 301), (301, 300), (6, 229)]
     got = dict(map(tuple, linked_groups(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {**{k: 100 for k in range(100, 161)}, **{k: 6 for k in (6, 7, *range(200, 230))}, 300: 300, 301: 300}
+
+
+def test_runs_are_told_by_numbers_and_only_if_shared(spark):
+    rows = [("u", 1, [1, 2, 3, 4]), ("u", 2, [3, 4, 5, 6]), ("v", 3, [1, 2, 3, 4])]
+    telling = _telling_runs(spark.createDataFrame(rows, "owner_id string, node long, runs array<long>"))
+    assert {t for _, t in telling.dtypes} <= {"bigint", "int"}
+    assert sorted((r.node, r.n) for r in telling.collect()) == [(1, 4), (2, 4)]
