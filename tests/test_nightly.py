@@ -44,3 +44,8 @@ def test_weeks_are_sums_of_days(spark, sf0001):
         old = sums.get(key, (0, 0))
         sums[key] = (old[0] + r.tasks, old[1] + r.contacts)
     assert weeks == sums
+
+
+def test_only_leads_with_a_rejected_tier_go_to_the_tasks(spark):
+    leads = spark.createDataFrame([("a", "gold"), ("b", "3"), ("c", " "), ("d", None), ("e", "1.5x")], "id string, lead_tier_c string")
+    assert {r.id for r in nightly._leads_with_rejected_tier(leads).collect()} == {"a", "e"}
