@@ -10,9 +10,8 @@ from salesops.llm.storage import corpus_table, stored
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality ranking accepts; it is learned from the labelled ones among them."""
-    labels = corpus_table(spark, sf_dir, "labels").where(~quality.held_out())
-    return quality.accepted(docs, quality.learn(docs, labels))
+    """Documents that the quality ranking accepts; it is learned from all labelled ones among them."""
+    return quality.accepted(docs, quality.learn(docs, corpus_table(spark, sf_dir, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

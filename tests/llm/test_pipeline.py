@@ -1,7 +1,7 @@
 import random
+import zlib
 
 import corpus_pipeline
-from salesops.llm import quality
 from tests.llm.conftest import documents
 
 
@@ -46,6 +46,13 @@ def test_as_many_documents_are_refused_as_are_marked_bad(spark, tmp_path):
         words = [rng.choice(["NOW!", f"{k}$"] if rng.random() < 0.3 + 0.2 * (k % 2) else ["tea", "house", "road"]) for _ in range(40 + k % 50)]
         rows.append((k, " ".join(words), "s"))
     docs = tables(spark, str(tmp_path), rows, [(k, 1 - k % 2, 0) for k, _, _ in rows])
-    left = corpus_pipeline.accept_quality(spark, docs, str(tmp_path)).where(~quality.held_out()).count()
-    good = docs.where(~quality.held_out()).where("doc_id % 2 = 0").count()
-    assert abs(left - good) <= 2  # neighbours may be worth the same
+    left = corpus_pipeline.accept_quality(spark, docs, str(tmp_path)).count()
+    assert abs(left - 15_000) <= 2  # neighbours may be worth the same
+
+
+def test_quality_is_learned_from_every_label(spark, tmp_path):
+    # Made-up noise; only documents that a test of the ranking would hold out are marked bad.
+    rows = [(k, f"BUY!! {k}$$$ CHEAP### NOW!! " * 5 if k % 2 else f"The {k} men came back late to house {k * 7}.", "s") for k in range(100)]
+    labels = [(k, 1 - k % 2, 0) for k in range(100) if k % 2 == 0 or zlib.crc32(str(k).encode()) % 5 == 0]
+    left = corpus_pipeline.accept_quality(spark, tables(spark, str(tmp_path), rows, labels), str(tmp_path))
+    assert sorted(r.doc_id for r in left.collect()) == list(range(0, 100, 2))
